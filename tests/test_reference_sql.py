@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows
 
-MODULES = ["infrascope.plans.results"]
+MODULES = ["infrascope.plans.results", "infrascope.plans.energy"]
 
 
 def _cases():
