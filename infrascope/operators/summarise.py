@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,13 +30,27 @@ def combine_variables(df: DataFrame, mapping: dict[str, list[str]], keys: list[s
             .drop("_n").withColumnRenamed("_out", variable))
 
 
+# Exact sums are taken in this decimal type: every value is rounded once to
+# 18 decimal places and the sum itself is exact, so equal totals compare
+# equal whatever the order Spark adds the rows in. Peaks and ties are then
+# decided on the true totals, not on float rounding noise.
+EXACT_DECIMAL = "decimal(38,18)"
+
+
+def exact_sum(col) -> Column:
+    """Order-independent sum of a double column, returned as a double."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(EXACT_DECIMAL)).cast("double")
+
+
 def national_hourly(cells: DataFrame, model: str = "energy_demand") -> DataFrame:
     """Hourly cells of ``model`` summed over regions and outputs.
 
-    One row per ``(model_run, timestep, interval)`` with ``total``.
+    One row per ``(model_run, timestep, interval)`` with ``total``, summed
+    exactly so that hours with equal demand tie exactly.
     """
     return (cells.where((F.col("model") == model) & (F.col("interval_dim") == "hourly"))
-            .groupBy("model_run", "timestep", "interval").agg(F.sum("value").alias("total")))
+            .groupBy("model_run", "timestep", "interval").agg(exact_sum("value").alias("total")))
 
 
 def peak_with_hour(df: DataFrame, keys: list[str], value: str, at: str, peak: str,

@@ -11,7 +11,7 @@ from infrascope.operators.convert import (
     convert_regions, convert_units, hours_to_seasonal_week, link_weights,
     regions_and_hours_to_seasonal_week)
 from infrascope.operators.summarise import (
-    combine_variables, national_hourly, peak_with_hour)
+    combine_variables, exact_sum, national_hourly, peak_with_hour)
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import (
     CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE, LATEST_RUNS_CTE, NATIONAL_HOURLY_CTE, with_ctes)
@@ -133,7 +133,7 @@ HOURLY_TO_SEASONAL_WEEK_SQL = with_ctes(CLEAN_CELLS_CTE) + f"""
 , m AS (SELECT *, {_SEASONAL_MEMBER_SQL} AS member FROM clean_cells WHERE interval_dim = 'hourly')
 SELECT model_run, output_name, timestep, region, member,
        coalesce(sum(value), 0) / CASE WHEN member <= 24 THEN 14 ELSE 13 END AS value
-FROM m GROUP BY ALL"""
+FROM m GROUP BY model_run, output_name, timestep, region, member"""
 
 
 def hub_seasonal_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ HUB_SEASONAL_DEMAND_SQL = with_ctes(CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE) + f"""
 , m AS (SELECT *, {_SEASONAL_MEMBER_SQL} AS member FROM h)
 SELECT model_run, timestep, hub, member,
        coalesce(sum(value), 0) / CASE WHEN member <= 24 THEN 14 ELSE 13 END * 1000 AS value
-FROM m GROUP BY ALL"""
+FROM m GROUP BY model_run, timestep, hub, member"""
 
 
 def ev_demand_to_hubs(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +293,8 @@ def coincident_peak(spark: SparkSession, root: str) -> DataFrame:
 
 
 COINCIDENT_PEAK_SQL = with_ctes(CLEAN_CELLS_CTE, NATIONAL_HOURLY_CTE) + """
-SELECT model_run, timestep, max(total) AS peak, arg_max("interval", (total, -"interval")) AS peak_hour,
+SELECT model_run, timestep, max(total) AS peak,
+       arg_max("interval", (total, -"interval")) FILTER (WHERE total IS NOT NULL) AS peak_hour,
        sum(total) AS annual
 FROM national_hourly GROUP BY ALL"""
 
@@ -336,15 +337,15 @@ DAILY_AND_WEEKLY_DEMAND_SQL = with_ctes(CLEAN_CELLS_CTE, NATIONAL_HOURLY_CTE) +
 SELECT model_run, timestep, 'day' AS kind, label, value FROM d
 UNION ALL
 SELECT model_run, timestep, 'week' AS kind,
-       CAST(label + ((7 - isodow(label)) % 7) AS DATE) AS label, max(value) AS value
-FROM d GROUP BY model_run, timestep, CAST(label + ((7 - isodow(label)) % 7) AS DATE)"""
+       CAST(label + CAST((7 - isodow(label)) % 7 AS INTEGER) AS DATE) AS label, max(value) AS value
+FROM d GROUP BY model_run, timestep, CAST(label + CAST((7 - isodow(label)) % 7 AS INTEGER) AS DATE)"""
 
 
 def peak_period(spark: SparkSession, root: str) -> DataFrame:
     """Day of highest national demand and its hourly detail rows."""
     hourly = _national_hourly(spark, root).withColumn(
         "day", F.floor((F.col("interval") - 1) / 24).cast("int") + 1)
-    daily = hourly.groupBy("model_run", "timestep", "day").agg(F.sum("total").alias("day_total"))
+    daily = hourly.groupBy("model_run", "timestep", "day").agg(exact_sum("total").alias("day_total"))
     peak = peak_with_hour(daily, ["model_run", "timestep"], "day_total", "day", "day_total", "peak_day")
     detail = hourly.join(peak.select("model_run", "timestep", F.col("peak_day").alias("day"), "day_total"),
                          ["model_run", "timestep", "day"])
@@ -354,7 +355,8 @@ def peak_period(spark: SparkSession, root: str) -> DataFrame:
 
 PEAK_PERIOD_SQL = with_ctes(CLEAN_CELLS_CTE, NATIONAL_HOURLY_CTE) + """
 , h AS (SELECT *, CAST(floor(("interval" - 1) / 24) AS INT) + 1 AS day FROM national_hourly)
-, d AS (SELECT model_run, timestep, day, sum(total) AS day_total FROM h GROUP BY ALL)
+, d AS (SELECT model_run, timestep, day, CAST(sum(CAST(total AS DECIMAL(38,18))) AS DOUBLE) AS day_total
+        FROM h GROUP BY ALL)
 , p AS (SELECT model_run, timestep, arg_max(day, (day_total, -day)) AS day, max(day_total) AS day_total
         FROM d WHERE day_total IS NOT NULL GROUP BY ALL)
 SELECT h.model_run, h.timestep, p.day AS peak_day, p.day_total, h."interval", h.total AS value

@@ -52,7 +52,7 @@ hub_weights AS (
 # National hourly demand: clean hourly energy-demand cells summed per hour.
 NATIONAL_HOURLY_CTE = """
 national_hourly AS (
-  SELECT model_run, timestep, "interval", sum(value) AS total
+  SELECT model_run, timestep, "interval", CAST(sum(CAST(value AS DECIMAL(38,18))) AS DOUBLE) AS total
   FROM clean_cells WHERE model = 'energy_demand' AND interval_dim = 'hourly'
   GROUP BY ALL
 )"""
