@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import importlib
+import pkgutil
 
 import pytest
 
+import infrascope.plans
 from compare import assert_same_rows
 
-MODULES = ["infrascope.plans.results", "infrascope.plans.energy"]
+MODULES = [f"infrascope.plans.{m.name}" for m in pkgutil.iter_modules(infrascope.plans.__path__)]
 
 
 def _cases():
