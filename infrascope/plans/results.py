@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from infrascope.operators.checks import cell_violations, quarantine
 from infrascope.operators.config import previous_year_pairing as _previous_year_pairing
+from infrascope.operators.joins import small
 from infrascope.operators.reshape import densify_members, pivot_wide, subset_dimension
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import CLEAN_CELLS_CTE, LATEST_RUNS_CTE, with_ctes
 from infrascope.session import job_dir
-from infrascope.sources.results import read_clean_cells, write_clean_cells
+from infrascope.sources.results import clean_cells, read_clean_cells, write_clean_cells
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
@@ -329,3 +331,225 @@ SELECT t.model_run, t.output_name, t.timestep, t.total AS value, b.total AS base
        (t.total - b.total) / nullif(b.total, 0) AS rel
 FROM t JOIN latest_runs r ON r.model_run = t.model_run AND r.baseline_run IS NOT NULL
 LEFT JOIN t b ON b.model_run = r.baseline_run AND b.output_name = t.output_name AND b.timestep = t.timestep"""
+
+
+def validate_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every problem in the raw result rows, one row per check and cell.
+    :func:`write_validation` stores the violations and quarantines the rows
+    of failing cells apart from the clean table."""
+    members = inputs.members(spark, root).select("region_dim", F.col("region_code").alias("region"))
+    years = inputs.runs(spark, root).select("model_run", F.explode("years").alias("timestep"))
+    return cell_violations(inputs.table(spark, root, "result_values"), members, years)
+
+
+def write_validation(spark: SparkSession, root: str, path: str) -> None:
+    """Write the violations table and the quarantined raw rows under
+    ``path`` (``violations`` and ``quarantine`` folders)."""
+    raw = inputs.table(spark, root, "result_values")
+    violations = validate_results(spark, root)
+    violations.write.mode("overwrite").parquet(f"{path}/violations")
+    stored = spark.read.parquet(f"{path}/violations")
+    _, bad = quarantine(raw, stored)
+    bad.write.mode("overwrite").parquet(f"{path}/quarantine")
+
+
+VALIDATE_RESULTS_SQL = with_ctes(CLEAN_CELLS_CTE, LATEST_RUNS_CTE) + """
+, rr AS (SELECT * FROM raw_rows)
+, dups AS (SELECT DISTINCT model_run, model, output_name, timestep, region_dim, upper(trim(region)) AS region,
+                  interval_dim, "interval" FROM (
+             SELECT model_run, model, decision, output_name, timestep, region_dim, region, interval_dim, "interval",
+                    value, unit, written_at, count(*) AS c
+             FROM result_values GROUP BY ALL) WHERE c > 1)
+, pd AS (SELECT model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval", decision,
+                count(*) AS n, count(DISTINCT written_at) AS w FROM rr GROUP BY ALL)
+, pc AS (SELECT model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval",
+                sum(n) AS n, arg_max(w, decision) AS w FROM pd GROUP BY ALL)
+, mem AS (SELECT DISTINCT region_dim, upper(trim(region_code)) AS region FROM region_members)
+, j AS (SELECT pc.*, c.value, d.model_run IS NOT NULL AS dup, m.region IS NOT NULL AS known,
+               EXISTS (SELECT 1 FROM run_years y WHERE y.model_run = pc.model_run AND y.timestep = pc.timestep) AS timed,
+               CASE pc.interval_dim WHEN 'hourly' THEN 8760 WHEN 'seasonal_week' THEN 672
+                    WHEN 'annual_day_hours' THEN 24 WHEN 'daily' THEN 365 WHEN 'annual' THEN 1 END AS len
+        FROM pc JOIN clean_cells c USING (model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval")
+        LEFT JOIN dups d USING (model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval")
+        LEFT JOIN mem m ON m.region_dim = pc.region_dim AND m.region = pc.region)
+, f AS (SELECT 'duplicate_row' AS "check", * FROM j WHERE dup
+  UNION ALL SELECT 'rewritten', * FROM j WHERE w > 1
+  UNION ALL SELECT 'null_value', * FROM j WHERE value IS NULL
+  UNION ALL SELECT 'negative_value', * FROM j WHERE value < 0
+  UNION ALL SELECT 'unknown_region', * FROM j WHERE NOT known
+  UNION ALL SELECT 'bad_interval', * FROM j WHERE len IS NULL OR "interval" NOT BETWEEN 1 AND len
+  UNION ALL SELECT 'untimed_year', * FROM j WHERE NOT timed)
+SELECT "check", model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval",
+       CAST(n AS BIGINT) AS n FROM f"""
+
+
+# Rows written before this time form the stored table of the upsert job; the
+# rest arrive as the batch.
+UPSERT_SPLIT = "2026-04-05 00:00:00"
+
+
+def upsert_slices(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Merge a batch of clean cells into the clean table at ``path``.
+
+    Each ``(model_run, model, output_name, timestep)`` slice is one partition
+    folder; dynamic partition overwrite replaces exactly the slices the batch
+    holds, wholly, and leaves the others untouched. Rerunning the same batch
+    (after a failure or not) gives the same table.
+    """
+    write_clean_cells(batch, path)
+
+
+def upsert_result_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Clean table of the rows written before the split time, with the slices
+    of the later rows merged in; returned as read back."""
+    raw = inputs.table(spark, root, "result_values")
+    split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
+    stored = clean_cells(raw.where(F.col("written_at") < split))
+    batch = clean_cells(raw.where(~(F.col("written_at") < split)))
+    path = job_dir(spark, "clean_cells")
+    write_clean_cells(stored, path)
+    upsert_slices(spark, batch, path)
+    return read_clean_cells(spark, path)
+
+
+UPSERT_RESULT_SLICES_SQL = """
+WITH src AS (SELECT *, written_at < TIMESTAMP '2026-04-05 00:00:00' AS old FROM result_values),
+c AS (SELECT old, model_run, model, output_name, timestep, region_dim, upper(trim(region)) AS region, interval_dim,
+             "interval", decision, written_at, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, unit FROM src),
+p AS (SELECT *, row_number() OVER (
+        PARTITION BY old, model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval"
+        ORDER BY decision DESC, written_at DESC, value DESC NULLS LAST, unit DESC NULLS LAST) AS rn FROM c),
+k AS (SELECT old, model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval", decision,
+             CASE WHEN unit = 'MWh' THEN value * 0.001 ELSE value END AS value,
+             CASE WHEN unit = 'MWh' THEN 'GWh' ELSE unit END AS unit, written_at FROM p WHERE rn = 1),
+touched AS (SELECT DISTINCT model_run, model, output_name, timestep FROM k WHERE NOT old)
+SELECT * EXCLUDE (old) FROM k WHERE NOT old
+UNION ALL
+SELECT * EXCLUDE (old) FROM k WHERE old AND NOT EXISTS (
+  SELECT 1 FROM touched t WHERE t.model_run = k.model_run AND t.model = k.model
+    AND t.output_name = k.output_name AND t.timestep = k.timestep)"""
+
+
+EXPORT_FORMATS = ("parquet", "csv")
+
+
+def export_outputs(cells: DataFrame, root_path: str, no_clobber: bool = False) -> DataFrame:
+    """Write clean cells as Parquet and as CSV, one folder per output slice
+    ``(model_run, output_name, timestep)``, and return the rows each format
+    now holds per slice.
+
+    With ``no_clobber`` a slice already present in a format is not
+    rewritten: the slices to write are those absent from the existing copy
+    (an anti join on the slice list), appended as new partition folders.
+    """
+    spark = cells.sparkSession
+    keys = ["model_run", "output_name", "timestep"]
+    counts = None
+    for fmt in EXPORT_FORMATS:
+        path = f"{root_path}/{fmt}"
+        todo = cells
+        mode = "overwrite"
+        if no_clobber:
+            existing = _read_export(spark, path, fmt, cells)
+            if existing is not None:
+                todo = cells.join(existing.select(*keys).distinct(), keys, "left_anti")
+                mode = "append"
+        writer = todo.repartition(*keys).write.mode(mode).option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*keys)
+        if fmt == "csv":
+            writer.option("header", True).csv(path)
+        else:
+            writer.parquet(path)
+        stored = _read_export(spark, path, fmt, cells)
+        c = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("format", F.lit(fmt))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts.select(*keys, "format", "rows")
+
+
+def _read_export(spark: SparkSession, path: str, fmt: str, like: DataFrame) -> DataFrame | None:
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import AnalysisException
+    try:
+        if fmt == "csv":
+            return spark.read.option("header", True).schema(like.schema).csv(path)
+        return spark.read.schema(like.schema).parquet(path)
+    except (AnalysisException, Py4JJavaError):
+        return None
+
+
+def export_results(spark: SparkSession, root: str) -> DataFrame:
+    """Store every clean output as Parquet and as CSV in a new folder, and
+    report the rows written per output slice and format."""
+    return export_outputs(inputs.cells(spark, root), job_dir(spark, "export"))
+
+
+EXPORT_RESULTS_SQL = with_ctes(CLEAN_CELLS_CTE) + """
+SELECT model_run, output_name, timestep, f.format, count(*) AS rows
+FROM clean_cells, (VALUES ('parquet'), ('csv')) f(format) GROUP BY ALL"""
+
+
+WIDE_OUTPUT = "ev_electricity"
+
+
+def wide_layout(cells: DataFrame, members: DataFrame, index: list[str], dim: str = "region") -> DataFrame:
+    """Long cells laid out for a wide table: every index row gets every
+    member, in ascending code order (``position``, 1-based), with the cell's
+    value or null.
+
+    ``members`` is a fixed dimension (one column ``dim``); it is numbered once
+    and attached to each index row as one array, so the grid needs no
+    pairwise join of the facts.
+    """
+    ordered = members.select(dim).distinct().agg(F.array_sort(F.collect_list(dim)).alias("_m"))
+    grid = (cells.select(*index).distinct().crossJoin(small(ordered))
+            .select(*index, F.posexplode("_m").alias("_p", dim))
+            .withColumn("position", (F.col("_p") + 1).cast("int")).drop("_p"))
+    return grid.join(cells.select(*index, dim, "value"), index + [dim], "left")
+
+
+def write_wide_csv(long: DataFrame, path: str, index: list[str], row_key: str = "interval",
+                   dim: str = "region") -> None:
+    """Write one comma-separated wide file per ``index`` group (folders by
+    index value): a header ``row_key,<members...>``, then one line per
+    ``row_key``, members in ``position`` order, values with 15 decimals and
+    ``NaN`` for missing ones.
+
+    Lines are built with built-in string functions from per-row arrays
+    (bounded by the number of members), and each group's header sorts first
+    within its task, so the files come out whole without a driver pass.
+    """
+    cell = F.when(F.col("value").isNull() | F.isnan("value"), F.lit("NaN")) \
+        .otherwise(F.format_string("%.15f", F.col("value")))
+    rows = (long.groupBy(*index, row_key)
+            .agg(F.array_sort(F.collect_list(F.struct("position", cell.alias("v"), F.col(dim).alias("m"))))
+                 .alias("_cells")))
+    data = rows.select(*index, F.col(row_key).cast("long").alias("_k"),
+                       F.concat_ws(",", F.col(row_key).cast("string"),
+                                   F.array_join(F.transform("_cells", lambda c: c["v"]), ",")).alias("value"))
+    header = (rows.groupBy(*index).agg(F.min(F.struct(row_key, "_cells")).alias("_f"))
+              .select(*index, F.lit(-1).cast("long").alias("_k"),
+                      F.concat_ws(",", F.lit(row_key),
+                                  F.array_join(F.transform("_f._cells", lambda c: c["m"]), ",")).alias("value")))
+    (data.unionByName(header).repartition(*index).sortWithinPartitions(*index, "_k")
+     .drop("_k").write.mode("overwrite").partitionBy(*index).text(path))
+
+
+def export_wide_table(spark: SparkSession, root: str) -> DataFrame:
+    """Electric-vehicle results laid out one column per district (ascending
+    code order), returned in long form with each district's column position.
+    :func:`write_wide_csv` writes the simulator files."""
+    districts = (inputs.members(spark, root).where(F.col("region_dim") == "lad_uk_2016")
+                 .select(F.col("region_code").alias("region")))
+    cells = inputs.cells(spark, root).where(F.col("output_name") == WIDE_OUTPUT)
+    long = wide_layout(cells, districts, ["model_run", "timestep", "interval"])
+    return long.select("model_run", "timestep", "interval", "region", "position", "value")
+
+
+EXPORT_WIDE_TABLE_SQL = with_ctes(CLEAN_CELLS_CTE) + """
+, d AS (SELECT region, CAST(row_number() OVER (ORDER BY region) AS INTEGER) AS position FROM (
+          SELECT DISTINCT upper(trim(region_code)) AS region FROM region_members WHERE region_dim = 'lad_uk_2016'))
+, c AS (SELECT * FROM clean_cells WHERE output_name = 'ev_electricity')
+, k AS (SELECT DISTINCT model_run, timestep, "interval" FROM c)
+SELECT k.model_run, k.timestep, k."interval", d.region, d.position, c.value
+FROM k CROSS JOIN d LEFT JOIN c ON c.model_run = k.model_run AND c.timestep = k.timestep
+  AND c."interval" = k."interval" AND c.region = d.region"""
