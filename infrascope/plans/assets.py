@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infrascope.operators import assets as A
+from infrascope.operators.joins import small
 from infrascope.operators.ordering import prefix_within, ranked_running_sum
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import LATEST_RUNS_CTE, with_ctes
@@ -324,3 +325,56 @@ def write_routed(spark: SparkSession, root: str) -> str:
     path = job_dir(spark, "routed_assets")
     write_routed_assets(route_assets(spark, root), path)
     return path
+
+
+# Technologies and model years of the broadband coverage report.
+COVERAGE_TECHNOLOGIES = ["fttp", "fttdp", "fttc"]
+COVERAGE_YEARS = list(range(2015, 2051, 5))
+
+
+def coverage_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy, year, district and technology, the planned broadband
+    upgrades built in or before the year, and their share of all upgrades of
+    that district and year; every district and technology is listed.
+
+    Each upgrade counts towards the model years from its build year on (an
+    explode over a handful of years, then a grouped count). The district list
+    is a fixed dimension attached to each strategy as one array.
+    """
+    plans = inputs.table(spark, root, "plans")
+    ups = (A.planned_assets(plans, _assets(spark, root)).where(F.col("asset_kind") == "broadband_upgrade")
+           .select("strategy", F.col("location").alias("region"),
+                   F.col("props")["technology"].alias("technology"), "build_year"))
+    years = F.array(*[F.lit(y) for y in COVERAGE_YEARS])
+    built = ups.select("strategy", "region", "technology",
+                       F.explode(F.filter(years, lambda y: y >= F.col("build_year"))).alias("year"))
+    counts = built.groupBy("strategy", "year", "region", "technology").agg(F.count(F.lit(1)).alias("count"))
+    totals = built.groupBy("strategy", "year", "region").agg(F.count(F.lit(1)).alias("_all"))
+    districts = (inputs.table(spark, root, "region_members").where(F.col("region_dim") == "lad_uk_2016")
+                 .agg(F.array_sort(F.collect_set("region_code")).alias("_d")))
+    grid = (plans.select("strategy").distinct().crossJoin(small(districts))
+            .select("strategy", F.explode("_d").alias("region"))
+            .withColumn("year", F.explode(years))
+            .withColumn("technology", F.explode(F.array(*[F.lit(t) for t in COVERAGE_TECHNOLOGIES]))))
+    j = (grid.join(counts, ["strategy", "year", "region", "technology"], "left")
+         .join(totals, ["strategy", "year", "region"], "left"))
+    n = F.coalesce(F.col("count"), F.lit(0)).cast("long")
+    share = F.coalesce(F.try_divide(n.cast("double"), F.col("_all").cast("double")), F.lit(0.0))
+    return j.select("strategy", "year", "region", "technology", n.alias("count"), share.alias("share"))
+
+
+COVERAGE_BY_REGION_SQL = with_ctes(RECORDS_CTE) + """
+, up AS (SELECT p.strategy, l.location AS region, l.props['technology'] AS technology, p.build_year
+         FROM (SELECT DISTINCT strategy, name, build_year FROM plans) p JOIN live l USING (name)
+         WHERE l.asset_kind = 'broadband_upgrade')
+, y AS (SELECT CAST(range AS INTEGER) AS year FROM range(2015, 2051, 5))
+, b AS (SELECT up.*, y.year FROM up JOIN y ON y.year >= up.build_year)
+, c AS (SELECT strategy, year, region, technology, count(*) AS n FROM b GROUP BY ALL)
+, t AS (SELECT strategy, year, region, count(*) AS n FROM b GROUP BY ALL)
+, g AS (SELECT s.strategy, y.year, d.region, tech.technology
+        FROM (SELECT DISTINCT strategy FROM plans) s, y,
+             (SELECT DISTINCT region_code AS region FROM region_members WHERE region_dim = 'lad_uk_2016') d,
+             (VALUES ('fttp'), ('fttdp'), ('fttc')) tech(technology))
+SELECT g.strategy, g.year, g.region, g.technology, CAST(coalesce(c.n, 0) AS BIGINT) AS count,
+       coalesce(coalesce(c.n, 0) / t.n, 0.0) AS share
+FROM g LEFT JOIN c USING (strategy, year, region, technology) LEFT JOIN t USING (strategy, year, region)"""

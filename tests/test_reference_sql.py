@@ -8,9 +8,11 @@ import pkgutil
 import pytest
 
 import infrascope.plans
+import infrascope.streaming
 from compare import assert_same_rows
 
-MODULES = [f"infrascope.plans.{m.name}" for m in pkgutil.iter_modules(infrascope.plans.__path__)]
+MODULES = ([f"infrascope.plans.{m.name}" for m in pkgutil.iter_modules(infrascope.plans.__path__)]
+           + [f"infrascope.streaming.{m.name}" for m in pkgutil.iter_modules(infrascope.streaming.__path__)])
 
 
 def _cases():
