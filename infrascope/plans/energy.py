@@ -438,12 +438,11 @@ def ensemble_peak_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def fuel_cost_of_demand(spark: SparkSession, root: str) -> DataFrame:
     """Annual cost of residential electricity demand at the run's price."""
-    from infrascope.sources.scenarios import clean_scenarios
+    from infrascope.sources.scenarios import variable_series
     demand = (inputs.cells(spark, root).where(F.col("output_name") == "residential_electricity")
               .groupBy("model_run", "timestep", "region").agg(F.sum("value").alias("demand_gwh")))
-    prices = (clean_scenarios(inputs.table(spark, root, "scenario_values"))
-              .where((F.col("scenario") == "fuel_price") & (F.col("variable") == "fuel_price_electricity"))
-              .groupBy("variant", "timestep").agg(F.avg("value").alias("price")))
+    prices = (variable_series(inputs.table(spark, root, "scenario_values"), "fuel_price_electricity")
+              .where(F.col("region").isNull()).select("variant", "timestep", F.col("value").alias("price")))
     runs = inputs.runs(spark, root).select("model_run", F.col("fuel_price_variant").alias("variant"))
     j = demand.join(runs, "model_run", "left").join(prices, ["variant", "timestep"], "left")
     return j.select("model_run", "timestep", "region", "demand_gwh", "price",
