@@ -16,7 +16,7 @@ from infrascope.operators.joins import small
 from infrascope.operators.reshape import densify_members, pivot_wide, subset_dimension
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import CLEAN_CELLS_CTE, LATEST_RUNS_CTE, with_ctes
-from infrascope.session import job_dir
+from infrascope.session import job_dir, shared_dir
 from infrascope.sources.results import clean_cells, read_clean_cells, write_clean_cells
 
 
@@ -435,24 +435,28 @@ EXPORT_FORMATS = ("parquet", "csv")
 
 def export_outputs(cells: DataFrame, root_path: str, no_clobber: bool = False) -> DataFrame:
     """Write clean cells as Parquet and as CSV, one folder per output slice
-    ``(model_run, output_name, timestep)``, and return the rows each format
-    now holds per slice.
-
-    With ``no_clobber`` a slice already present in a format is not
-    rewritten: the slices to write are those absent from the existing copy
-    (an anti join on the slice list), appended as new partition folders.
+    ``(model_run, output_name, timestep)``, and return the rows written per
+    slice and format.
+
+    The cells are checkpointed once, so both formats are written from the
+    same rows without computing them twice. With ``no_clobber`` a slice
+    already present in a format is not rewritten: the slices to write are
+    those absent from the existing copy (an anti join on the slice list),
+    appended as new partition folders.
     """
     spark = cells.sparkSession
     keys = ["model_run", "output_name", "timestep"]
+    shared_dir(spark)
+    rows = cells.checkpoint(eager=True)
     counts = None
     for fmt in EXPORT_FORMATS:
         path = f"{root_path}/{fmt}"
-        todo = cells
+        todo = rows
         mode = "overwrite"
         if no_clobber:
-            existing = _read_export(spark, path, fmt, cells)
+            existing = _read_export(spark, path, fmt, rows)
             if existing is not None:
-                todo = cells.join(existing.select(*keys).distinct(), keys, "left_anti")
+                todo = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
                 mode = "append"
         writer = todo.repartition(*keys).write.mode(mode).option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*keys)
@@ -460,8 +464,7 @@ def export_outputs(cells: DataFrame, root_path: str, no_clobber: bool = False) -
             writer.option("header", True).csv(path)
         else:
             writer.parquet(path)
-        stored = _read_export(spark, path, fmt, cells)
-        c = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("format", F.lit(fmt))
+        c = todo.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("format", F.lit(fmt))
         counts = c if counts is None else counts.unionByName(c)
     return counts.select(*keys, "format", "rows")
 
