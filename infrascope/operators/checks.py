@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from infrascope.functions.calendars import CALENDAR_LENGTHS
 from infrascope.operators.joins import small
-from infrascope.sources.results import CELL_KEYS, canonical_region, clean_cells, normalise_rows
+from infrascope.sources.results import CELL_KEYS, canonical_region, normalise_rows
 
 CHECKS = ["duplicate_row", "rewritten", "null_value", "negative_value", "unknown_region", "bad_interval",
           "untimed_year"]
@@ -24,29 +24,33 @@ def cell_violations(raw: DataFrame, members: DataFrame, run_years: DataFrame) ->
 
     ``members`` holds ``(region_dim, region)`` in canonical form and
     ``run_years`` holds ``(model_run, timestep)`` of each run's current
-    definition.
+    definition. The rows are hash-partitioned once on the cell key; every
+    later grouping (whole rows, cell and decision, cell) contains that key,
+    so all of them and the joins between them run without another shuffle.
     """
-    raw_cols = raw.columns
-    dup = raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
-    dup_cells = (dup.select(*[canonical_region("region").alias("region") if c == "region" else F.col(c)
-                              for c in CELL_KEYS]).distinct()
-                 .withColumn("_dup", F.lit(True)))
-    rows = normalise_rows(raw)
-    per_decision = rows.groupBy(*CELL_KEYS, "decision").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct("written_at").alias("_w"))
+    rows = (raw.withColumn("_raw_region", F.col("region"))
+            .withColumn("region", canonical_region("region"))
+            .repartition(*CELL_KEYS))
+    exact = (rows.groupBy(*CELL_KEYS, "_raw_region", "decision", "value", "unit", "written_at")
+             .agg(F.count(F.lit(1)).alias("_c")))
+    clean_value = F.when(~F.isnan("value"), F.col("value"))
+    per_decision = exact.groupBy(*CELL_KEYS, "decision").agg(
+        F.sum("_c").alias("_n"), F.max(F.col("_c") > 1).alias("_dup"),
+        F.count_distinct("written_at").alias("_w"),
+        F.max(F.struct("written_at", clean_value.alias("value"), "unit")).alias("_last"))
     per_cell = per_decision.groupBy(*CELL_KEYS).agg(
-        F.sum("_n").alias("n"), F.max(F.struct("decision", "_w")).alias("_top"))
-    final = clean_cells(raw).select(*CELL_KEYS, "value")
+        F.sum("_n").alias("n"), F.max("_dup").alias("_dup"),
+        F.max(F.struct("decision", "_w", "_last")).alias("_top"))
     lengths = F.create_map(*[F.lit(x) for kv in CALENDAR_LENGTHS.items() for x in kv])[F.col("interval_dim")]
     known = small(members.select("region_dim", "region").distinct().withColumn("_known", F.lit(True)))
     timed = small(run_years.select("model_run", "timestep").distinct().withColumn("_timed", F.lit(True)))
-    j = (per_cell.join(final, CELL_KEYS).join(dup_cells, CELL_KEYS, "left")
-         .join(known, ["region_dim", "region"], "left").join(timed, ["model_run", "timestep"], "left"))
+    j = (per_cell.join(known, ["region_dim", "region"], "left").join(timed, ["model_run", "timestep"], "left"))
+    value = F.col("_top._last.value")
     flags = F.array(
         F.when(F.col("_dup"), F.lit("duplicate_row")),
         F.when(F.col("_top._w") > 1, F.lit("rewritten")),
-        F.when(F.col("value").isNull(), F.lit("null_value")),
-        F.when(F.col("value") < 0, F.lit("negative_value")),
+        F.when(value.isNull(), F.lit("null_value")),
+        F.when(value < 0, F.lit("negative_value")),
         F.when(F.col("_known").isNull(), F.lit("unknown_region")),
         F.when(lengths.isNull() | ~F.col("interval").between(1, lengths), F.lit("bad_interval")),
         F.when(F.col("_timed").isNull(), F.lit("untimed_year")))

@@ -19,6 +19,7 @@ from infrascope.operators.joins import small
 from infrascope.operators.summarise import exact_sum
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import CLEAN_CELLS_CTE, with_ctes
+from infrascope.session import shared_dir
 
 HOURS_PER_YEAR = 8760
 DAYS_PER_YEAR = 365
@@ -110,10 +111,18 @@ def sample_peak_weeks(cells: DataFrame, weeks: DataFrame) -> DataFrame:
 
 def peak_week_sampling(spark: SparkSession, root: str) -> DataFrame:
     """Four representative peak weeks of every run-year's hourly results,
-    renumbered as 672 seasonal-week hours."""
+    renumbered as 672 seasonal-week hours.
+
+    The week peaks (at most 53 rows per run-year) and the chosen weeks (four
+    per run-year) are checkpointed: both are read by several branches of the
+    selection, and without it each branch would recompute the hourly totals
+    from the result cells.
+    """
     cells = inputs.cells(spark, root).where(F.col("interval_dim") == "hourly")
     hourly = cells.groupBy(*GROUP, "interval").agg(exact_sum("value").alias("total"))
-    weeks = select_peak_weeks(week_peaks(hourly))
+    shared_dir(spark)
+    peaks = week_peaks(hourly).checkpoint(eager=True)
+    weeks = select_peak_weeks(peaks).checkpoint(eager=True)
     return sample_peak_weeks(cells, weeks)
 
 
