@@ -12,7 +12,9 @@ from infrascope.operators.convert import (
     regions_and_hours_to_seasonal_week)
 from infrascope.operators.summarise import (
     combine_variables, exact_sum, national_hourly, peak_with_hour)
+from infrascope.operators.joins import small
 from infrascope.plans import inputs
+from infrascope.session import shared_dir
 from infrascope.plans.sql_common import (
     CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE, LATEST_RUNS_CTE, NATIONAL_HOURLY_CTE, with_ctes)
 
@@ -221,21 +223,38 @@ FROM grid g LEFT JOIN spread s USING (model_run, timestep, "interval", gas_node)
 
 
 def reconcile_converted_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Check that moving district results to hubs conserves each total."""
+    """Check that moving district results to hubs conserves each total.
+
+    Converting sums ``value * weight`` over each district's hubs, so the
+    converted total of a slice is the sum over districts of ``value`` times
+    the district's total weight. Both totals therefore come from one pass
+    over the district cells, joined once to the per-district weight sums (a
+    fixed dimension, counted and broadcast).
+    """
     keys = ["model_run", "output_name", "timestep"]
     cells = inputs.cells(spark, root).where(F.col("region_dim") == "lad_uk_2016")
-    weights = _hub_weights(spark, root)
-    linked = cells.join(F.broadcast(weights.select(F.col("src").alias("region")).distinct()),
-                        "region", "left_semi")
-    a = linked.groupBy(*keys).agg(F.sum("value").alias("a_total"))
-    b = (convert_regions(cells, weights, keys=keys + ["interval_dim", "interval"], target="hub")
-         .groupBy(*keys).agg(F.sum("value").alias("b_total")))
+    totals_w = (_hub_weights(spark, root).groupBy(F.col("src").alias("region"))
+                .agg(F.sum("weight").alias("_w")))
+    linked = cells.join(small(totals_w), "region")
+    sums = linked.groupBy(*keys).agg(F.sum("value").alias("a_total"),
+                                     F.sum(F.col("value") * F.col("_w")).alias("b_total"))
     gap = F.col("b_total") - F.col("a_total")
-    return a.join(b, keys, "left").select(
+    return sums.select(
         *keys, "a_total", "b_total", gap.alias("gap"),
         (F.abs(gap) < 1e-9 * F.greatest(F.lit(1.0), F.abs("a_total"))).alias("ok"))
 
 
+RECONCILE_CONVERTED_TOTALS_SQL = with_ctes(CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE) + """
+, c AS (SELECT * FROM clean_cells WHERE region_dim = 'lad_uk_2016')
+, a AS (SELECT model_run, output_name, timestep, sum(value) AS a_total FROM c
+        WHERE region IN (SELECT region FROM hub_weights) GROUP BY ALL)
+, b AS (SELECT c.model_run, c.output_name, c.timestep, sum(c.value * w.weight) AS b_total
+        FROM c JOIN hub_weights w ON c.region = w.region GROUP BY ALL)
+SELECT a.model_run, a.output_name, a.timestep, a.a_total, b.b_total, b.b_total - a.a_total AS gap,
+       abs(b.b_total - a.a_total) < 1e-9 * greatest(1, abs(a.a_total)) AS ok
+FROM a LEFT JOIN b USING (model_run, output_name, timestep)"""
+
+
 def generation_mix(spark: SparkSession, root: str) -> DataFrame:
     """Generation by fossil, nuclear and renewable category per hour."""
     cat = F.create_map(*[F.lit(x) for kv in GENERATION_CATEGORY.items() for x in kv])[F.col("output_name")]
@@ -457,6 +476,10 @@ def energy_coupling_chain(spark: SparkSession, root: str) -> DataFrame:
     means, converted from GWh per hour to MW, and gas is then spread from hubs
     onto gas nodes. Rows: ``(model_run, timestep, output_name, region_dim,
     region, member, value)`` with electricity at hubs and gas at gas nodes.
+
+    The hub table (hubs x 672 members per run, year and output) is
+    checkpointed once: three branches read it, and without it each would
+    recompute the chain from the result cells.
     """
     cells = _demand_cells(spark, root).where(F.col("interval_dim") == "hourly")
     corrected = apply_correction_factors(cells)
@@ -465,6 +488,8 @@ def energy_coupling_chain(spark: SparkSession, root: str) -> DataFrame:
     hubs = regions_and_hours_to_seasonal_week(
         combined, _hub_weights(spark, root), keys=["model_run", "timestep", "output_name"],
         scale=1000.0)
+    shared_dir(spark)
+    hubs = hubs.checkpoint(eager=True)
     elec = hubs.where(F.col("output_name") == "elec_total").select(
         "model_run", "timestep", "output_name", F.lit("energy_hub").alias("region_dim"),
         F.col("hub").alias("region"), "member", "value")
