@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infrascope.functions.calendars import seasonal_week_length, seasonal_week_of_hour
+from infrascope.operators.joins import small
 from infrascope.sources.results import canonical_region
 
 
@@ -34,7 +35,7 @@ def convert_regions(df: DataFrame, weights: DataFrame, keys: list[str], region:
     (it is bounded by the number of source members times their targets).
     Regions without weights drop; null values are skipped by the sum.
     """
-    w = F.broadcast(weights.withColumnRenamed("dst", target))
+    w = small(weights.withColumnRenamed("dst", target))
     joined = df.join(w, df[region] == w["src"])
     return (joined.groupBy(*keys, target)
             .agg(F.sum(F.col(value) * F.col("weight")).alias(value)))
@@ -64,7 +65,7 @@ def regions_and_hours_to_seasonal_week(df: DataFrame, weights: DataFrame, keys:
     hours is taken in a single grouped aggregate (one shuffle instead of two)
     and then divided by the member length. Absent hours count as zero.
     """
-    w = F.broadcast(weights.withColumnRenamed("dst", target))
+    w = small(weights.withColumnRenamed("dst", target))
     joined = df.join(w, df[region] == w["src"])
     member = seasonal_week_of_hour(F.col(hour) - 1)
     summed = (joined.groupBy(*keys, target, member.alias("member"))
@@ -108,3 +109,36 @@ def convert_units(df: DataFrame, factors=UNIT_FACTORS, unit: str = "unit",
             .drop("_factor", "_target"))
     rejects = tagged.where(F.col("_factor").isNull()).drop("_factor", "_target")
     return good, rejects
+
+
+def hours_to_seasonal_week_total(df: DataFrame, keys: list[str], hour: str = "interval",
+                                 value: str = "value") -> DataFrame:
+    """Hourly values to seasonal-week members as sums (each hour counts
+    whole in its member), so totals are conserved."""
+    member = seasonal_week_of_hour(F.col(hour) - 1)
+    return df.groupBy(*keys, member.alias("member")).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias(value))
+
+
+def average_day_to_seasonal_week(df: DataFrame, keys: list[str], hour: str = "interval",
+                                 value: str = "value") -> DataFrame:
+    """Average-day values (24 members, hour of day ``interval - 1``) to the
+    672 seasonal-week members as means by time overlap.
+
+    Every seasonal-week member's hours share one hour of day (168 is a
+    multiple of 24), so each member takes the value of that hour: the 24
+    values are spread by an explode of the 28 members per hour, no join.
+    """
+    members = F.sequence(F.lit(0), F.lit(27))
+    return (df.select(*keys, (F.col(hour) - 1).alias("_h"), value)
+            .withColumn("_k", F.explode(members))
+            .select(*keys, (F.col("_k") * 24 + F.col("_h") + 1).cast("int").alias("member"), value))
+
+
+# Rescaling of gas energy flows to volumes: million cubic metres per GW held
+# for an hour.
+GW_PER_MCM = 10.901353
+
+
+def gas_gw_to_mcm(df: DataFrame, value: str = "value", unit: str = "unit") -> DataFrame:
+    """Gas flows in GW converted to million cubic metres (mcm)."""
+    return df.withColumns({value: F.col(value) / GW_PER_MCM, unit: F.lit("mcm")})

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from infrascope.operators.joins import small
+
 
 def _fail_when(df: DataFrame, bad, message: str) -> DataFrame:
     """Keep every row, but fail the job if ``bad`` holds on any of them.
@@ -30,7 +32,7 @@ def subset_dimension(df: DataFrame, subset: DataFrame, known: DataFrame, col: st
     flagged = subset.join(known.withColumn("_known", F.lit(True)), col, "left")
     checked = _fail_when(flagged, F.col("_known").isNull(),
                          f"subset member not in the source dimension of {col}").select(col)
-    return df.join(F.broadcast(checked), col, "left_semi").withColumn(dim_col, F.lit(new_dim))
+    return df.join(small(checked), col, "left_semi").withColumn(dim_col, F.lit(new_dim))
 
 
 def missing_members(required: DataFrame, present: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,14 +52,14 @@ def densify_members(df: DataFrame, slice_keys: list[str], members: DataFrame, me
     exploded, so the grid is built per slice without a pairwise join.
     """
     known = members.select(member_col).distinct().withColumn("_known", F.lit(True))
-    flagged = df.join(F.broadcast(known), member_col, "left")
+    flagged = df.join(small(known), member_col, "left")
     checked = _fail_when(
         flagged,
         F.col("_known").isNull() | ~F.col(interval_col).between(1, n_intervals),
         f"{member_col} or {interval_col} outside the dimension").drop("_known")
     member_list = members.agg(F.array_sort(F.collect_set(member_col)).alias("_members"))
     grid = (df.select(*slice_keys).distinct()
-            .crossJoin(F.broadcast(member_list))
+            .crossJoin(small(member_list))
             .select(*slice_keys, F.explode("_members").alias(member_col))
             .withColumn(interval_col, F.explode(F.sequence(F.lit(1), F.lit(n_intervals)))))
     keys = slice_keys + [member_col, interval_col]
@@ -91,3 +93,19 @@ def melt_wide(df: DataFrame, ids: list[str], columns: list[str], dim: str,
               value: str = "value") -> DataFrame:
     """Wide to long: one row per id and column; null cells are kept."""
     return df.unpivot(ids, columns, dim, value)
+
+
+def recode(df: DataFrame, col: str, mapping: dict, out: str | None = None, default: str | None = None,
+           fail_unknown: bool = False) -> DataFrame:
+    """Map the members of ``col`` to codes or groups.
+
+    Unknown members get ``default`` (for example ``"Other"``), or fail the
+    job when ``fail_unknown`` is set. The mapping is a literal map expression,
+    evaluated in generated code with no join.
+    """
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])[F.col(col)]
+    target = out or col
+    if fail_unknown:
+        checked = _fail_when(df, F.col(col).isNotNull() & lookup.isNull(), f"unknown member of {col}")
+        return checked.withColumn(target, lookup)
+    return df.withColumn(target, lookup if default is None else F.coalesce(lookup, F.lit(default)))

@@ -378,3 +378,15 @@ COVERAGE_BY_REGION_SQL = with_ctes(RECORDS_CTE) + """
 SELECT g.strategy, g.year, g.region, g.technology, CAST(coalesce(c.n, 0) AS BIGINT) AS count,
        coalesce(coalesce(c.n, 0) / t.n, 0.0) AS share
 FROM g LEFT JOIN c USING (strategy, year, region, technology) LEFT JOIN t USING (strategy, year, region)"""
+
+
+def unknown_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Asset kinds the register has no group for, with their record counts."""
+    return unknown_asset_kinds(A.route_assets(_assets(spark, root)))
+
+
+UNKNOWN_KINDS_SQL = with_ctes(RECORDS_CTE) + """
+SELECT asset_kind, count(*) AS records FROM records
+WHERE NOT ends_with(name, '_retire') AND asset_kind NOT IN ('generator', 'gas_store', 'gas_terminal', 'wind', 'solar',
+  'gas_pipe', 'elec_line', 'heat_tech', 'rail_station', 'road_expansion', 'broadband_upgrade')
+GROUP BY ALL"""

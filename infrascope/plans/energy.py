@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from infrascope.functions.calendars import hour_date, hour_name, week_ending_sunday
 from infrascope.operators.convert import (
-    convert_regions, convert_units, hours_to_seasonal_week, link_weights,
+    average_day_to_seasonal_week, convert_regions, convert_units, hours_to_seasonal_week, link_weights,
     regions_and_hours_to_seasonal_week)
 from infrascope.operators.summarise import (
     combine_variables, exact_sum, national_hourly, peak_with_hour)
@@ -21,6 +21,10 @@ from infrascope.plans.sql_common import (
 # Demand correction factors, unconstrained set: outputs whose name contains
 # the fuel are divided by its factor.
 UNCONSTRAINED_CORRECTION = [("electricity", 0.9), ("gas", 0.7)]
+# Constrained set, first match wins: heat pumps before other electricity, and
+# each gas end use by name.
+CONSTRAINED_CORRECTION = [("electricity_heat_pump", 1.5), ("electricity", 0.9), ("gas_boiler", 0.8),
+                          ("gas_district_chp", 0.5), ("gas_non_heating", 0.7)]
 
 # Combined fuel outputs of the demand model and the outputs summed into each.
 COMBINED_OUTPUTS = {
@@ -177,6 +181,23 @@ WHERE c.output_name = 'ev_electricity' AND c.interval_dim = 'annual_day_hours'
 GROUP BY ALL"""
 
 
+def ev_seasonal_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Electric-vehicle average-day demand at energy hubs laid out on the
+    672-member seasonal-week calendar, in MWh per hour, as the supply model
+    reads it: each member takes the hub's value for its hour of day."""
+    hubs = ev_demand_to_hubs(spark, root)
+    return average_day_to_seasonal_week(hubs, ["model_run", "timestep", "hub"]).select(
+        "model_run", "timestep", "hub", "member", "value")
+
+
+EV_SEASONAL_DEMAND_SQL = with_ctes(CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE) + """
+, h AS (SELECT c.model_run, c.timestep, w.hub, c."interval", sum(c.value * w.weight) * 0.001 AS value
+        FROM clean_cells c JOIN hub_weights w ON c.region = w.region
+        WHERE c.output_name = 'ev_electricity' AND c.interval_dim = 'annual_day_hours' GROUP BY ALL)
+SELECT model_run, timestep, hub, CAST(k.range * 24 + "interval" AS INTEGER) AS member, value
+FROM h, range(0, 28) k"""
+
+
 def _gas_shares(spark, root) -> DataFrame:
     return link_weights(inputs.table(spark, root, "region_links"), "energy_hub_to_gas_node")
 
@@ -190,7 +211,7 @@ def remap_to_gas_nodes(hub_cells: DataFrame, shares: DataFrame, nodes: DataFrame
     """
     spread = convert_regions(hub_cells, shares, keys=keys, target="gas_node")
     node_list = nodes.agg(F.array_sort(F.collect_set("gas_node")).alias("_nodes"))
-    grid = (hub_cells.select(*keys).distinct().crossJoin(F.broadcast(node_list))
+    grid = (hub_cells.select(*keys).distinct().crossJoin(small(node_list))
             .select(*keys, F.explode("_nodes").alias("gas_node")))
     out = grid.join(spread.withColumn("_hit", F.lit(True)), keys + ["gas_node"], "left")
     return out.select(*keys, "gas_node",

@@ -102,7 +102,7 @@ def attach_region_names(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.min("region_name").alias("region_name")))
     cells = inputs.cells(spark, root)
     joined = cells.join(
-        F.broadcast(members),
+        small(members),
         (cells.region_dim == members.region_dim) & (cells.region == members.region_code), "left")
     return joined.select(
         cells.model_run, cells.output_name, cells.timestep, cells.region_dim, cells.region,
@@ -140,7 +140,7 @@ def missing_members(spark: SparkSession, root: str) -> DataFrame:
     slice_keys = ["model_run", "output_name", "timestep", "region_dim"]
     slices = cells.select(*slice_keys).distinct()
     members = _members(spark, root).select("region_dim", F.col("region_code").alias("region")).distinct()
-    expected = slices.join(F.broadcast(members), "region_dim")
+    expected = slices.join(small(members), "region_dim")
     present = cells.select(*slice_keys, "region").distinct()
     return expected.join(present, slice_keys + ["region"], "left_anti").select(*slice_keys, "region")
 
@@ -324,6 +324,15 @@ def compare_to_baseline(spark: SparkSession, root: str) -> DataFrame:
         F.try_divide(t - b, F.when(b != 0, b)).alias("rel"))
 
 
+def largest_difference(compared: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest absolute difference from the baseline per group of
+    ``keys`` (for example per output and year across runs), and the run where
+    it occurs (smallest run name on ties)."""
+    pick = F.min(F.struct((-F.abs("diff")).alias("_n"), F.col("model_run").alias("run")))
+    out = compared.where(F.col("diff").isNotNull()).groupBy(*keys).agg(pick.alias("_p"))
+    return out.select(*keys, (-F.col("_p._n")).alias("max_abs_diff"), F.col("_p.run").alias("model_run"))
+
+
 COMPARE_TO_BASELINE_SQL = with_ctes(CLEAN_CELLS_CTE, LATEST_RUNS_CTE) + """
 , t AS (SELECT model_run, output_name, timestep, sum(value) AS total FROM clean_cells GROUP BY ALL)
 SELECT t.model_run, t.output_name, t.timestep, t.total AS value, b.total AS base, t.total - b.total AS diff,
@@ -556,3 +565,15 @@ EXPORT_WIDE_TABLE_SQL = with_ctes(CLEAN_CELLS_CTE) + """
 SELECT k.model_run, k.timestep, k."interval", d.region, d.position, c.value
 FROM k CROSS JOIN d LEFT JOIN c ON c.model_run = k.model_run AND c.timestep = k.timestep
   AND c."interval" = k."interval" AND c.region = d.region"""
+
+
+def largest_baseline_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Per output and year, the largest absolute difference of any run's
+    total from its baseline run's total, and the run where it occurs."""
+    return largest_difference(compare_to_baseline(spark, root), ["output_name", "timestep"])
+
+
+LARGEST_BASELINE_DIFFERENCE_SQL = """
+WITH c AS (""" + COMPARE_TO_BASELINE_SQL + """)
+SELECT output_name, timestep, max(abs(diff)) AS max_abs_diff, arg_min(model_run, (-abs(diff), model_run)) AS model_run
+FROM c WHERE diff IS NOT NULL GROUP BY ALL"""

@@ -145,3 +145,51 @@ def test_melt_undoes_pivot(spark):
     wide = pivot_wide(df, ["k"], "dim", ["x", "y"], how="mean")
     back = melt_wide(wide, ["k"], ["x", "y"], "dim")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_recode_buckets_or_fails(spark):
+    from infrascope.operators.reshape import recode
+    df = spark.createDataFrame([("ccgt",), ("coal",), ("solar",), (None,)], "t string")
+    mapping = {"ccgt": "fossil", "coal": "fossil"}
+    got = sorted((r.t, r.g) for r in recode(df, "t", mapping, out="g", default="Other").collect()
+                 if r.t is not None)
+    assert got == [("ccgt", "fossil"), ("coal", "fossil"), ("solar", "Other")]
+    with pytest.raises(Exception):
+        recode(df, "t", mapping, fail_unknown=True).collect()
+
+
+def test_constrained_correction_factors(spark):
+    from infrascope.plans.energy import CONSTRAINED_CORRECTION, correction_factor
+    names = ["residential_electricity_heat_pump", "service_electricity", "residential_gas_boiler",
+             "industry_gas_district_chp", "service_gas_non_heating", "residential_biomass"]
+    df = spark.createDataFrame([(n,) for n in names], "output_name string")
+    got = {r.output_name: r.f for r in df.select("output_name", correction_factor(
+        "output_name", CONSTRAINED_CORRECTION).alias("f")).collect()}
+    assert got == {names[0]: 1.5, names[1]: 0.9, names[2]: 0.8, names[3]: 0.5, names[4]: 0.7, names[5]: None}
+
+
+def test_interval_conversions_conserve_or_spread(spark):
+    from infrascope.operators.convert import average_day_to_seasonal_week, hours_to_seasonal_week_total
+    hours = spark.range(1, 8761).select(F.lit("r").alias("region"), F.col("id").cast("int").alias("interval"),
+                                        (F.col("id") % 24).cast("double").alias("value"))
+    total = hours_to_seasonal_week_total(hours, ["region"])
+    assert total.count() == 672
+    assert math.isclose(total.agg(F.sum("value")).first()[0], hours.agg(F.sum("value")).first()[0])
+    day = spark.range(1, 25).select(F.lit("r").alias("region"), F.col("id").cast("int").alias("interval"),
+                                    (F.col("id") * 10.0).alias("value"))
+    weeks = {r.member: r.value for r in average_day_to_seasonal_week(day, ["region"]).collect()}
+    assert sorted(weeks) == list(range(1, 673))
+    assert all(weeks[m] == ((m - 1) % 24 + 1) * 10.0 for m in weeks)
+
+
+def test_interval_definitions_round_trip(spark):
+    from infrascope.plans.calendar import collapse_intervals, expand_intervals
+    members = spark.createDataFrame(
+        [("seasons", "winter", '[["PT0H", "PT1415H"], ["PT6552H", "PT8760H"]]'),
+         ("seasons", "summer", '[["PT1415H", "PT6552H"]]')], "calendar string, member string, intervals string")
+    ranges = expand_intervals(members)
+    assert ranges.where("member IS NULL").count() == 0
+    back = {r.member: r.intervals for r in collapse_intervals(ranges).collect()}
+    assert back == {"winter": '[["PT0H","PT1415H"],["PT6552H","PT8760H"]]', "summer": '[["PT1415H","PT6552H"]]'}
+    gaps = expand_intervals(members.where("member = 'summer'"))
+    assert gaps.where("member IS NULL").count() == 8760 - (6552 - 1415)
