@@ -112,9 +112,10 @@ def test_benefit_cost_choice_follows_ratio_order(spark):
 def test_ranks_do_not_depend_on_partitioning(spark):
     rows = [("g%d" % (i % 3), i, float(i % 7)) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, k int, v double")
-    out = [sorted(ranked_running_sum(df.repartition(n), ["g"], ["k"], value="v", partitions=p)
-                  .select("g", "k", "rank", "cumulative").collect()) for n, p in [(1, 1), (7, 5), (13, 16)]]
-    assert out[0] == out[1] == out[2]
+    out = [sorted(ranked_running_sum(df.repartition(n), ["g"], ["k"], value="v", partitions=p, max_group_rows=m)
+                  .select("g", "k", "rank", "cumulative").collect())
+           for n, p, m in [(1, 1, 10), (7, 5, 10), (13, 16, 10), (4, 4, 1000), (5, 3, 170)]]
+    assert out[0] == out[1] == out[2] == out[3] == out[4]
     g0 = [r for r in out[0] if r.g == "g0"]
     assert [r.rank for r in g0] == list(range(1, len(g0) + 1))
 
