@@ -22,7 +22,6 @@ def data_root(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="infrascope-test-")
     session = (SparkSession.builder.master("local[*]")
                .appName("infrascope-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -30,9 +29,10 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="infrascope-test-"))
     yield session
 
 

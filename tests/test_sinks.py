@@ -96,3 +96,14 @@ def test_violations_and_quarantine(spark):
     assert kept.select("interval").distinct().collect() == [(6,)]
     assert bad.count() == raw.count() - 1
     assert kept.where(F.col("region") == "A").count() == 1
+
+
+def test_decision_plan_rows_replace_only_their_runs(spark):
+    from infrascope.plans.decisions import write_decision_plan
+    chosen = spark.createDataFrame([("r1", 2020, "S1", "fttp"), ("r2", 2020, "S2", "fttc")],
+                                   "model_run string, timestep int, site string, technology string")
+    path = os.path.join(tempfile.mkdtemp(prefix="plan-"), "plan")
+    write_decision_plan(chosen, path)
+    write_decision_plan(chosen.where("model_run = 'r1'").withColumn("timestep", F.lit(2025)), path)
+    got = sorted((r.model_run, r.name, r.build_year) for r in spark.read.parquet(path).collect())
+    assert got == [("r1", "S1_fttp", 2025), ("r2", "S2_fttc", 2020)]
