@@ -95,3 +95,23 @@ def test_stream_in_any_batching_and_order_then_restart(spark):
     assert got.keys() == want.keys()
     assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-9 * max(1, abs(want[k]))
                for k in want)
+
+
+def test_ingest_ignores_repeats_and_order(spark):
+    raw = read_table(spark, data_root("odd"), "result_values")
+    once = clean_cells(raw)
+    twice = clean_cells(raw.unionByName(raw).orderBy(F.rand(5)).repartition(7))
+    assert _same_rows(once, twice)
+    keys = once.groupBy("model_run", "model", "output_name", "timestep", "region_dim", "region", "interval_dim",
+                        "interval").count()
+    assert keys.where("count > 1").count() == 0
+
+
+def test_peak_weeks_give_672_hours_per_output_and_region(spark):
+    from infrascope.plans.peaks import peak_week_sampling
+    out = peak_week_sampling(spark, data_root("sf0.01"))
+    per = out.groupBy("model_run", "timestep", "output_name", "region").agg(
+        F.count("*").alias("n"), F.countDistinct("seasonal_hour").alias("h"),
+        F.min("seasonal_hour").alias("lo"), F.max("seasonal_hour").alias("hi"))
+    assert per.count() > 0
+    assert per.where("n != 672 OR h != 672 OR lo != 1 OR hi != 672").count() == 0
