@@ -1,4 +1,4 @@
-"""Reference SQL fragments shared by the per-query reference statements.
+"""SQL fragments shared by the plain-SQL statements of the jobs' results.
 
 Each query module keeps a plain-SQL statement of what its job returns, used
 by the tests as an independent check of the DataFrame plan. The statements run

@@ -1,4 +1,4 @@
-"""Frame comparison used by the reference-SQL tests."""
+"""Frame comparison used by the tests that check jobs against SQL statements."""
 
 from __future__ import annotations
 

@@ -24,7 +24,7 @@ def _cases():
 
 
 @pytest.mark.parametrize("mod_name,job", list(_cases()))
-def test_job_matches_reference_sql(spark, duck, root, mod_name, job):
+def test_job_matches_its_sql_statement(spark, duck, root, mod_name, job):
     mod = importlib.import_module(mod_name)
     got = getattr(mod, job)(spark, root).toPandas()
     want = duck.execute(getattr(mod, job.upper() + "_SQL")).df()
