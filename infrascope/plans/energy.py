@@ -428,6 +428,17 @@ def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("model_run", "timestep", "hour"))
 
 
+HOUR_OF_DAY_PROFILE_SQL = with_ctes(CLEAN_CELLS_CTE) + """
+SELECT model_run, timestep, CAST("interval" - 1 AS INTEGER) AS hour,
+       ['MIDNIGHT', 'ONEAM', 'TWOAM', 'THREEAM', 'FOURAM', 'FIVEAM', 'SIXAM', 'SEVENAM', 'EIGHTAM', 'NINEAM',
+        'TENAM', 'ELEVENAM', 'NOON', 'ONEPM', 'TWOPM', 'THREEPM', 'FOURPM', 'FIVEPM', 'SIXPM', 'SEVENPM',
+        'EIGHTPM', 'NINEPM', 'TENPM', 'ELEVENPM']["interval"] AS hour_name,
+       sum(value) AS value
+FROM clean_cells WHERE output_name = 'ev_electricity' AND interval_dim = 'annual_day_hours'
+GROUP BY model_run, timestep, "interval"
+"""
+
+
 def normalise_units(spark: SparkSession, root: str) -> DataFrame:
     """Raw result rows rescaled to one target unit per quantity.
 
@@ -489,6 +500,18 @@ def fuel_cost_of_demand(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("demand_gwh") * 1000 * F.col("price")).alias("cost"))
 
 
+FUEL_COST_OF_DEMAND_SQL = with_ctes(CLEAN_CELLS_CTE, LATEST_RUNS_CTE) + """
+, d AS (SELECT model_run, timestep, region, sum(value) AS demand_gwh FROM clean_cells
+        WHERE output_name = 'residential_electricity' GROUP BY ALL)
+, p AS (SELECT variant, timestep, avg(value) AS price FROM (
+          SELECT DISTINCT scenario, variant, variable, timestep, region_dim, region,
+                 CASE WHEN isnan(value) THEN NULL ELSE value END AS value, unit FROM scenario_values)
+        WHERE variable = 'fuel_price_electricity' AND region IS NULL GROUP BY ALL)
+SELECT d.model_run, d.timestep, d.region, d.demand_gwh, p.price, d.demand_gwh * 1000 * p.price AS cost
+FROM d LEFT JOIN latest_runs r USING (model_run)
+LEFT JOIN p ON p.variant = r.scenarios['fuel_price'] AND p.timestep = d.timestep"""
+
+
 def energy_coupling_chain(spark: SparkSession, root: str) -> DataFrame:
     """The demand-to-supply coupling over every run and year in one plan.
 

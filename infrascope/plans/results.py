@@ -255,6 +255,14 @@ def resolve_run_config(spark: SparkSession, root: str) -> DataFrame:
     return inputs.runs(spark, root)
 
 
+RESOLVE_RUN_CONFIG_SQL = with_ctes(LATEST_RUNS_CTE) + """
+, y AS (SELECT *, list_sort(list_distinct(list_filter(timesteps, lambda t: t IS NOT NULL))) AS ys FROM latest_runs)
+SELECT model_run, sos_model, ys AS years, list_min(ys) AS base_year, CAST(len(ys) AS INTEGER) AS n_years, strategy,
+       baseline_run, budget, scenarios['population'] AS population_variant,
+       scenarios['fuel_price'] AS fuel_price_variant, narratives
+FROM y"""
+
+
 def previous_year_pairing(spark: SparkSession, root: str) -> DataFrame:
     """Each run year paired with the run's previous listed year and base year."""
     return _previous_year_pairing(inputs.table(spark, root, "run_config"))
