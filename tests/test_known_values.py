@@ -84,9 +84,16 @@ def test_cheapest_first_known_budgets(spark):
     assert _budget_pick(spark, costs, 9999.0) == ["b", "a"]
 
 
-def test_unknown_cost_ends_the_prefix(spark):
-    costs = [("a", 1.0), ("b", None), ("c", 2.0)]
-    assert _budget_pick(spark, costs, 1e9) == ["a", "c"]
+@pytest.mark.parametrize("bound", [10, 1])
+def test_unknown_cost_ends_the_prefix(spark, bound):
+    costs = [("a", 1.0), ("b", None), ("c", 2.0), ("d", 3.0)]
+    df = spark.createDataFrame([("r", n, c) for n, c in costs], "model_run string, name string, cost double")
+    ranked = ranked_running_sum(df, ["model_run"], [F.col("cost").asc_nulls_last(), F.col("name")], value="cost",
+                                max_group_rows=bound, partitions=3)
+    cum = {r.name: r.cumulative for r in ranked.collect()}
+    assert cum == {"a": 1.0, "c": 3.0, "d": 6.0, "b": None}
+    assert [r.name for r in prefix_within(ranked, ["model_run"], F.lit(1e9)).orderBy("rank").collect()] == \
+        ["a", "c", "d"]
     assert _budget_pick(spark, [("a", None)], 1e9) == []
 
 
