@@ -545,3 +545,42 @@ def energy_coupling_chain(spark: SparkSession, root: str) -> DataFrame:
         "model_run", "timestep", "output_name", F.lit("gas_node").alias("region_dim"),
         F.col("gas_node").alias("region"), "member", "value")
     return elec.unionByName(gas)
+
+
+def parse_output_names(spark: SparkSession, root: str) -> DataFrame:
+    """Energy demand output names split into sector, fuel and end use."""
+    names = (inputs.table(spark, root, "result_values").where(F.col("model") == "energy_demand")
+             .select("output_name").distinct())
+    parts = F.split("output_name", "_")
+    rest = F.slice(parts, 3, F.greatest(F.size(parts) - 2, F.lit(0)))
+    return names.select("output_name", F.element_at(parts, 1).alias("sector"),
+                        F.element_at(parts, 2).alias("fuel"),
+                        F.when(F.size(rest) > 0, F.array_join(rest, "_")).alias("end_use"))
+
+
+PARSE_OUTPUT_NAMES_SQL = """
+WITH n AS (SELECT DISTINCT output_name, string_split(output_name, '_') AS p FROM result_values
+           WHERE model = 'energy_demand')
+SELECT output_name, p[1] AS sector, p[2] AS fuel,
+       CASE WHEN len(p) > 2 THEN array_to_string(p[3:], '_') END AS end_use FROM n"""
+
+
+def demand_by_sector_fuel(spark: SparkSession, root: str) -> DataFrame:
+    """Annual energy demand per run and year by sector and fuel, the output
+    names split as in :func:`parse_output_names` (a fixed handful of names,
+    counted and broadcast)."""
+    names = small(parse_output_names(spark, root))
+    cells = inputs.cells(spark, root).where(F.col("model") == "energy_demand")
+    totals = cells.groupBy("model_run", "timestep", "output_name").agg(F.sum("value").alias("value"))
+    return (totals.join(names, "output_name")
+            .groupBy("model_run", "timestep", "sector", "fuel")
+            .agg(F.sum("value").alias("demand"), F.count(F.lit(1)).alias("outputs")))
+
+
+DEMAND_BY_SECTOR_FUEL_SQL = with_ctes(CLEAN_CELLS_CTE) + """
+, n AS (SELECT DISTINCT output_name, string_split(output_name, '_') AS p FROM result_values
+        WHERE model = 'energy_demand')
+, t AS (SELECT model_run, timestep, output_name, sum(value) AS value FROM clean_cells
+        WHERE model = 'energy_demand' GROUP BY ALL)
+SELECT t.model_run, t.timestep, n.p[1] AS sector, n.p[2] AS fuel, sum(t.value) AS demand, count(*) AS outputs
+FROM t JOIN n USING (output_name) GROUP BY ALL"""
