@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from infrascope.sources.tables import SCHEMAS
 
 CELL_KEYS = [
     "model_run", "model", "output_name", "timestep",
@@ -81,9 +84,16 @@ def write_clean_cells(cells: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def clean_schema() -> T.StructType:
+    """Schema of the clean cell table (partition columns included, so their
+    types are declared rather than inferred from folder names)."""
+    fields = {f.name: f for f in SCHEMAS["result_values"].fields}
+    return T.StructType([fields[c] for c in CLEAN_COLUMNS])
+
+
 def read_clean_cells(spark, path: str) -> DataFrame:
     """Read a clean table written by :func:`write_clean_cells`."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean_schema()).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def replace_slices(stored: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
