@@ -201,3 +201,22 @@ def test_interval_definitions_round_trip(spark):
     assert back == {"winter": '[["PT0H","PT1415H"],["PT6552H","PT8760H"]]', "summer": '[["PT1415H","PT6552H"]]'}
     gaps = expand_intervals(members.where("member = 'summer'"))
     assert gaps.where("member IS NULL").count() == 8760 - (6552 - 1415)
+
+
+def test_gas_flows_to_volumes(spark):
+    from infrascope.operators.convert import GW_PER_MCM, gas_gw_to_mcm
+    df = spark.createDataFrame([(GW_PER_MCM * 2, "GW")], "value double, unit string")
+    r = gas_gw_to_mcm(df).first()
+    assert math.isclose(r.value, 2.0) and r.unit == "mcm"
+
+
+def test_next_listed_year_of_each_run(spark):
+    import datetime
+
+    from infrascope.operators.config import next_run_year
+    from infrascope.sources.tables import SCHEMAS
+    rows = [("r1", "s", [2030, 2015, 2030, None], {}, [], None, None, None, "first", datetime.datetime(2026, 1, 1)),
+            ("r1", "s", [2015, 2020], {}, [], None, None, None, "older", datetime.datetime(2025, 1, 1))]
+    rc = spark.createDataFrame(rows, SCHEMAS["run_config"])
+    got = sorted((r.timestep, r.next_year) for r in next_run_year(rc).collect())
+    assert got == [(2015, 2030), (2030, None)]
