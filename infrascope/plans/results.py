@@ -7,7 +7,7 @@ statement of its result keeps it here as ``<JOB>_SQL``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infrascope.operators.checks import cell_violations, quarantine
@@ -118,10 +118,13 @@ FROM clean_cells c LEFT JOIN members m ON c.region_dim = m.region_dim AND c.regi
 
 
 def derive_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Region members seen in the results, with raw row counts per member."""
+    """Region members seen in the results, with raw row counts per member and
+    the number of members of each dimension (a grouped count joined back, so
+    no dimension's members are gathered in one task)."""
     rows = (inputs.raw_rows(spark, root).groupBy("region_dim", "region")
             .agg(F.count(F.lit(1)).alias("rows")))
-    return rows.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("region_dim")))
+    members = rows.groupBy("region_dim").agg(F.count(F.lit(1)).alias("members"))
+    return rows.join(small(members), "region_dim").select("region_dim", "region", "rows", "members")
 
 
 DERIVE_DIMENSION_SQL = """
