@@ -60,12 +60,15 @@ def interpolate_curves(points: DataFrame, curves: DataFrame, join_keys: list[str
 def replace_values(template: DataFrame, values: DataFrame, on: list[str], column: str) -> DataFrame:
     """Template rows with ``column`` replaced by the modelled value of the
     same key (inner join). Both sides must be unique on ``on``; a repeated
-    key on either side fails the job."""
+    key on either side fails the job. Repeats are found with grouped counts
+    (reduced before the shuffle), so a much-repeated key is not gathered in
+    one task."""
     def unique(df: DataFrame, side: str) -> DataFrame:
-        n = F.count(F.lit(1)).over(Window.partitionBy(*on))
-        checked = df.withColumn("_n", n)
-        return checked.where(F.when(F.col("_n") > 1, F.raise_error(
-            F.lit(f"key repeated in the {side} of a one-to-one replacement"))).otherwise(F.lit(True))).drop("_n")
+        repeated = (df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                    .select(*on, F.lit(True).alias("_rep")))
+        checked = df.join(repeated, on, "left")
+        return checked.where(F.when(F.col("_rep"), F.raise_error(
+            F.lit(f"key repeated in the {side} of a one-to-one replacement"))).otherwise(F.lit(True))).drop("_rep")
     t = unique(template.drop(column), "template")
     v = unique(values.select(*on, F.col(column)), "values")
     return t.join(v, on).select(*template.columns)

@@ -220,3 +220,15 @@ def test_next_listed_year_of_each_run(spark):
     rc = spark.createDataFrame(rows, SCHEMAS["run_config"])
     got = sorted((r.timestep, r.next_year) for r in next_run_year(rc).collect())
     assert got == [(2015, 2030), (2030, None)]
+
+
+def test_one_to_one_replacement(spark):
+    from infrascope.operators.sectors import replace_values
+    template = spark.createDataFrame([("n1", "node", 0.0), ("n2", "node", 0.0), ("n3", "node", 0.0)],
+                                     "node string, kind string, demand double")
+    values = spark.createDataFrame([("n1", 5.0), ("n2", 7.0)], "node string, demand double")
+    got = sorted(tuple(r) for r in replace_values(template, values, ["node"], "demand").collect())
+    assert got == [("n1", "node", 5.0), ("n2", "node", 7.0)]
+    twice = values.union(spark.createDataFrame([("n1", 6.0)], "node string, demand double"))
+    with pytest.raises(Exception):
+        replace_values(template, twice, ["node"], "demand").collect()
