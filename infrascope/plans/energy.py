@@ -584,3 +584,37 @@ DEMAND_BY_SECTOR_FUEL_SQL = with_ctes(CLEAN_CELLS_CTE) + """
         WHERE model = 'energy_demand' GROUP BY ALL)
 SELECT t.model_run, t.timestep, n.p[1] AS sector, n.p[2] AS fuel, sum(t.value) AS demand, count(*) AS outputs
 FROM t JOIN n USING (output_name) GROUP BY ALL"""
+
+
+ENERGY_COUPLING_CHAIN_SQL = with_ctes(CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE) + f"""
+, c AS (SELECT *, CASE WHEN contains(output_name, 'electricity') THEN 0.9
+                       WHEN contains(output_name, 'gas') THEN 0.7 END AS f
+        FROM clean_cells WHERE model = 'energy_demand' AND interval_dim = 'hourly')
+, k AS (SELECT model_run, timestep, region, "interval", output_name, value / f AS value FROM c WHERE f IS NOT NULL)
+, m(input, output) AS (VALUES
+  ('residential_electricity', 'elec_total'), ('residential_electricity_heat_pump', 'elec_total'),
+  ('service_electricity', 'elec_total'), ('industry_electricity', 'elec_total'),
+  ('transport_electricity', 'elec_total'), ('residential_gas_boiler', 'gas_total'),
+  ('service_gas_non_heating', 'gas_total'), ('industry_gas_district_chp', 'gas_total'))
+, comb AS (SELECT k.model_run, k.timestep, k.region, k."interval", m.output AS output_name, sum(k.value) AS value
+           FROM k JOIN m ON k.output_name = m.input GROUP BY ALL)
+, hw AS (SELECT comb.model_run, comb.timestep, comb.output_name, w.hub, comb."interval", comb.value * w.weight AS v
+         FROM comb JOIN hub_weights w ON comb.region = w.region)
+, hm AS (SELECT *, {_SEASONAL_MEMBER_SQL} AS member FROM hw)
+, hubs AS (SELECT model_run, timestep, output_name, hub, member,
+                  coalesce(sum(v), 0) * 1000 / CASE WHEN member <= 24 THEN 14 ELSE 13 END AS value
+           FROM hm GROUP BY model_run, timestep, output_name, hub, member)
+, shares AS (SELECT upper(trim(src_code)) AS hub, dst_code AS gas_node, arg_max(weight, line_no) AS weight
+             FROM region_links WHERE link_kind = 'energy_hub_to_gas_node' AND weight IS NOT NULL GROUP BY ALL)
+, gas AS (SELECT * FROM hubs WHERE output_name = 'gas_total')
+, spread AS (SELECT g.model_run, g.timestep, g.output_name, g.member, s.gas_node, sum(g.value * s.weight) AS value
+             FROM gas g JOIN shares s ON upper(g.hub) = s.hub GROUP BY ALL)
+, grid AS (SELECT DISTINCT g.model_run, g.timestep, g.output_name, g.member, n.region_code AS gas_node
+           FROM gas g, (SELECT DISTINCT region_code FROM region_members WHERE region_dim = 'gas_node') n)
+SELECT model_run, timestep, output_name, 'energy_hub' AS region_dim, hub AS region, CAST(member AS INTEGER) AS member,
+       value
+FROM hubs WHERE output_name = 'elec_total'
+UNION ALL
+SELECT g.model_run, g.timestep, g.output_name, 'gas_node', g.gas_node, CAST(g.member AS INTEGER),
+       CASE WHEN s.gas_node IS NULL THEN 0.0 ELSE s.value END
+FROM grid g LEFT JOIN spread s USING (model_run, timestep, output_name, member, gas_node)"""
