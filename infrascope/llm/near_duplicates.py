@@ -3,13 +3,14 @@
 A document is its set of distinct shingles of two words. Shingle hashes are
 dealt to buckets; a bucket's register keeps the leading zeros of its least
 hash and the bits after them. Documents that agree in a band of registers are
-brought together in families. Within a family, the registers estimate the
-likeness of two documents, corrected for registers that agree by chance, and
-pairs that may be alike are confirmed on their full sets.
-
-Only hashes and the texts of family members are shuffled. Documents with
-equal sets count as one throughout. Families larger than a block are compared
-block by block, each pair of blocks in a task of its own.
+candidates. Their registers, compressed to four bits, estimate how alike they
+are, corrected for registers that agree by chance. Candidates that may be alike
+form families, and within a family links are confirmed on the full sets.
+
+Only hashes and texts are shuffled, never pairs. Documents with equal sets
+count as one throughout. Candidates of one band, and families, that are larger
+than a block are compared block by block, each pair of blocks in a group of its
+own.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ PERCENT = 80  # likeness from which documents are linked
 BANDS, ROWS = 42, 6  # a pair at 80 % agrees in no band with probability 3e-6
 BUCKETS = BANDS * ROWS
 MANTISSA = 10  # bits kept after the leading zeros
+CHANCE = 1 / 15  # that compressed registers of unrelated documents agree
 BLOCK = 2000  # sets that a task compares with as many others
 
 
@@ -68,99 +70,149 @@ def bands(register: np.ndarray) -> np.ndarray:
     return key[rows.any(axis=1)].astype(np.int64)
 
 
-def chance(n: int) -> float:
-    """Probability that registers of two unrelated sets of n shingles agree."""
-    edge = np.exp(-n / BUCKETS * 2.0 ** -np.arange(0, 63))  # no hash below 2^-i of the bucket
-    share = np.diff(edge) / max(1e-12, 1 - edge[0])
-    return float((share ** 2).sum() / (1 << MANTISSA))
+def compress(register: np.ndarray) -> bytes:
+    """Two registers a byte: 0 if empty, else 1 to 15."""
+    small = np.where(register > 0, register % 15 + 1, 0).astype(np.uint8)
+    return (small[::2] | small[1::2] << 4).tobytes()
+
+
+def expand(compressed: list[bytes]) -> np.ndarray:
+    """One row of small registers for each document."""
+    both = np.frombuffer(b"".join(compressed), np.uint8).reshape(len(compressed), -1)
+    return np.concatenate([both & 15, both >> 4], axis=1)
 
 
-def likely(register: np.ndarray, others: np.ndarray, n: int, percent: int) -> np.ndarray:
+def estimate(register: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
     """Estimated likeness of a document to others, -1 where it can't reach ``percent``.
 
     The limit lies five standard errors below, so that no link is lost.
     """
-    used = ((others > 0) | (register > 0)).sum(axis=1)
-    same = ((others == register) & (register > 0)).sum(axis=1) / np.maximum(used, 1)
-    p, by_chance = percent / 100, chance(n)
-    estimate = (same - by_chance) / (1 - by_chance)
-    return np.where(estimate >= p - 5 * np.sqrt(p * (1 - p) / np.maximum(used, 1)), np.maximum(estimate, 0), -1)
-
-
-def links_within(ids: list[int], blocks: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever links of two blocks (or within one) connect."""
-    order = sorted(range(len(ids)), key=lambda i: (blocks[i], ids[i]))
-    ids, blocks, sets = [ids[i] for i in order], [blocks[i] for i in order], [sets[i] for i in order]
-    second = next((i for i, b in enumerate(blocks) if b != blocks[0]), 0)
-    table, size = np.array([registers(s) for s in sets]), np.array([len(s) for s in sets])
-    group, out = np.arange(len(ids)), []
-    for i in range(max(1, second), len(ids)):
+    used = np.maximum(((others | register) > 0).sum(axis=1), 1)
+    same = ((others == register) & (register > 0)).sum(axis=1) / used
+    p = percent / 100
+    agree = p + (1 - p) * CHANCE
+    limit = agree - 5 * np.sqrt(agree * (1 - agree) / used)
+    return np.where(same >= limit, np.maximum((same - CHANCE) / (1 - CHANCE), 0), -1)
+
+
+def links_within(rows: list[tuple[int, int, int, bytes]], percent: int,
+                 sets: dict[int, np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links between documents of two blocks, or within one, enough to connect all that belong together.
+
+    ``rows`` are (block, doc_id, set size, compressed registers). Without
+    ``sets`` the estimate decides, with them the full sets do.
+    """
+    rows = sorted(rows)
+    ids, size, table = [r[1] for r in rows], np.array([r[2] for r in rows]), expand([r[3] for r in rows])
+    second = sum(r[0] == rows[0][0] for r in rows) % len(rows)  # where another block begins, else 0
+    group, out = np.arange(len(rows)), []
+    for i in range(max(1, second), len(rows)):
         end = second or i
         fits = 100 * np.minimum(size[:end], size[i]) >= percent * np.maximum(size[:end], size[i])
         near = np.flatnonzero(fits & (group[:end] != group[i]))
         if not len(near):
             continue
-        score = likely(table[i], table[near], int(size[i]), percent)
-        for j in near[np.argsort(-score, kind="stable")][:int((score >= 0).sum())].tolist():
-            if group[j] == group[i]:
-                continue
-            common = np.intersect1d(sets[i], sets[j], assume_unique=True).size
-            if 100 * common >= percent * (size[i] + size[j] - common):
-                out.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
+        score = estimate(table[i], table[near], percent)
+        near = near[np.argsort(-score, kind="stable")][:int((score >= 0).sum())]
+        while len(near):
+            j, near = int(near[0]), near[1:]
+            if sets:
+                common = np.intersect1d(sets[ids[i]], sets[ids[j]], assume_unique=True).size
+                if 100 * common < percent * (size[i] + size[j] - common):
+                    continue
+            out.append((ids[i], ids[j]))
+            group[group == group[j]] = group[i]
+            near = near[group[near] != group[i]]
     return out
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document the size and digest of its shingle set, and its band hashes."""
+    """Per document the size and digest of its shingle set, its band hashes and compressed registers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in batches:
             for at in range(0, b.num_rows, 2000):
-                part, size, key, band = b.slice(at, 2000), [], [], []
+                part, size, key, band, small = b.slice(at, 2000), [], [], [], []
                 for text in utf8(part.column(1)):
                     words = text.lower().split()
                     found = shingles(words, hashes) if words else np.empty(0, np.uint64)
                     size.append(len(found))
                     key.append(xxhash.xxh3_128_digest(found.tobytes()) if words else None)
-                    band.append(bands(registers(found)) if words else None)
+                    register = registers(found) if words else None
+                    band.append(bands(register) if words else None)
+                    small.append(compress(register) if words else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(size, pa.int64()), pa.array(key, pa.binary()),
-                     pa.array(band, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
+                     pa.array(band, pa.list_(pa.int64())), pa.array(small, pa.binary())],
+                    ["doc_id", "n_shingles", "set_key", "bands", "registers"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+        run, "doc_id long, n_shingles long, set_key binary, bands array<long>, registers binary")
+
 
+def in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Copies of the rows (``group``, ``doc_id``) for every pair of blocks that their block is in.
 
-def families(members: DataFrame) -> DataFrame:
-    """Documents (``doc_id``, ``bands``) that share bands, directly or through others."""
-    band = members.select("doc_id", F.explode("bands").alias("band"))
-    low = band.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return components(band.join(low.select("band", "low"), "band").select(
-        F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    Groups up to a block in size give one row each. The block pair is ``i``, ``j``.
+    """
+    count = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    return (members.join(count, group, "left").fillna(1, ["blocks"])
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.col(group).alias("group"), F.least("block", "other").alias("i"),
+                    F.greatest("block", "other").alias("j"), "block", "doc_id"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each group of rows; the rows come sorted by group."""
-    hashes, key, ids, blocks, sets = WordHashes(), None, [], [], []
+    """Links within each group of rows, which come sorted by group.
+
+    Columns: group, i, j, block, doc_id, and either the set size and compressed
+    registers, or the text.
+    """
+    hashes, key, rows, sets, found = WordHashes(), None, [], {}, []
 
-    def done() -> pa.RecordBatch:
-        found = links_within(ids, blocks, sets, percent) if len(ids) > 1 else []
+    def links() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     for b in batches:
         for at in range(0, b.num_rows, 1000):
-            part = b.slice(at, 1000)
-            rows = zip(zip(*(part.column(i).to_pylist() for i in range(3))), *(part.column(i).to_pylist() for i in (3, 4)),
-                       utf8(part.column(5)))
-            for group, doc_id, block, text in rows:
-                if group != key:
-                    yield done()
-                    key, ids, blocks, sets = group, [], [], []
-                ids.append(doc_id)
-                blocks.append(block)
-                sets.append(shingles(text.lower().split(), hashes))
-    yield done()
+            columns = b.slice(at, 1000).columns
+            values = [c.to_pylist() for c in columns[:5]]
+            if len(columns) == 6:
+                last = []
+                for doc_id, text in zip(values[4], utf8(columns[5])):
+                    sets_of = shingles(text.lower().split(), hashes)
+                    last.append((len(sets_of), compress(registers(sets_of)), sets_of))
+            else:
+                last = [(n, r, None) for n, r in zip(columns[5].to_pylist(), columns[6].to_pylist())]
+            for group, i, j, block, doc_id, (n, small, full) in zip(*values, last):
+                if (group, i, j) != key:
+                    found += links_within(rows, percent, sets) if len(rows) > 1 else []
+                    key, rows, sets = (group, i, j), [], {}
+                    if len(found) > 10_000:
+                        yield links()
+                        found = []
+                rows.append((block, doc_id, n, small))
+                if full is not None:
+                    sets[doc_id] = full
+    found += links_within(rows, percent, sets) if len(rows) > 1 else []
+    yield links()
+
+
+def compared(rows: DataFrame, percent: int) -> DataFrame:
+    """Components of the links found within the groups of ``rows``."""
+    order = ["group", "i", "j"]
+    rows = rows.select(*order, "block", "doc_id", *[c for c in ("n_shingles", "registers", "text") if c in rows.columns])
+    return components(rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(
+        lambda batches: _compare(batches, percent), "a long, b long"))
+
+
+def families(sets: DataFrame, percent: int) -> DataFrame:
+    """Documents that share bands and may be alike, directly or through others."""
+    band = sets.select("doc_id", F.explode("bands").alias("band"))
+    shared = band.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    members = band.join(shared.select("band"), "band")
+    return compared(in_blocks(members, "band").join(sets.select("doc_id", "n_shingles", "registers"), "doc_id"), percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -176,20 +228,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = stored(signatures(docs), "signatures")
     usable = found.where("set_key is not null and doc_id is not null")
     # One document stands for all with an equal set.
-    lead = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")),
-                  "distinct-sets")
-    family = stored(families(lead), "families")
-    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = (family.join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                      F.col("node").alias("doc_id"), "block"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    together = (placed.join(texts, "doc_id").select("component", "i", "j", "doc_id", "block", "text")
-                .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j"))
-    links = together.mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
-    joined = components(links).withColumnRenamed("node", "doc_id")
+    lead = stored(usable.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.first("registers").alias("registers")), "distinct-sets")
+    family = families(lead, percent).select("component", F.col("node").alias("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    joined = compared(in_blocks(family, "component").join(texts, "doc_id"), percent).withColumnRenamed("node", "doc_id")
     group = lead.select("set_key", "doc_id").join(joined, "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (found.select("doc_id", "n_shingles", "set_key").join(group, "set_key", "left")
