@@ -241,6 +241,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The documents without all but one of each group of near duplicates, in their own columns."""
+    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("__dropped"))
+    return docs.join(dropped, F.col("doc_id").cast("long") == F.col("__dropped"), "left_anti")
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read(spark, root, "documents"))
