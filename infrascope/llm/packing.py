@@ -29,7 +29,8 @@ END = 1  # id that closes every document
 WINDOW = 2048
 CLASS = 16  # tokens per length class
 RUN_TOKENS = 4_000_000  # tokens that are packed together; bounds a task's memory
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 400_000  # with their ids; later ones are put together from their stems
+CACHED_STEMS = 1_200_000
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -51,21 +52,23 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        stems = {w: _stem(w) for words in split for w in words if w not in known}
-        new = list({s for s, _ in stems.values() if s not in known})
-        fresh = dict(zip(new, self._encode_words(new)))
-        signs = {sign: b"".join(self._encode_words([sign])) for sign in {x for _, x in stems.values()} if sign}
-        ids = {w: (known[s] if s in known else fresh[s]) + signs.get(sign, b"") for w, (s, sign) in stems.items()}
-        if len(known) + len(fresh) + len(ids) > CACHED_WORDS:
-            return [b"".join([known[w] if w in known else ids[w] for w in words]) for words in split]
-        known.update(fresh)
-        known.update(ids)
-        return [b"".join([known[w] for w in words]) for words in split]
+        words, stems = self.words, self.stems
+        new = {w: _stem(w) for found in split for w in found if w not in words}
+        fresh = list({part for parts in new.values() for part in parts if part not in stems and part})
+        fresh = dict(zip(fresh, self._encode_words(fresh))) | {"": b""}
+        if len(stems) < CACHED_STEMS:
+            stems.update(fresh)
+        ids = {w: (stems[s] if s in stems else fresh[s]) + (stems[sign] if sign in stems else fresh[sign])
+               for w, (s, sign) in new.items()}
+        if len(words) < CACHED_WORDS:
+            words.update(ids)
+            return [b"".join([words[w] for w in found]) for found in split]
+        return [b"".join([words[w] if w in words else ids[w] for w in found]) for found in split]
 
     def _encode_words(self, words: list[str], block: int = 20_000) -> Iterator[bytes]:
         for i in range(0, len(words), block):
