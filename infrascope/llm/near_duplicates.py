@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from infrascope.llm.common import mix, read, stored, utf8
@@ -32,6 +32,7 @@ BUCKETS = BANDS * ROWS
 MANTISSA = 10  # bits kept after the leading zeros
 CHANCE = 1 / 15  # that compressed registers of unrelated documents agree
 BLOCK = 2000  # sets that a task compares with as many others
+SLOTS, PAGE = 1 << 25, 1 << 15  # bits of the table of documents to compare, and of one row of it
 
 
 class WordHashes(dict):
@@ -209,12 +210,36 @@ def compared(rows: DataFrame, percent: int) -> DataFrame:
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
     """Documents that share bands and may be alike, directly or through others."""
-    band = sets.select("doc_id", F.explode("bands").alias("band"))
-    shared = band.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = band.join(shared.select("band"), "band")
+    beside = Window.partitionBy("band").orderBy("doc_id")
+    members = (sets.select("doc_id", F.explode("bands").alias("band"))
+               .withColumn("shared", F.coalesce(F.lag("doc_id").over(beside), F.lead("doc_id").over(beside)).isNotNull())
+               .where("shared").drop("shared"))
     return compared(in_blocks(members, "band").join(sets.select("doc_id", "n_shingles", "registers"), "doc_id"), percent)
 
 
+def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id`` and text of the documents that may be members, and few others.
+
+    The members' ids are hashed into a table of SLOTS bits, which every task
+    gets. It spares most other texts the shuffle that follows.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    rows = (members.select(F.floor(slot / PAGE).alias("page"), (slot % PAGE).alias("bit")).groupBy("page")
+            .agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    table = np.zeros((SLOTS // PAGE, PAGE // 8), np.uint8)
+    for r in rows:
+        table[r.page] = np.frombuffer(r.bits, np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            at = b.column(2).to_numpy()
+            yield b.select([0, 1]).filter(pa.array((sent.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    return texts.withColumn("slot", slot).mapInArrow(run, "doc_id long, text string")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Each document's group of near duplicates.
 
@@ -232,8 +257,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
         F.first("registers").alias("registers")), "distinct-sets")
     family = families(lead, percent).select("component", F.col("node").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    joined = compared(in_blocks(family, "component").join(texts, "doc_id"), percent).withColumnRenamed("node", "doc_id")
+    joined = compared(in_blocks(family, "component").join(texts_of(docs, family), "doc_id"), percent).withColumnRenamed("node", "doc_id")
     group = lead.select("set_key", "doc_id").join(joined, "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (found.select("doc_id", "n_shingles", "set_key").join(group, "set_key", "left")
