@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,66 +26,83 @@ RUN_WORDS = 40  # shortest repeated run that is deleted
 GRAM_WORDS = 20  # words in a gram, of which the fingerprints are chosen
 
 # Every break is one byte long, so a line's place follows from the lengths.
-BREAK = re.compile(rb"\n|(?<=[.!?]) | (?=[A-Z])")
+BREAK = re.compile(rb"[\n ](?:(?<=\n)|(?=[A-Z])|(?<=[.!?] ))")
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, np.uint64)
+@lru_cache(maxsize=8)
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def lines_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word counts of a text's folded lines."""
-    lines = BREAK.split(text)
-    return (np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)),
-            np.fromiter((x.count(b" ") + 1 if x and not x.isspace() else 0 for x in lines), np.int64, len(lines)))
+class Lines:
+    """The folded lines of several documents, one after the other.
 
-
-def stretches(hashes: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each line from which ``least`` words follow: the shortest such run's end and hash.
-
-    The end is exclusive. The runs begin at lines 0, 1, 2 and so on.
+    ``first`` has each document's first line, and the number of lines at the end.
     """
-    total = np.r_[0, np.cumsum(words)]
-    end = np.searchsorted(total, total[:-1] + least)
-    end = end[:np.searchsorted(end, len(total))]
-    start = np.arange(len(end))
-    prefix = np.r_[np.uint64(0), np.cumsum(hashes * _powers(_BASE, len(hashes))[1:], dtype=np.uint64)]
-    return end, mix((prefix[end] - prefix[start]) * _powers(_INVERSE, len(end))[:-1] + (end - start).astype(np.uint64))
-
-
-def fingerprints(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First lines and hashes of the grams that are the least in some stretch of RUN_WORDS."""
-    gram_end, gram = stretches(hashes, words, GRAM_WORDS)
-    end, _ = stretches(hashes, words, RUN_WORDS)
-    last = np.searchsorted(gram_end, end, side="right") - 1  # last gram within the stretch
-    start = np.arange(len(end))
-    best = start.copy()
-    for d in range(1, int((last - start).max(initial=0)) + 1):
-        at = np.minimum(start + d, last)
-        better = gram[at] < gram[best]
-        best[better] = at[better]
-    chosen = np.unique(best)
-    return chosen, gram[chosen]
+
+    def __init__(self, hashes: np.ndarray, words: np.ndarray, first: np.ndarray):
+        self.hashes, self.words, self.first = hashes, words, first
+        self.total = np.r_[0, np.cumsum(words)]
+        self.border = np.repeat(first[1:], np.diff(first))  # where each line's document ends
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Lines:
+        split = [BREAK.split(t) for t in texts]
+        lines = [x for found in split for x in found]
+        return cls(np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)),
+                   np.fromiter((x.count(b" ") + 1 if x and not x.isspace() else 0 for x in lines), np.int64, len(lines)),
+                   np.r_[0, np.cumsum([len(x) for x in split])])
+
+    def ends(self, least: int) -> np.ndarray:
+        """For each line the exclusive end of the shortest run from it that has ``least`` words.
+
+        Runs that would leave the document end beyond its border.
+        """
+        return np.searchsorted(self.total, self.total[:-1] + least)
+
+    def run_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of runs of lines, the same wherever the run stands."""
+        size = 1 << max(10, len(self.hashes).bit_length())
+        prefix = np.r_[np.uint64(0), np.cumsum(self.hashes * _powers(_BASE, size)[:len(self.hashes)], dtype=np.uint64)]
+        return mix((prefix[end] - prefix[start]) * _powers(_INVERSE, size)[start] + (end - start).astype(np.uint64))
+
+    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
+        """First lines and hashes of the grams that are the least in some stretch of RUN_WORDS."""
+        gram_end, end = self.ends(GRAM_WORDS), self.ends(RUN_WORDS)
+        gram = np.zeros(len(end), np.uint64)
+        whole = np.flatnonzero(gram_end <= self.border)
+        gram[whole] = self.run_hashes(whole, gram_end[whole])
+        start = np.flatnonzero(end <= self.border)
+        last = np.searchsorted(gram_end, end[start], side="right") - 1  # last gram within the stretch
+        best, d, open_ = start.copy(), 1, np.arange(len(start))
+        while len(open_ := open_[start[open_] + d <= last[open_]]):
+            at = start[open_] + d
+            better = gram[at] < gram[best[open_]]
+            best[open_[better]] = at[better]
+            d += 1
+        chosen = np.unique(best)
+        return chosen, gram[chosen]
 
 
 def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for at in range(0, b.num_rows, 2000):
-            part, out = b.slice(at, 2000), ([], [], [], [])
-            for text in utf8(part.column(1)):
-                hashes, words = lines_of(text)
-                line, gram = fingerprints(hashes, words)
-                for column, value in zip(out, (hashes.tobytes(), np.minimum(words, 65535).astype(np.uint16).tobytes(),
-                                               line, gram.astype(np.int64))):
-                    column.append(value)
+            part = b.slice(at, 2000)
+            lines = Lines.of(utf8(part.column(1)))
+            line, gram = lines.fingerprints()
+            cut = np.searchsorted(line, lines.first)
+            line = line - np.repeat(lines.first[:-1], np.diff(cut))
+            hashes, words = lines.hashes.tobytes(), np.minimum(lines.words, 65535).astype(np.uint16).tobytes()
+            ends = list(zip(lines.first.tolist(), lines.first[1:].tolist()))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(out[0], pa.binary()), pa.array(out[1], pa.binary()),
-                 pa.array(out[2], pa.list_(pa.int64())), pa.array(out[3], pa.list_(pa.int64()))],
+                [part.column(0), pa.array([hashes[8 * i:8 * j] for i, j in ends], pa.binary()),
+                 pa.array([words[2 * i:2 * j] for i, j in ends], pa.binary()),
+                 *(pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(x.astype(np.int64))) for x in (line, gram))],
                 ["doc_id", "hashes", "words", "line", "gram"])
 
 
@@ -92,20 +110,20 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Stretches of RUN_WORDS around the shared fingerprints of each document."""
     for b in batches:
         for at in range(0, b.num_rows, 2000):
-            doc, first, last, hashed = [], [], [], []
-            for doc_id, h, w, shared in zip(*(c.to_pylist() for c in b.slice(at, 2000).columns)):
-                h, w, shared = np.frombuffer(h, np.uint64), np.frombuffer(w, np.uint16).astype(np.int64), np.sort(shared)
-                end, run = stretches(h, w, RUN_WORDS)
-                gram_end, _ = stretches(h, w, GRAM_WORDS)
-                start = np.arange(len(end))
-                k = np.minimum(np.searchsorted(shared, start), len(shared) - 1)  # next shared gram
-                around = (shared[k] >= start) & (gram_end[shared[k]] <= end)
-                doc += [doc_id] * int(around.sum())
-                first += start[around].tolist()
-                last += end[around].tolist()
-                hashed += run[around].astype(np.int64).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, first, last, hashed)],
-                                             ["doc_id", "first", "last", "run"])
+            doc_id, hashes, words, shared = (c.to_pylist() for c in b.slice(at, 2000).columns)
+            size = np.array([len(w) // 2 for w in words], np.int64)
+            lines = Lines(np.frombuffer(b"".join(hashes), np.uint64), np.frombuffer(b"".join(words), np.uint16).astype(np.int64),
+                          np.r_[0, np.cumsum(size)])
+            grams = np.sort(np.concatenate([np.array(x) + i for x, i in zip(shared, lines.first)]))
+            gram_end, end = lines.ends(GRAM_WORDS), lines.ends(RUN_WORDS)
+            start = np.flatnonzero(end <= lines.border)
+            following = np.searchsorted(grams, start)
+            start, following = start[following < len(grams)], following[following < len(grams)]
+            start = start[gram_end[grams[following]] <= end[start]]
+            before = np.repeat(lines.first[:-1], size)[start]
+            columns = (np.repeat(np.array(doc_id, np.int64), size)[start], start - before, end[start] - before,
+                       lines.run_hashes(start, end[start]).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "first", "last", "run"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
