@@ -38,7 +38,7 @@ class TermHashes(dict):
 
     def __missing__(self, term: bytes) -> int:
         h = xxhash.xxh64_intdigest(term)
-        if len(self) < 500_000:
+        if len(self) < 200_000:
             self[term] = h
         return h
 
@@ -84,8 +84,7 @@ def fingerprint(found: np.ndarray, known: np.ndarray) -> str:
     inside = inside if len(inside) else found
     dealt = mix(inside[None, :] ^ _SALT)
     chosen = (dealt >> np.uint64(40)) & _KEEP == 0
-    place = mix(np.cumsum(chosen, axis=1).astype(np.uint64))  # a term's place among the sorted ones
-    total = mix(np.where(chosen, dealt * (place | np.uint64(1)), np.uint64(0)).sum(axis=1, dtype=np.uint64))
+    total = mix((dealt * chosen).sum(axis=1, dtype=np.uint64))  # of distinct terms, so their order is no matter
     short = np.where(chosen.any(axis=1), total % np.uint64(0xFFFF) + np.uint64(1), np.uint64(0))
     return short.astype(">u2").tobytes().hex()
 
