@@ -29,8 +29,8 @@ END = 1  # id that closes every document
 WINDOW = 2048
 CLASS = 16  # tokens per length class
 RUN_TOKENS = 4_000_000  # tokens that are packed together; bounds a task's memory
-CACHED_WORDS = 400_000  # with their ids; later ones are put together from their stems
-CACHED_STEMS = 1_200_000
+CACHED_WORDS = 300_000  # with their ids; later ones are put together from their stems
+CACHED_STEMS = 800_000
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")

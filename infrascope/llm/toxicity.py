@@ -80,16 +80,17 @@ def fit_linear(row: np.ndarray, col: np.ndarray, n_words: int, dense: np.ndarray
     return w[:n_words], w[n_words:-1], float(w[-1])
 
 
-def fit_chain(words: list[set[bytes]], labels: np.ndarray, names: list[str]) -> Chain:
-    """Fit the categories in the order of ``names``; ``labels`` has a column for each."""
-    count: dict[bytes, int] = {}
-    for found in words:
-        for w in found:
-            count[w] = count.get(w, 0) + 1
-    known = {w: i for i, w in enumerate(sorted(w for w, n in count.items() if n >= 3))}
-    hits = [[known[w] for w in found if w in known] for found in words]
-    row = np.repeat(np.arange(len(words)), [len(h) for h in hits])
-    col = np.array([i for h in hits for i in h], np.int64)
+def fit_chain(words: list[bytes], labels: np.ndarray, names: list[str]) -> Chain:
+    """Fit the categories in the order of ``names``; ``labels`` has a column for each.
+
+    ``words`` has each document's features, joined by blanks.
+    """
+    seen: dict[bytes, int] = {}
+    hits = [np.array([seen.setdefault(w, len(seen)) for w in found.split()], np.int32) for found in words]
+    row, col = np.repeat(np.arange(len(words)), [len(h) for h in hits]), np.concatenate(hits).astype(np.int64)
+    often = np.bincount(col, minlength=len(seen)) >= 3
+    known = {w: i for i, w in enumerate(w for w, use in zip(seen, often) if use)}
+    row, col = row[often[col]], (np.cumsum(often) - 1)[col[often[col]]]
     fold, k = np.arange(len(words)) % FOLDS, len(names)
     weights, bias, earlier, held_out = np.zeros((len(known), k)), np.zeros(k), np.zeros((k, k)), np.zeros((len(words), k))
     for c in range(k):
@@ -121,9 +122,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
     if not rows:
         return Chain(names, {}, np.zeros((0, len(names))), np.full(len(names), -1.0), np.zeros((len(names),) * 2))
     rows = sorted(rows, key=lambda r: (r.doc_id, r.words))
-    words = [set(bytes(r.words).split()) for r in rows]
+    words = [bytes(r.words) for r in rows]
     kinds = [{w.encode() for w in v} for v in KINDS.values()]
-    y = np.array([[r.toxic and bool(w & kind) for kind in kinds] + [r.toxic] for r, w in zip(rows, words)], bool)
+    y = np.array([[r.toxic and not kind.isdisjoint(w.split()) for kind in kinds] + [r.toxic] for r, w in zip(rows, words)], bool)
     return fit_chain(words, y, names)
 
 
