@@ -38,8 +38,10 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 
 def _stem(word: str) -> tuple[str, str]:
     """A word's part to encode, and a closing full stop or comma that is encoded on its own."""
-    stem, sign = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word, "")
-    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), sign
+    stem, sign = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+    if not stem.lower().isalpha():  # in lower case a letter may end with a mark, which joins the sign
+        return word, ""
+    return (stem.lower() if stem.isascii() else stem), sign
 
 
 class WordTokenizer:
