@@ -32,10 +32,11 @@ def _assets(spark, root) -> DataFrame:
 
 
 def route_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct register record with its group; unknown kinds are
-    grouped as ``unknown``. See :func:`write_routed_assets` for the per-group
-    tables."""
-    return A.route_assets(_assets(spark, root))
+    """Every distinct register record with its group, written as one table
+    per group; unknown kinds are grouped as ``unknown``."""
+    routed = A.route_assets(_assets(spark, root))
+    write_routed_assets(routed, job_dir(spark, "routed_assets"))
+    return routed
 
 
 def write_routed_assets(routed: DataFrame, path: str) -> None:
@@ -63,13 +64,10 @@ FROM records"""
 
 def normalise_generators(spark: SparkSession, root: str) -> DataFrame:
     """Generator records typed, unwrapped and connected, with a validity flag.
-    :func:`quarantine_generators` splits off the invalid ones."""
-    return A.normalise_generators(_assets(spark, root))
-
-
-def quarantine_generators(generators: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, invalid)`` generator records."""
-    return generators.where("valid"), generators.where("NOT valid")
+    The invalid ones are also written to a quarantine table."""
+    generators = A.normalise_generators(_assets(spark, root))
+    generators.where("NOT valid").write.parquet(job_dir(spark, "invalid_generators"))
+    return generators
 
 
 NORMALISE_GENERATORS_SQL = with_ctes(RECORDS_CTE) + f"""
@@ -320,13 +318,6 @@ FROM t e LEFT JOIN inc i ON e.strategy = i.strategy AND e.location = i.location
 WHERE e.build_year < 2015"""
 
 
-def write_routed(spark: SparkSession, root: str) -> str:
-    """Route the register and write one table per group; returns the folder."""
-    path = job_dir(spark, "routed_assets")
-    write_routed_assets(route_assets(spark, root), path)
-    return path
-
-
 # Technologies and model years of the broadband coverage report.
 COVERAGE_TECHNOLOGIES = ["fttp", "fttdp", "fttc"]
 COVERAGE_YEARS = list(range(2015, 2051, 5))

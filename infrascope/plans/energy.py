@@ -14,7 +14,7 @@ from infrascope.operators.summarise import (
     combine_variables, exact_sum, national_hourly, peak_with_hour)
 from infrascope.operators.joins import small
 from infrascope.plans import inputs
-from infrascope.session import shared_dir
+from infrascope.session import job_dir, shared_dir
 from infrascope.plans.sql_common import (
     CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE, LATEST_RUNS_CTE, NATIONAL_HOURLY_CTE, with_ctes)
 
@@ -246,19 +246,17 @@ FROM grid g LEFT JOIN spread s USING (model_run, timestep, "interval", gas_node)
 def reconcile_converted_totals(spark: SparkSession, root: str) -> DataFrame:
     """Check that moving district results to hubs conserves each total.
 
-    Converting sums ``value * weight`` over each district's hubs, so the
-    converted total of a slice is the sum over districts of ``value`` times
-    the district's total weight. Both totals therefore come from one pass
-    over the district cells, joined once to the per-district weight sums (a
-    fixed dimension, counted and broadcast).
+    ``a_total`` sums the cells of districts that have weights, ``b_total`` the
+    hub rows that :func:`convert_regions` makes of them.
     """
     keys = ["model_run", "output_name", "timestep"]
     cells = inputs.cells(spark, root).where(F.col("region_dim") == "lad_uk_2016")
-    totals_w = (_hub_weights(spark, root).groupBy(F.col("src").alias("region"))
-                .agg(F.sum("weight").alias("_w")))
-    linked = cells.join(small(totals_w), "region")
-    sums = linked.groupBy(*keys).agg(F.sum("value").alias("a_total"),
-                                     F.sum(F.col("value") * F.col("_w")).alias("b_total"))
+    weights = _hub_weights(spark, root)
+    districts = cells.groupBy(*keys, "region").agg(F.sum("value").alias("value"))
+    hubs = convert_regions(districts, weights, keys, target="hub")
+    before = (districts.join(weights.select(F.col("src").alias("region")).distinct(), "region", "left_semi")
+              .groupBy(*keys).agg(F.sum("value").alias("a_total")))
+    sums = before.join(hubs.groupBy(*keys).agg(F.sum("value").alias("b_total")), keys, "left")
     gap = F.col("b_total") - F.col("a_total")
     return sums.select(
         *keys, "a_total", "b_total", gap.alias("gap"),
@@ -442,19 +440,14 @@ GROUP BY model_run, timestep, "interval"
 def normalise_units(spark: SparkSession, root: str) -> DataFrame:
     """Raw result rows rescaled to one target unit per quantity.
 
-    Rows whose unit has no factor are left out here; see
-    :func:`normalise_units_rejects` for them.
+    Rows whose unit has no factor are left out and written to a table of
+    rejects.
     """
-    good, _ = convert_units(_unit_rows(spark, root))
+    good, rejects = convert_units(_unit_rows(spark, root))
+    rejects.write.parquet(job_dir(spark, "unknown_units"))
     return good
 
 
-def normalise_units_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw result rows whose unit cannot be converted."""
-    _, rejects = convert_units(_unit_rows(spark, root))
-    return rejects
-
-
 def _unit_rows(spark, root) -> DataFrame:
     raw = inputs.table(spark, root, "result_values")
     return raw.select("model_run", "output_name", "timestep", F.trim("region").alias("region"),

@@ -17,7 +17,7 @@ from infrascope.operators.reshape import densify_members, pivot_wide, subset_dim
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import CLEAN_CELLS_CTE, LATEST_RUNS_CTE, with_ctes
 from infrascope.session import job_dir, shared_dir
-from infrascope.sources.results import clean_cells, read_clean_cells, write_clean_cells
+from infrascope.sources.results import clean_cells, read_clean_cells, replace_slices, write_clean_cells
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
@@ -355,8 +355,15 @@ LEFT JOIN t b ON b.model_run = r.baseline_run AND b.output_name = t.output_name
 
 def validate_results(spark: SparkSession, root: str) -> DataFrame:
     """Every problem in the raw result rows, one row per check and cell.
-    :func:`write_validation` stores the violations and quarantines the rows
-    of failing cells apart from the clean table."""
+    The violations are stored, and the rows of failing cells quarantined
+    beside them, apart from the clean table."""
+    path = job_dir(spark, "validation")
+    write_validation(spark, root, path)
+    return spark.read.parquet(f"{path}/violations")
+
+
+def result_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The violations, computed from the raw result rows."""
     members = inputs.members(spark, root).select("region_dim", F.col("region_code").alias("region"))
     years = inputs.runs(spark, root).select("model_run", F.explode("years").alias("timestep"))
     return cell_violations(inputs.table(spark, root, "result_values"), members, years)
@@ -366,7 +373,7 @@ def write_validation(spark: SparkSession, root: str, path: str) -> None:
     """Write the violations table and the quarantined raw rows under
     ``path`` (``violations`` and ``quarantine`` folders)."""
     raw = inputs.table(spark, root, "result_values")
-    violations = validate_results(spark, root)
+    violations = result_violations(spark, root)
     violations.write.mode("overwrite").parquet(f"{path}/violations")
     stored = spark.read.parquet(f"{path}/violations")
     _, bad = quarantine(raw, stored)
@@ -408,15 +415,16 @@ SELECT "check", model_run, model, output_name, timestep, region_dim, region, int
 UPSERT_SPLIT = "2026-04-05 00:00:00"
 
 
-def upsert_slices(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge a batch of clean cells into the clean table at ``path``.
+def upsert_slices(spark: SparkSession, batch: DataFrame, path: str, target: str) -> None:
+    """Merge a batch of clean cells into the clean table at ``path``, as a new
+    version at ``target``.
 
-    Each ``(model_run, model, output_name, timestep)`` slice is one partition
-    folder; dynamic partition overwrite replaces exactly the slices the batch
-    holds, wholly, and leaves the others untouched. Rerunning the same batch
-    (after a failure or not) gives the same table.
+    The batch replaces each ``(model_run, output_name, timestep)`` slice it
+    holds wholly, whichever model wrote the stored one, and leaves the others
+    as they are. The stored version stays readable, so a merge that was
+    interrupted can be repeated.
     """
-    write_clean_cells(batch, path)
+    write_clean_cells(replace_slices(read_clean_cells(spark, path), batch), target)
 
 
 def upsert_result_slices(spark: SparkSession, root: str) -> DataFrame:
@@ -426,10 +434,10 @@ def upsert_result_slices(spark: SparkSession, root: str) -> DataFrame:
     split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
     stored = clean_cells(raw.where(F.col("written_at") < split))
     batch = clean_cells(raw.where(~(F.col("written_at") < split)))
-    path = job_dir(spark, "clean_cells")
+    path, merged = job_dir(spark, "clean_cells"), job_dir(spark, "clean_cells")
     write_clean_cells(stored, path)
-    upsert_slices(spark, batch, path)
-    return read_clean_cells(spark, path)
+    upsert_slices(spark, batch, path, merged)
+    return read_clean_cells(spark, merged)
 
 
 UPSERT_RESULT_SLICES_SQL = """
@@ -442,15 +450,16 @@ p AS (SELECT *, row_number() OVER (
 k AS (SELECT old, model_run, model, output_name, timestep, region_dim, region, interval_dim, "interval", decision,
              CASE WHEN unit = 'MWh' THEN value * 0.001 ELSE value END AS value,
              CASE WHEN unit = 'MWh' THEN 'GWh' ELSE unit END AS unit, written_at FROM p WHERE rn = 1),
-touched AS (SELECT DISTINCT model_run, model, output_name, timestep FROM k WHERE NOT old)
+touched AS (SELECT DISTINCT model_run, output_name, timestep FROM k WHERE NOT old)
 SELECT * EXCLUDE (old) FROM k WHERE NOT old
 UNION ALL
 SELECT * EXCLUDE (old) FROM k WHERE old AND NOT EXISTS (
-  SELECT 1 FROM touched t WHERE t.model_run = k.model_run AND t.model = k.model
-    AND t.output_name = k.output_name AND t.timestep = k.timestep)"""
+  SELECT 1 FROM touched t WHERE t.model_run = k.model_run AND t.output_name = k.output_name AND t.timestep = k.timestep)"""
 
 
 EXPORT_FORMATS = ("parquet", "csv")
+# Times keep their microseconds in text.
+CSV_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def export_outputs(cells: DataFrame, root_path: str, no_clobber: bool = False) -> DataFrame:
@@ -481,7 +490,7 @@ def export_outputs(cells: DataFrame, root_path: str, no_clobber: bool = False) -
         writer = todo.repartition(*keys).write.mode(mode).option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*keys)
         if fmt == "csv":
-            writer.option("header", True).csv(path)
+            writer.option("header", True).options(**CSV_TIMES).csv(path)
         else:
             writer.parquet(path)
         c = todo.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("format", F.lit(fmt))
@@ -494,7 +503,7 @@ def _read_export(spark: SparkSession, path: str, fmt: str, like: DataFrame) -> D
     from pyspark.errors import AnalysisException
     try:
         if fmt == "csv":
-            return spark.read.option("header", True).schema(like.schema).csv(path)
+            return spark.read.option("header", True).options(**CSV_TIMES).schema(like.schema).csv(path)
         return spark.read.schema(like.schema).parquet(path)
     except (AnalysisException, Py4JJavaError):
         return None
@@ -559,12 +568,13 @@ def write_wide_csv(long: DataFrame, path: str, index: list[str], row_key: str =
 
 def export_wide_table(spark: SparkSession, root: str) -> DataFrame:
     """Electric-vehicle results laid out one column per district (ascending
-    code order), returned in long form with each district's column position.
-    :func:`write_wide_csv` writes the simulator files."""
+    code order), written as one wide file per run and year for the simulator and
+    returned in long form with each district's column position."""
     districts = (inputs.members(spark, root).where(F.col("region_dim") == "lad_uk_2016")
                  .select(F.col("region_code").alias("region")))
     cells = inputs.cells(spark, root).where(F.col("output_name") == WIDE_OUTPUT)
     long = wide_layout(cells, districts, ["model_run", "timestep", "interval"])
+    write_wide_csv(long, job_dir(spark, "wide_tables"), ["model_run", "timestep"])
     return long.select("model_run", "timestep", "interval", "region", "position", "value")
 
 

@@ -29,6 +29,11 @@ def _to_double(text: Column) -> Column:
     return F.when(t != "", t.try_cast("double"))
 
 
+def _cell_under(head, name: str):
+    """The line's cell in the column called ``name``, null where the header has none."""
+    return F.get("_cells", (F.array_position(head, name) - 1).cast("int"))
+
+
 def parse_water_reports(files: DataFrame, prefix: str = "water_reports/") -> DataFrame:
     """Daily water report files to long rows ``(path, model_run, year, day,
     node, value)``.
@@ -47,8 +52,8 @@ def parse_water_reports(files: DataFrame, prefix: str = "water_reports/") -> Dat
                     F.explode(F.slice("_lines", 3, F.greatest(F.size("_lines") - 2, F.lit(0)))).alias("_line"))
     rows = rows.where(F.trim("_line") != "").withColumn("_cells", _cells(F.col("_line")))
     low = F.transform("_head", lambda h: F.lower(h))
-    year = F.element_at("_cells", F.array_position(low, "year").cast("int")).alias("_year")
-    day = F.element_at("_cells", F.array_position(low, "day").cast("int")).alias("_day")
+    year = _cell_under(low, "year").alias("_year")
+    day = _cell_under(low, "day").alias("_day")
     pairs = F.filter(F.arrays_zip(F.col("_head").alias("node"), F.col("_cells").alias("cell")),
                      lambda p: ~F.lower(p["node"]).isin("replicate", "year", "day"))
     long = rows.select("path", "model_run", year, day, F.explode(pairs).alias("_p"))
@@ -67,8 +72,8 @@ def melt_ev_reports(files: DataFrame, prefix: str = "ev_reports/") -> DataFrame:
                      F.explode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line"))
             .where(F.trim("_line") != "").withColumn("_cells", _cells(F.col("_line"))))
     low = F.transform("_head", lambda h: F.lower(h))
-    year = F.element_at("_cells", F.array_position(low, "year").cast("int"))
-    zone = F.element_at("_cells", F.array_position(low, "zone").cast("int"))
+    year = _cell_under(low, "year")
+    zone = _cell_under(low, "zone")
     names = F.array(*[F.lit(n) for n in HOUR_NAMES])
     pairs = F.filter(F.arrays_zip(F.col("_head").alias("name"), F.col("_cells").alias("cell")),
                      lambda p: F.array_contains(names, F.upper(p["name"])))

@@ -6,18 +6,12 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from infrascope.sources.tables import SCHEMAS
-
-
-def data_root(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_folders import data_root, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -41,15 +35,6 @@ def root():
     return data_root("sf0.01")
 
 
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in SCHEMAS:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(root):
     return duck_for(root)

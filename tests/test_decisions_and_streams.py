@@ -11,7 +11,7 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from infrascope.plans.decisions import decide_year_by_year
 from infrascope.sources.results import CLEAN_COLUMNS, clean_cells
 from infrascope.sources.tables import read_table

@@ -16,9 +16,8 @@ from infrascope.operators.convert import convert_regions, hours_to_seasonal_week
 from infrascope.operators.ordering import prefix_within, ranked_running_sum
 from infrascope.operators.reshape import melt_wide, pivot_wide
 
-# Interval ids and their (season, day, period).
-INTERVAL_IDS = {1: (1, 1, 1), 24: (1, 1, 24), 25: (1, 2, 1), 238: (2, 3, 22), 240: (2, 3, 24),
-                241: (2, 4, 1), 384: (3, 2, 24), 385: (3, 3, 1), 672: (4, 7, 24)}
+# Every interval id with its (season, day, period), counted up.
+INTERVAL_IDS = dict(enumerate(((s, d, p) for s in range(1, 5) for d in range(1, 8) for p in range(1, 25)), 1))
 
 
 def test_season_day_period_and_back(spark):
@@ -78,10 +77,10 @@ def _budget_pick(spark, costs, budget):
 
 
 def test_cheapest_first_known_budgets(spark):
-    costs = [("a", 100.0), ("b", 99.0)]
-    assert _budget_pick(spark, costs, 0.0) == []
-    assert _budget_pick(spark, costs, 100.0) == ["b"]
-    assert _budget_pick(spark, costs, 9999.0) == ["b", "a"]
+    costs = [("mill", 40.0), ("dam", 15.0), ("kiln", 22.5)]
+    assert _budget_pick(spark, costs, 14.0) == []
+    assert _budget_pick(spark, costs, 38.0) == ["dam", "kiln"]
+    assert _budget_pick(spark, costs, 77.5) == ["dam", "kiln", "mill"]
 
 
 @pytest.mark.parametrize("bound", [10, 1])
@@ -99,21 +98,21 @@ def test_unknown_cost_ends_the_prefix(spark, bound):
 
 def test_benefit_cost_choice_follows_ratio_order(spark):
     from infrascope.operators.decisions import best_per_site, buy_within_budget
-    # Options at three made-up sites.
-    rows = [("r", 2020, "S", "fttdp", 133512.0, 1.0), ("r", 2020, "E", "fttc", 761070.0, 0.0),
-            ("r", 2020, "N", "fttc", 631140.0, 46.0), ("r", 2020, "N", "fttdp", 916095.0, 32.0)]
+    # Made up for the test: one site without a worthwhile option, one with two.
+    rows = [("r", 2030, "hill", "wire", 300.0, 2.5), ("r", 2030, "hill", "glass", 500.0, 7.0),
+            ("r", 2030, "port", "glass", 200.0, 4.0), ("r", 2030, "moor", "wire", 50.0, 0.4)]
     opts = spark.createDataFrame(rows, "model_run string, timestep int, site string, technology string, "
                                        "rollout_cost double, rollout_bcr double")
     best = {(r.site, r.technology) for r in best_per_site(opts).collect()}
-    assert best == {("S", "fttdp"), ("N", "fttc")}
+    assert best == {("hill", "glass"), ("port", "glass")}
 
     def chosen(budget):
         b = spark.createDataFrame([("r", budget)], "model_run string, budget double")
         return [r.site for r in buy_within_budget(best_per_site(opts), b).orderBy("rank").collect()]
 
-    assert chosen(133513.0) == []
-    assert chosen(764652.0) == ["N", "S"]
-    assert chosen(764651.0) == ["N"]
+    assert chosen(499.0) == []  # the best ratio comes first, affordable or not
+    assert chosen(699.0) == ["hill"]
+    assert chosen(700.0) == ["hill", "port"]
 
 
 def test_ranks_do_not_depend_on_partitioning(spark):

@@ -67,11 +67,13 @@ def test_upsert_replaces_only_touched_slices_and_is_idempotent(spark):
                                           ("r1", "y", 2020, "A", 1, 2.0, "GWh", T0, 0)]))
     batch = clean_cells(raw_rows(spark, [("r1", "x", 2020, "A", 1, 5.0, "MWh", T1, 0)]))
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "cells")
-    write_clean_cells(stored, path)
-    upsert_slices(spark, batch, path)
-    once = sorted(tuple(r) for r in read_clean_cells(spark, path).select(*CLEAN_COLUMNS).collect())
-    upsert_slices(spark, batch, path)
-    twice = sorted(tuple(r) for r in read_clean_cells(spark, path).select(*CLEAN_COLUMNS).collect())
+    # Another model's cells of a slice go with the slice.
+    write_clean_cells(stored.unionByName(stored.where("output_name = 'x'").withColumn("model", F.lit("other"))), path)
+    upsert_slices(spark, batch, path, path + "-1")
+    once = sorted(tuple(r) for r in read_clean_cells(spark, path + "-1").select(*CLEAN_COLUMNS).collect())
+    upsert_slices(spark, batch, path + "-1", path + "-2")
+    twice = sorted(tuple(r) for r in read_clean_cells(spark, path + "-2").select(*CLEAN_COLUMNS).collect())
+    assert len(once) == 2
     assert once == twice
     got = {(r[2], r[5]): (r[9], r[10]) for r in once}
     assert got == {("x", "A"): (0.005, "GWh"), ("y", "A"): (2.0, "GWh")}
