@@ -16,7 +16,20 @@ LOWER_ALNUM = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+# Rows that Spark hands to Python at once. Texts are long, and each task holds
+# several such batches, in Python and in the JVM.
+BATCH_ROWS = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key)) > BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of ``root``. Also bounds the session's Arrow batches to BATCH_ROWS rows."""
+    _bound_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -24,9 +37,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps read the files, so nothing is computed twice and a lost
-    executor costs only the tasks it was running.
+    executor costs only the tasks it was running. Also bounds the session's
+    Arrow batches to BATCH_ROWS rows.
     """
     spark = df.sparkSession
+    _bound_batches(spark)
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
