@@ -34,8 +34,11 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and pack it into training windows."""
-    return packing.pack_documents(docs, packing.tokenizer_file())
+    """Tokenise what is left and pack it into training windows.
+
+    Workers still hold memory from earlier stages, so they remember fewer words.
+    """
+    return packing.pack_documents(docs, packing.tokenizer_file(), remembered=600_000)
 
 
 STAGES = [

@@ -29,8 +29,7 @@ END = 1  # id that closes every document
 WINDOW = 2048
 CLASS = 16  # tokens per length class
 RUN_TOKENS = 4_000_000  # tokens that are packed together; bounds a task's memory
-CACHED_WORDS = 400_000  # with their ids; later ones are put together from their stems
-CACHED_STEMS = 1_200_000
+REMEMBERED = 1_200_000  # word stems that a worker keeps with their ids, at some 200 bytes each
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -52,7 +51,8 @@ class WordTokenizer:
     little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {}
@@ -63,11 +63,11 @@ class WordTokenizer:
         new = {w: _stem(w) for found in split for w in found if w not in words}
         fresh = list({part for parts in new.values() for part in parts if part not in stems and part})
         fresh = dict(zip(fresh, self._encode_words(fresh))) | {"": b""}
-        if len(stems) < CACHED_STEMS:
+        if len(stems) < self.remembered:
             stems.update(fresh)
         ids = {w: (stems[s] if s in stems else fresh[s]) + (stems[sign] if sign in stems else fresh[sign])
                for w, (s, sign) in new.items()}
-        if len(words) < CACHED_WORDS:
+        if len(words) < self.remembered // 3:
             words.update(ids)
             return [b"".join([words[w] for w in found]) for found in split]
         return [b"".join([words[w] if w in words else ids[w] for w in found]) for found in split]
@@ -84,9 +84,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)
 
 
 @lru_cache(maxsize=4)
@@ -204,13 +204,14 @@ class Packer:
         return out
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, remembered: int = REMEMBERED) -> DataFrame:
     """Pieces of all documents, with their place in the packed sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     text counts as empty and still gives its end token, a null ``doc_id`` is
     kept as it is, and repeated rows are packed once each. An empty table gives
-    no pieces. ``window`` must be a multiple of 16. ``ids`` holds a piece's
+    no pieces. ``window`` must be a multiple of 16.
+    ``remembered`` trades a worker's memory for speed. ``ids`` holds a piece's
     token ids as little-endian unsigned 32-bit integers.
     """
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -223,7 +224,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 40, window)
-        words, end = word_tokenizer(tokenizer), np.array([END], "<u4").tobytes()
+        words, end = word_tokenizer(tokenizer, remembered), np.array([END], "<u4").tobytes()
         waiting, held = [], 0
         for b in batches:
             for i in range(0, b.num_rows, 500):
