@@ -54,6 +54,9 @@ class WordTokenizer:
     def __init__(self, path: str, remembered: int = REMEMBERED):
         self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that close a word
+        self.closing[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {}
 
@@ -62,7 +65,7 @@ class WordTokenizer:
         words, stems = self.words, self.stems
         new = {w: _stem(w) for found in split for w in found if w not in words}
         fresh = list({part for parts in new.values() for part in parts if part not in stems and part})
-        fresh = dict(zip(fresh, self._encode_words(fresh))) | {"": b""}
+        fresh = self._encode_words(fresh) | {"": b""}
         if len(stems) < self.remembered:
             stems.update(fresh)
         ids = {w: (stems[s] if s in stems else fresh[s]) + (stems[sign] if sign in stems else fresh[sign])
@@ -72,15 +75,32 @@ class WordTokenizer:
             return [b"".join([words[w] for w in found]) for found in split]
         return [b"".join([words[w] if w in words else ids[w] for w in found]) for found in split]
 
-    def _encode_words(self, words: list[str], block: int = 20_000) -> Iterator[bytes]:
-        for i in range(0, len(words), block):
-            part = words[i:i + block]
-            ends = np.cumsum([len(w) + 1 for w in part])
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-            cut = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-            yield from (ids[a:b] for a, b in zip(cut, cut[1:]))
+    def _encode_words(self, words: list[str], block: int = 20_000) -> dict[str, bytes]:
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        out = {}
+        for kind, encode in ((letters, self._encode_letters), (others, self._encode_any)):
+            for i in range(0, len(kind), block):
+                out.update(zip(kind[i:i + block], encode(kind[i:i + block])))
+        return out
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, told apart by the ids that close a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        # Every word has at least one closing id, so equal counts mean one each.
+        return self._cut(ids, ends) if len(ends) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> list[bytes]:
+        """Ids of any words, told apart by where each id's text begins."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        return self._cut(np.array(found.ids, "<u4"), np.searchsorted(starts, np.cumsum([len(w) + 1 for w in words])))
+
+    @staticmethod
+    def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        data, cut = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return [data[a:b] for a, b in zip(cut, cut[1:])]
 
 
 @lru_cache(maxsize=2)
