@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Technical lifetime in years of the simple kinds.
@@ -29,7 +29,12 @@ RENEWABLE_PARTS = [
 LAYER_TAGS = {2: "EH", 1: "Tran"}
 
 REGISTER_COLUMNS = ["name", "asset_kind", "type", "sys_layer", "location", "to_location", "capacity_mw",
-                    "capital_cost", "lifetime", "build_year"]
+                    "capital_cost", "lifetime", "build_years"]
+
+
+def _years(column: str) -> Column:
+    """An asset's one build year as a list, empty if unknown."""
+    return F.array_compact(F.array(F.col(column).cast("int"))).alias("build_years")
 
 
 def simple_kind(df: DataFrame, kind: str) -> DataFrame:
@@ -40,7 +45,7 @@ def simple_kind(df: DataFrame, kind: str) -> DataFrame:
         "name", F.lit(kind).alias("asset_kind"), F.lit(kind).alias("type"),
         F.col("sys_layer").cast("int"), "location", "to_location", F.col("capacity_mw").cast("double"),
         F.col("capital_cost").cast("double"), F.lit(KIND_LIFETIMES[kind]).cast("double").alias("lifetime"),
-        F.col("build_year").cast("int"))
+        _years("build_year"))
 
 
 def generators(df: DataFrame) -> DataFrame:
@@ -57,28 +62,33 @@ def generators(df: DataFrame) -> DataFrame:
         F.lit("generator").alias("asset_kind"), F.col("type").cast("string"), layer.alias("sys_layer"),
         location.alias("location"), F.col("gas_node").cast("string").alias("to_location"),
         F.col("max_power_mw").cast("double").alias("capacity_mw"), F.lit(0.0).alias("capital_cost"),
-        (F.col("retire") - F.col("year")).cast("double").alias("lifetime"), F.col("year").cast("int").alias("build_year"))
+        (F.col("retire") - F.col("year")).cast("double").alias("lifetime"), _years("year"))
 
 
 def renewables(df: DataFrame) -> DataFrame:
     """Each wind-and-solar row ``(location, sys_layer, year, onshore_mw,
-    offshore_mw, pv_mw)`` to three register rows, named by type, location and
-    layer tag."""
+    offshore_mw, pv_mw)`` to register rows, named by type, location and layer tag.
+
+    Each location and layer gives three assets. Capacity added there in several
+    years is summed, and ``build_years`` lists the years."""
     tags = F.create_map(*[F.lit(x) for kv in LAYER_TAGS.items() for x in kv])
     parts = F.array(*[F.struct(F.lit(p).alias("prefix"), F.lit(t).alias("type"), F.col(c).alias("mw"),
                                F.lit(k).alias("kind")) for p, t, c, k in RENEWABLE_PARTS])
-    rows = df.select("location", F.col("sys_layer").cast("int").alias("sys_layer"), "year",
-                     F.explode(parts).alias("_p"))
+    rows = (df.select("location", F.col("sys_layer").cast("int").alias("sys_layer"), F.col("year").cast("int"),
+                      F.explode(parts).alias("_p"))
+            .groupBy("location", "sys_layer", "_p.prefix", "_p.type", "_p.kind")
+            .agg(F.sum(F.col("_p.mw").cast("double")).alias("capacity_mw"),
+                 F.sort_array(F.collect_set(F.when(F.col("_p.mw").isNotNull(), F.col("year")))).alias("build_years")))
     return rows.select(
-        F.concat_ws("_", F.col("_p.prefix"), F.col("location"), tags[F.col("sys_layer")]).alias("name"),
-        F.col("_p.kind").alias("asset_kind"), F.col("_p.type").alias("type"), "sys_layer", "location",
-        F.lit(None).cast("string").alias("to_location"), F.col("_p.mw").cast("double").alias("capacity_mw"),
+        F.concat_ws("_", "prefix", "location", tags[F.col("sys_layer")]).alias("name"),
+        F.col("kind").alias("asset_kind"), "type", "sys_layer", "location",
+        F.lit(None).cast("string").alias("to_location"), "capacity_mw",
         F.lit(None).cast("double").alias("capital_cost"), F.lit(float(RENEWABLE_LIFETIME)).alias("lifetime"),
-        F.col("year").cast("int").alias("build_year"))
+        "build_years")
 
 
 def build_register(simple: dict[str, DataFrame], gens: DataFrame, wind_solar: DataFrame) -> DataFrame:
-    """One register (with build years) from the per-kind sources.
+    """One register, a row per asset with its build years, from the per-kind sources.
 
     ``simple`` maps each simple kind to its source table. The result has
     :data:`REGISTER_COLUMNS`; :func:`plan_of` gives its plan.
@@ -89,4 +99,4 @@ def build_register(simple: dict[str, DataFrame], gens: DataFrame, wind_solar: Da
 
 def plan_of(register: DataFrame) -> DataFrame:
     """The plan ``(name, build_year)`` of a register."""
-    return register.select("name", "build_year").distinct()
+    return register.select("name", F.explode("build_years").alias("build_year")).distinct()

@@ -283,8 +283,8 @@ def expand_capacity(spark: SparkSession, root: str, base_year: int = 2015) -> Da
 
     Per strategy, a gas terminal planned before ``base_year`` is existing;
     terminals planned at the same location from ``base_year`` on are capacity
-    increments. Each existing terminal gets the sum of the increments at its
-    location (several existing terminals at one location each receive them).
+    increments. Their sum is added once per location, to the existing terminal
+    whose name comes first.
     One row per strategy and existing terminal: ``base_mw``, ``added_mw``,
     ``increments`` and ``capacity_mw``.
     """
@@ -298,7 +298,9 @@ def expand_capacity(spark: SparkSession, root: str, base_year: int = 2015) -> Da
                   .groupBy("strategy", "location")
                   .agg(F.coalesce(F.sum("mw"), F.lit(0.0)).alias("added_mw"),
                        F.count(F.lit(1)).alias("increments")))
-    j = existing.join(increments, ["strategy", "location"], "left")
+    raised = (existing.groupBy("strategy", "location").agg(F.min("name").alias("name"))
+              .join(increments, ["strategy", "location"]))
+    j = existing.join(raised.drop("location"), ["strategy", "name"], "left")
     added = F.coalesce(F.col("added_mw"), F.lit(0.0))
     return j.select("strategy", "name", "location", F.col("mw").alias("base_mw"), added.alias("added_mw"),
                     F.coalesce(F.col("increments"), F.lit(0)).cast("long").alias("increments"),
@@ -314,8 +316,9 @@ EXPAND_CAPACITY_SQL = with_ctes(RECORDS_CTE) + f"""
           FROM t WHERE build_year >= 2015 GROUP BY ALL)
 SELECT e.strategy, e.name, e.location, e.mw AS base_mw, coalesce(i.added_mw, 0) AS added_mw,
        coalesce(i.increments, 0) AS increments, e.mw + coalesce(i.added_mw, 0) AS capacity_mw
-FROM t e LEFT JOIN inc i ON e.strategy = i.strategy AND e.location = i.location
-WHERE e.build_year < 2015"""
+FROM (SELECT *, row_number() OVER (PARTITION BY strategy, location ORDER BY name) AS place
+      FROM t WHERE build_year < 2015) e
+LEFT JOIN inc i ON e.strategy = i.strategy AND e.location = i.location AND e.place = 1"""
 
 
 # Technologies and model years of the broadband coverage report.
