@@ -16,14 +16,18 @@ are looked at on the driver.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RESULT_PATH = (r"([^/]+)/([^/]+)/decision_(\d+)/output_(.+)_timestep_(\d+)\.(?:parquet|csv)$")
 
+# Names of the interval dimensions that result files use.
+INTERVAL_DIMS = ["annual", "annual_day_hours", "daily", "hourly", "seasonal_week"]
+
 
 def read_variable(spark: SparkSession, path: str, spec: T.StructType, fmt: str = "csv") -> DataFrame:
     """A long variable table with the declared dimension and value columns.
@@ -56,39 +60,57 @@ def read_results(spark: SparkSession, root: str, fmt: str = "parquet", runs: lis
 
     Run, model, decision, output and year come from each file's path. A file
     has three columns: the region (named after its dimension), the interval
-    (named after its dimension) and the value (named after the output). Files
-    are grouped by output and read with one scan per output, then stacked.
+    (named after its dimension, one of ``INTERVAL_DIMS``) and the value (named
+    after the output). Files of one output may use different dimensions. They
+    are read with one scan per output, then stacked. In Parquet files of such
+    an output, a row without a region has no region dimension either.
     """
-    files = _list_files(spark, root, "." + fmt)
-    groups: dict[str, list[str]] = {}
-    import re
     pattern = re.compile(RESULT_PATH)
-    for f in files:
+    groups: dict[str, list[str]] = {}
+    for f in _list_files(spark, root, "." + fmt):
         m = pattern.search(f)
-        if not m:
-            continue
-        run, _, _, output, _ = m.groups()
-        if (runs and run not in runs) or (outputs and output not in outputs):
-            continue
-        groups.setdefault(output, []).append(f)
-    parts = []
-    for output, paths in sorted(groups.items()):
-        reader = spark.read.option("header", True).option("inferSchema", True) if fmt == "csv" else spark.read
-        df = reader.format(fmt).load(paths)
-        region_dim, interval_dim, value_col = df.columns[:3]
-        path = F.col("_metadata.file_path")
-        parts.append(df.select(
-            F.regexp_extract(path, RESULT_PATH, 1).alias("model_run"),
-            F.regexp_extract(path, RESULT_PATH, 2).alias("model"),
-            F.regexp_extract(path, RESULT_PATH, 3).cast("int").alias("decision"),
-            F.lit(output).alias("output_name"),
-            F.regexp_extract(path, RESULT_PATH, 5).cast("int").alias("timestep"),
-            F.lit(region_dim).alias("region_dim"), F.col(region_dim).cast("string").alias("region"),
-            F.lit(interval_dim).alias("interval_dim"), F.col(interval_dim).cast("int").alias("interval"),
-            F.col(value_col).cast("double").alias("value")))
-    if not parts:
+        if m and (not runs or m[1] in runs) and (not outputs or m[4] in outputs):
+            groups.setdefault(m[4], []).append(f)
+    if not groups:
         raise FileNotFoundError(f"no result files under {root}")
-    return reduce(DataFrame.unionByName, parts)
+    read = _csv_cells if fmt == "csv" else _parquet_cells
+    stacked = reduce(DataFrame.unionByName, [read(spark, paths, output) for output, paths in sorted(groups.items())])
+    part = {name: F.regexp_extract("path", RESULT_PATH, k) for k, name in enumerate(
+        ["model_run", "model", "decision", "output_name", "timestep"], 1)}
+    return stacked.select(
+        part["model_run"].alias("model_run"), part["model"].alias("model"),
+        part["decision"].cast("int").alias("decision"), "output_name", part["timestep"].cast("int").alias("timestep"),
+        "region_dim", "region", "interval_dim", F.col("interval").try_cast("int").alias("interval"),
+        "value")
+
+
+def _parquet_cells(spark: SparkSession, paths: list[str], output: str) -> DataFrame:
+    """Cells of one output's Parquet files, each with the names of the columns it came from."""
+    df = spark.read.option("mergeSchema", True).parquet(*paths)
+    intervals = [c for c in df.columns if c in INTERVAL_DIMS]
+    regions = [c for c in df.columns if c not in INTERVAL_DIMS and c != output]
+
+    def used(columns: list[str]) -> Column:
+        if len(columns) == 1:
+            return F.lit(columns[0])
+        return F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in columns])
+
+    return df.select(
+        F.col("_metadata.file_path").alias("path"), F.lit(output).alias("output_name"),
+        used(regions).alias("region_dim"), F.coalesce(*[F.col(c).cast("string") for c in regions]).alias("region"),
+        used(intervals).alias("interval_dim"), F.coalesce(*[F.col(c).cast("string") for c in intervals]).alias("interval"),
+        F.col(output).cast("double").alias("value"))
+
+
+def _csv_cells(spark: SparkSession, paths: list[str], output: str) -> DataFrame:
+    """Cells of one output's CSV files, each with the names in its own file's header."""
+    lines = spark.read.schema("region string, interval string, value string").csv(paths).select(
+        F.col("_metadata.file_path").alias("path"), "region", "interval", "value")
+    heads = lines.where(F.col("value") == output).select(
+        "path", F.col("region").alias("region_dim"), F.col("interval").alias("interval_dim"))
+    return (lines.where(~F.col("value").eqNullSafe(F.lit(output))).join(heads, "path")
+            .select("path", F.lit(output).alias("output_name"), "region_dim", "region", "interval_dim", "interval",
+                    F.col("value").try_cast("double").alias("value")))
 
 
 _POPULATION_RECORD = T.StructType([T.StructField("oa", T.StringType()),

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import types as T
 
 from infrascope.operators.geometry import area_and_centroid
@@ -39,6 +40,21 @@ def test_read_results_from_path_layout(spark):
     assert only_b.count() == 1
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_runs_of_one_output_may_use_different_dimensions(spark, fmt):
+    root = tempfile.mkdtemp(prefix="results-")
+    for run, region_dim, interval_dim, region in [("run_a", "lad_uk_2016", "hourly", "E1"),
+                                                  ("run_b", "energy_hub", "seasonal_week", "7")]:
+        folder = os.path.join(root, run, "energy_demand", "decision_0")
+        os.makedirs(folder)
+        pdf = pd.DataFrame({region_dim: [region, region], interval_dim: [1, 2], "gas": [1.5, None]})
+        path = os.path.join(folder, f"output_gas_timestep_2020.{fmt}")
+        pdf.to_csv(path, index=False) if fmt == "csv" else pdf.to_parquet(path, index=False)
+    rows = {tuple(r)[5:] for r in read_results(spark, root, fmt).collect()}
+    assert rows == {("lad_uk_2016", "E1", "hourly", 1, 1.5), ("lad_uk_2016", "E1", "hourly", 2, None),
+                    ("energy_hub", "7", "seasonal_week", 1, 1.5), ("energy_hub", "7", "seasonal_week", 2, None)}
+
+
 def test_read_variable_with_declared_types(spark):
     folder = tempfile.mkdtemp(prefix="variable-")
     path = os.path.join(folder, "fuel.csv")
