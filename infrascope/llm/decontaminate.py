@@ -9,8 +9,8 @@ window are hits.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from infrascope.llm.common import LOWER_ALNUM, digest_of, read, utf8
 
 WINDOW = 10  # consecutive words
-MAX_ITEM_WORDS = 5_000_000  # of all items together; they are held by every task
+MAX_ITEM_WORDS = 200_000  # of the items looked up at once; every task holds their automaton
 MAX_COVERAGE = 0.8  # a document with a larger share of hit words is dropped
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -133,25 +133,107 @@ class ItemAutomaton:
         return spans, items
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[int, bytes], ...], window: int) -> ItemAutomaton:
-    return ItemAutomaton([(i, t.translate(LOWER_ALNUM).split()) for i, t in items], window)
+    return ItemAutomaton([(i, t.split()) for i, t in items], window)
 
 
-def _scanner(items: DataFrame, window: int) -> Callable[[], ItemAutomaton]:
-    """Ships the items' texts to the tasks, each of which builds the automaton once.
+def _pieces(items: DataFrame, window: int, most: int) -> DataFrame:
+    """The items' words in pieces of at most ``most`` words, or a window if that is more.
 
-    Test sets are small next to a corpus. Beyond MAX_ITEM_WORDS words this
-    raises an error: scan such a set in several calls.
+    Neighbouring pieces overlap so that every window of an item is in one of them.
     """
-    rows = items.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("long"), F.col("text").cast("string"))
-    words = rows.agg(F.sum(F.length("text") / 2)).first()[0] or 0
-    if words > 4 * MAX_ITEM_WORDS:
-        raise ValueError(f"the items have too many words for one call (over {MAX_ITEM_WORDS})")
-    sent = items.sparkSession.sparkContext.broadcast(
-        tuple(sorted((i, t.encode()) for i, t in rows.distinct().collect())))
-    return lambda: _automaton(sent.value, window)
+    most = max(most, window)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            out = []
+            for item, text in zip(b.column(0).to_pylist(), utf8(b.column(1))):
+                words = text.translate(LOWER_ALNUM).split()
+                for at in range(0, max(1, len(words) - window + 1), most - window + 1):
+                    piece = words[at:at + most]
+                    out.append((item, b" ".join(piece), len(piece)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in out], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.int64()))],
+                ["item_id", "words", "n_words"])
+
+    return (items.where("item_id is not null and text is not null")
+            .select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(run, "item_id long, words binary, n_words long").where("n_words > 0").distinct())
+
+
+def _scanners(items: DataFrame, window: int) -> list[Callable[[], ItemAutomaton]]:
+    """Ships the items to the tasks, which build the automaton of a group when they need it.
+
+    Items of more than MAX_ITEM_WORDS words together are dealt to several groups.
+    """
+    pieces = _pieces(items, window, MAX_ITEM_WORDS // 10)
+    groups = max(1, -(-(pieces.agg(F.sum("n_words")).first()[0] or 0) // MAX_ITEM_WORDS))
+    group = F.pmod(F.xxhash64("item_id", "words"), F.lit(groups))
+
+    def scanner(number: int) -> Callable[[], ItemAutomaton]:
+        rows = pieces.where(group == number).select("item_id", "words").collect()
+        sent = items.sparkSession.sparkContext.broadcast(tuple(sorted((i, bytes(w)) for i, w in rows)))
+        return lambda: _automaton(sent.value, window)
+
+    return [scanner(number) for number in range(groups)]
+
+
+Hits = tuple[list[list[int]], set[int]]
+
+
+def _words(texts: Iterable[bytes], n: list[int]) -> Iterator[list[bytes]]:
+    """Each text's words, one text at a time; their number is added to ``n``."""
+    for text in texts:
+        words = text.split()
+        n.append(len(words))
+        yield words
+
+
+def _searched(docs: DataFrame, items: DataFrame,
+              window: int) -> tuple[DataFrame, Callable[[pa.RecordBatch, Iterator[list[bytes]]], Iterator[Hits]]]:
+    """The documents, and a function from a batch of them and its words to each row's ranges and items.
+
+    A single group of items is looked up on the way. Several groups are looked
+    up beforehand, each in all documents, and what they find comes together in
+    a last column. Equal texts have equal hits, so a text's digest is its key.
+    """
+    scanners = _scanners(items, window)
+    if len(scanners) == 1:
+        return docs, lambda b, texts: map(scanners[0]().scan, texts)
+
+    def lookup(automaton: Callable[[], ItemAutomaton]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                found = [automaton().scan(t.translate(LOWER_ALNUM).split()) for t in utf8(b.column(1))]
+                hit = [i for i, (spans, _) in enumerate(found) if spans]
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).take(pa.array(hit, pa.int64())), pa.array([found[i][0] for i in hit], pa.list_(pa.list_(pa.int64()))),
+                     pa.array([sorted(found[i][1]) for i in hit], pa.list_(pa.int64()))], ["__key", "spans", "ids"])
+        return run
+
+    key = F.sha2("text", 256)
+    texts = docs.select(key.alias("__key"), F.col("text").cast("string"))
+    found = reduce(DataFrame.union, [
+        texts.mapInArrow(lookup(s), "__key string, spans array<array<long>>, ids array<long>") for s in scanners])
+    hits = found.groupBy("__key").agg(F.struct(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("ids")).alias("ids")).alias("__hits"))
+
+    def joined(b: pa.RecordBatch, texts: Iterator[list[bytes]]) -> Iterator[Hits]:
+        for x, _ in zip(b.column(b.num_columns - 1).to_pylist(), texts):
+            yield (_merged(x["spans"]), set(x["ids"])) if x else ([], set())
+
+    return docs.withColumn("__key", key).join(hits, "__key", "left").select(*docs.columns, "__hits"), joined
+
+
+def _merged(spans: list[list[int]]) -> list[list[int]]:
+    out: list[list[int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -161,25 +243,22 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     characters beyond ASCII. Null and empty texts have no words. Rows are
     answered one by one, so repeated rows and null ids are kept as they are;
     items without id or text, and repeated items, change nothing. Other columns
-    are ignored.
+    are ignored. Items of any number are looked up; the documents are read once
+    for every MAX_ITEM_WORDS words of them.
     """
-    automaton = _scanner(items, window)
+    docs, hits = _searched(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), items, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = automaton()
         for b in batches:
-            out = []
-            for text in utf8(b.column(1)):
-                words = text.translate(LOWER_ALNUM).split()
-                spans, ids = found.scan(words)
-                out.append((len(words), sum(e - s for s, e in spans), sorted(ids)))
-            n, hit, ids = zip(*out) if out else ((), (), ())
+            n: list[int] = []
+            lower = (text.translate(LOWER_ALNUM) for text in utf8(b.column(1)))
+            out = [(sum(e - s for s, e in spans), sorted(ids)) for spans, ids in hits(b, _words(lower, n))]
+            hit, ids = zip(*out) if out else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(n, pa.int64()), pa.array(hit, pa.int64()), pa.array(ids, pa.list_(pa.int64()))],
                 ["doc_id", "n_words", "n_hit", "item_ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_words long, n_hit long, item_ids array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_words long, n_hit long, item_ids array<long>")
 
 
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
@@ -190,31 +269,30 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     whose share of hit words exceeds ``max_coverage`` are left out. ``n_chars``,
     if there, follows the new text. All other rows and columns stay.
     """
-    automaton = _scanner(items, window)
-    at = docs.columns.index("text")
+    at, names = docs.columns.index("text"), docs.columns
     docs = docs.withColumn("text", F.col("text").cast("string"))
+    schema = docs.schema
+    searched, hits = _searched(docs, items, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = automaton()
         for b in batches:
-            texts, keep, changed = b.column(at).to_pylist(), [], False
-            for k, text in enumerate(utf8(b.column(at))):
-                lower = text.translate(LOWER_ALNUM)
-                words = lower.split()
-                spans, _ = found.scan(words)
-                keep.append(sum(e - s for s, e in spans) <= max_coverage * len(words))
+            texts, keep, changed, n = b.column(at).to_pylist(), [], False, []
+            lower = [text.translate(LOWER_ALNUM) for text in utf8(b.column(at))]
+            for k, (spans, _) in enumerate(hits(b, _words(lower, n))):
+                keep.append(sum(e - s for s, e in spans) <= max_coverage * n[k])
                 if spans and keep[-1]:
-                    places = [m.span() for m in WORD.finditer(lower)]
+                    text, places = texts[k].encode(), [m.span() for m in WORD.finditer(lower[k])]
                     for s, e in reversed(spans):
                         text = text[:places[s][0]] + text[places[e - 1][1]:]
                     texts[k], changed = text.decode(), True
+            b = b.select(range(len(names)))
             if changed:
                 b = b.set_column(at, b.schema.field(at), pa.array(texts, b.schema.field(at).type))
             yield b.filter(pa.array(keep, pa.bool_()))
 
-    out = docs.mapInArrow(run, docs.schema)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else out
+    out = searched.mapInArrow(run, schema)
+    return out.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType)) \
+        if "n_chars" in names else out
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

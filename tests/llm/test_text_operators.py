@@ -149,6 +149,19 @@ def test_passages_match_brute_force_with_short_and_repeating_items(spark):
         assert (row.n_words, row.n_hit, list(row.item_ids)) == plain_passages(text, real), text
 
 
+def test_large_item_sets_are_looked_up_whole(spark, monkeypatch):
+    r = random.Random(8)
+    items = [(i, " ".join(words(r.choice([3, 12, 90]), i, 50))) for i in range(12)]
+    texts = [" ".join(words(20, i, 50) + t.split()[:40] + words(5, i, 50)) for i, t in items] + [items[2][1], items[2][1]] + ODD
+    table = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(decontaminate.cut_passages(docs_of(spark, texts), table).collect())
+    monkeypatch.setattr(decontaminate, "MAX_ITEM_WORDS", 100)
+    found = decontaminate.find_passages(docs_of(spark, texts), table).toPandas().set_index("doc_id")
+    for i, text in enumerate(texts):
+        assert (found.n_words[i], found.n_hit[i], list(found.item_ids[i])) == plain_passages(text, items), text
+    assert sorted(decontaminate.cut_passages(docs_of(spark, texts), table).collect()) == whole
+
+
 def test_cut_passages_removes_hits_and_keeps_clean_rows(spark):
     item = " ".join(words(12, 5))
     texts = ["Before it. " + item + " after it, and " + " ".join(words(30, 6)), item, "clean text"] + ODD
