@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that have occurred before."""
+    """Cut passages that have occurred before."""
     return repeated_runs.cut_repeated_runs(docs)
 
 

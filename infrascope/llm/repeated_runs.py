@@ -1,11 +1,14 @@
-"""Delete runs of lines that have occurred before, within and across documents.
-
-Long lines are folded first: a line also ends after a sentence and before a
-capital letter, so that passages are found inside paragraphs too. Overlapping
-grams of lines are hashed, and the least hash of every stretch of
-``RUN_WORDS`` words is kept as its fingerprint. Two documents that share such a
-stretch share a fingerprint. Around each shared fingerprint the match is
-extended both ways, and every stretch that occurred earlier is cut.
+"""Delete passages that have occurred before, within and across documents.
+
+A passage is a run of at least ``RUN_WORDS`` words, wherever it begins and ends.
+Overlapping grams of words are hashed, and the least hash in every window of
+``RUN_WORDS`` words is the window's fingerprint, so equal windows have equal
+fingerprints. Neighbouring windows with one fingerprint form a block.
+
+A block that occurred before is cut as a whole; that covers the inside of
+repeated passages. Towards their ends, blocks differ though they share a
+fingerprint. There the windows are compared one by one, which extends each
+passage both ways to the word.
 """
 
 from __future__ import annotations
@@ -16,17 +19,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infrascope.llm.common import mix, read, stored, utf8
+from infrascope.llm.near_duplicates import WordHashes, texts_of
 
 RUN_WORDS = 40  # shortest repeated run that is deleted
 GRAM_WORDS = 20  # words in a gram, of which the fingerprints are chosen
 
-# Every break is one byte long, so a line's place follows from the lengths.
-BREAK = re.compile(rb"[\n ](?:(?<=\n)|(?=[A-Z])|(?<=[.!?] ))")
+WORD = re.compile(rb"\S+")
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -39,114 +41,99 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-class Lines:
-    """The folded lines of several documents, one after the other.
+class Words:
+    """The words of several documents, one after the other.
 
-    ``first`` has each document's first line, and the number of lines at the end.
+    ``first`` has each document's first word, and the number of words at the end.
     """
 
-    def __init__(self, hashes: np.ndarray, words: np.ndarray, first: np.ndarray):
-        self.hashes, self.words, self.first = hashes, words, first
-        self.total = np.r_[0, np.cumsum(words)]
-        self.border = np.repeat(first[1:], np.diff(first))  # where each line's document ends
-
-    @classmethod
-    def of(cls, texts: list[bytes]) -> Lines:
-        split = [BREAK.split(t) for t in texts]
-        lines = [x for found in split for x in found]
-        return cls(np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)),
-                   np.fromiter((x.count(b" ") + 1 if x and not x.isspace() else 0 for x in lines), np.int64, len(lines)),
-                   np.r_[0, np.cumsum([len(x) for x in split])])
-
-    def ends(self, least: int) -> np.ndarray:
-        """For each line the exclusive end of the shortest run from it that has ``least`` words.
-
-        Runs that would leave the document end beyond its border.
-        """
-        return np.searchsorted(self.total, self.total[:-1] + least)
+    def __init__(self, texts: list[bytes], known: WordHashes):
+        split = [t.split() for t in texts]
+        self.first = np.r_[0, np.cumsum([len(x) for x in split])].astype(np.int64)
+        n = int(self.first[-1])
+        hashes = np.fromiter((known[w] for words in split for w in words), np.uint64, n)
+        size = 1 << max(10, n.bit_length())
+        self.inverse = _powers(_INVERSE, size)
+        self.prefix = np.r_[np.uint64(0), np.cumsum(hashes * _powers(_BASE, size)[:n], dtype=np.uint64)]
 
     def run_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of runs of lines, the same wherever the run stands."""
-        size = 1 << max(10, len(self.hashes).bit_length())
-        prefix = np.r_[np.uint64(0), np.cumsum(self.hashes * _powers(_BASE, size)[:len(self.hashes)], dtype=np.uint64)]
-        return mix((prefix[end] - prefix[start]) * _powers(_INVERSE, size)[start] + (end - start).astype(np.uint64))
-
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
-        """First lines and hashes of the grams that are the least in some stretch of RUN_WORDS."""
-        gram_end, end = self.ends(GRAM_WORDS), self.ends(RUN_WORDS)
-        gram = np.zeros(len(end), np.uint64)
-        whole = np.flatnonzero(gram_end <= self.border)
-        gram[whole] = self.run_hashes(whole, gram_end[whole])
-        start = np.flatnonzero(end <= self.border)
-        last = np.searchsorted(gram_end, end[start], side="right") - 1  # last gram within the stretch
-        best, d, open_ = start.copy(), 1, np.arange(len(start))
-        while len(open_ := open_[start[open_] + d <= last[open_]]):
-            at = start[open_] + d
-            better = gram[at] < gram[best[open_]]
-            best[open_[better]] = at[better]
-            d += 1
-        chosen = np.unique(best)
-        return chosen, gram[chosen]
-
-
-def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hashes of runs of words, the same wherever the run stands."""
+        return mix((self.prefix[end] - self.prefix[start]) * self.inverse[start] + (end - start).astype(np.uint64))
+
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First window, number of windows, fingerprint and hash of every block."""
+        place = np.arange(max(0, self.first[-1] - GRAM_WORDS + 1))
+        least = self.run_hashes(place, place + GRAM_WORDS)
+        reach, wanted = 1, RUN_WORDS - GRAM_WORDS + 1  # grams compared so far, and in a window
+        while reach < wanted and len(place):
+            step = min(reach, wanted - reach)
+            later = least[step:] < least[:-step]  # of equal grams the first is chosen
+            place = np.where(later, place[step:], place[:-step])
+            least = np.where(later, least[step:], least[:-step])
+            reach += step
+        start = np.arange(len(place))
+        start = start[start + RUN_WORDS <= np.repeat(self.first[1:], np.diff(self.first))[:len(start)]]
+        begin = np.flatnonzero(np.diff(place[start], prepend=-1))
+        count, start = np.diff(np.r_[begin, len(start)]), start[begin]
+        return start, count, least[start], self.run_hashes(start, start + count - 1 + RUN_WORDS)
+
+
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = WordHashes()
     for b in batches:
-        for at in range(0, b.num_rows, 2000):
-            part = b.slice(at, 2000)
-            lines = Lines.of(utf8(part.column(1)))
-            line, gram = lines.fingerprints()
-            cut = np.searchsorted(line, lines.first)
-            line = line - np.repeat(lines.first[:-1], np.diff(cut))
-            hashes, words = lines.hashes.tobytes(), np.minimum(lines.words, 65535).astype(np.uint16).tobytes()
-            ends = list(zip(lines.first.tolist(), lines.first[1:].tolist()))
+        for at in range(0, b.num_rows, 500):
+            part = b.slice(at, 500)
+            words = Words(utf8(part.column(1)), known)
+            start, count, gram, block = words.blocks()
+            row = np.searchsorted(words.first, start, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([hashes[8 * i:8 * j] for i, j in ends], pa.binary()),
-                 pa.array([words[2 * i:2 * j] for i, j in ends], pa.binary()),
-                 *(pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(x.astype(np.int64))) for x in (line, gram))],
-                ["doc_id", "hashes", "words", "line", "gram"])
+                [part.column(0).take(pa.array(row)), pa.array((start - words.first[row]).astype(np.int32)), pa.array(count.astype(np.int32)),
+                 pa.array(gram.astype(np.int64)), pa.array(block.astype(np.int64))],
+                ["doc_id", "first", "count", "gram", "block"])
 
 
-def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of RUN_WORDS around the shared fingerprints of each document."""
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single windows of the blocks listed with each document."""
+    known = WordHashes()
     for b in batches:
-        for at in range(0, b.num_rows, 2000):
-            doc_id, hashes, words, shared = (c.to_pylist() for c in b.slice(at, 2000).columns)
-            size = np.array([len(w) // 2 for w in words], np.int64)
-            lines = Lines(np.frombuffer(b"".join(hashes), np.uint64), np.frombuffer(b"".join(words), np.uint16).astype(np.int64),
-                          np.r_[0, np.cumsum(size)])
-            grams = np.sort(np.concatenate([np.array(x) + i for x, i in zip(shared, lines.first)]))
-            gram_end, end = lines.ends(GRAM_WORDS), lines.ends(RUN_WORDS)
-            start = np.flatnonzero(end <= lines.border)
-            following = np.searchsorted(grams, start)
-            start, following = start[following < len(grams)], following[following < len(grams)]
-            start = start[gram_end[grams[following]] <= end[start]]
-            before = np.repeat(lines.first[:-1], size)[start]
-            columns = (np.repeat(np.array(doc_id, np.int64), size)[start], start - before, end[start] - before,
-                       lines.run_hashes(start, end[start]).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "first", "last", "run"])
+        for at in range(0, b.num_rows, 500):
+            part = b.slice(at, 500)
+            words = Words(utf8(part.column(1)), known)
+            listed = [(i, x["first"], x["count"]) for i, found in enumerate(part.column(2).to_pylist()) for x in found]
+            row, first, count = np.array(listed, np.int64).reshape(-1, 3).T
+            row, first = np.repeat(row, count), np.repeat(first - np.r_[0, np.cumsum(count)[:-1]][:len(count)], count) + np.arange(count.sum())
+            start = words.first[row] + first
+            inside = start + RUN_WORDS <= words.first[row + 1]
+            row, first, start = row[inside], first[inside], start[inside]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(row)), pa.array(first.astype(np.int32)),
+                 pa.array(words.run_hashes(start, start + RUN_WORDS).astype(np.int64))], ["doc_id", "first", "run"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of lines with an earlier occurrence: ``doc_id`` and ``runs``, an array of (first, last).
+    """Runs of words with an earlier occurrence: ``doc_id`` and ``runs``, an array of (first, last).
 
-    Line numbers count folded lines from 0, ``last`` is exclusive, runs may
-    overlap. Earlier means a smaller ``doc_id``, or the same and a smaller line.
-    Null texts have no runs. Rows without ``doc_id`` are not compared, and rows
-    that repeat a ``doc_id`` count as the same document.
+    Word numbers count from 0, ``last`` is exclusive, runs may overlap. Words
+    are what stands between whitespace. Earlier means a smaller ``doc_id``, or
+    the same and a smaller word number. Null texts have no runs. Rows without
+    ``doc_id`` are not compared, and rows that repeat a ``doc_id`` count as the
+    same document.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    lines = stored(source.mapInArrow(
-        _fingerprint_rows, "doc_id long, hashes binary, words binary, line array<long>, gram array<long>"), "lines")
-    grams = lines.select("doc_id", F.explode(F.arrays_zip("line", "gram")).alias("x")).select("doc_id", "x.line", "x.gram")
-    place = F.struct("doc_id", "line")
-    shared = grams.groupBy("gram").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("gram")
-    found = grams.join(shared, "gram").groupBy("doc_id").agg(F.collect_set("line").alias("shared"))
-    runs = stored(lines.select("doc_id", "hashes", "words").join(found, "doc_id").mapInArrow(
-        _stretch_rows, "doc_id long, first long, last long, run long"), "runs")
+    blocks = stored(source.mapInArrow(_block_rows, "doc_id long, first int, count int, gram long, block long"), "blocks")
     place = F.struct("doc_id", "first")
-    earliest = runs.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("run", "low")
-    return (runs.join(earliest, "run").where(F.struct("doc_id", "first") > F.col("low"))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+    # Every window's earliest occurrence is in the earliest occurrence of its block.
+    earliest = stored(blocks.groupBy("gram", "block", "count").agg(F.min(place).alias("low"), F.max(place).alias("high")), "earliest")
+    whole = (blocks.join(earliest.where("low < high").select("block", "low"), "block").where(place > F.col("low"))
+             .select("doc_id", "first", (F.col("first") + F.col("count") - 1 + RUN_WORDS).alias("last")))
+    differing = earliest.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    listed = stored(earliest.join(differing, "gram").select("low.doc_id", F.struct("low.first", "count").alias("x"))
+                    .groupBy("doc_id").agg(F.collect_list("x").alias("blocks")), "listed")
+    windows = stored(texts_of(docs, listed).join(listed, "doc_id").mapInArrow(
+        _window_rows, "doc_id long, first int, run long"), "windows")
+    known = windows.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("run", "low")
+    single = windows.join(known, "run").where(place > F.col("low")).select("doc_id", "first", (F.col("first") + RUN_WORDS).alias("last"))
+    return whole.union(single).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
 def _merged(runs: list[dict]) -> list[list[int]]:
@@ -160,7 +147,7 @@ def _merged(runs: list[dict]) -> list[list[int]]:
 
 
 def cut_repeated_runs(docs: DataFrame) -> DataFrame:
-    """The documents without the runs of lines that occurred before, in their own columns.
+    """The documents without the passages that occurred before, in their own columns.
 
     Every row stays; a text that is one repeated run becomes empty. ``n_chars``,
     if there, follows the new text. Rows without text or ``doc_id`` and texts
@@ -175,7 +162,7 @@ def cut_repeated_runs(docs: DataFrame) -> DataFrame:
             for i, runs in enumerate(b.column(len(names)).to_pylist()):
                 if runs and texts[i]:
                     text = texts[i].encode()
-                    start = np.r_[0, np.cumsum([len(x) + 1 for x in BREAK.split(text)])]
+                    start = [0, *[m.start() for m in WORD.finditer(text)][1:], len(text)]
                     for first, last in reversed(_merged(runs)):
                         text = text[:start[first]] + text[start[last]:]
                     texts[i] = text.decode()

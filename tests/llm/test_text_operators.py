@@ -258,22 +258,16 @@ def test_components_of_a_long_chain(spark):
 # repeated runs
 
 def plain_cut(texts):
-    seen, out = set(), []
+    seen, out, size = set(), [], repeated_runs.RUN_WORDS
     for text in texts:
-        lines = repeated_runs.BREAK.split(text.encode())
-        size = [x.count(b" ") + 1 if x.strip() else 0 for x in lines]
-        cut = set()
-        for i in range(len(lines)):
-            end = next((j for j in range(i + 1, len(lines) + 1) if sum(size[i:j]) >= repeated_runs.RUN_WORDS), None)
-            if end:
-                run = tuple(lines[i:end])
-                cut |= set(range(i, end)) if run in seen else set()
-                seen.add(run)
-        data, place = b"", 0
-        for i, line in enumerate(lines):
-            data += b"" if i in cut else text.encode()[place:place + len(line) + 1]
-            place += len(line) + 1
-        out.append(data.decode())
+        found, cut = text.encode().split(), set()
+        for i in range(len(found) - size + 1):
+            run = tuple(found[i:i + size])
+            cut |= set(range(i, i + size)) if run in seen else set()
+            seen.add(run)
+        pieces = re.findall(rb"\S+\s*", text.encode())
+        lead = b"" if 0 in cut else text.encode()[:len(text.encode()) - len(b"".join(pieces))]
+        out.append((lead + b"".join(x for i, x in enumerate(pieces) if i not in cut)).decode())
     return out
 
 
@@ -286,6 +280,16 @@ def test_repeated_runs_match_brute_force(spark):
     assert found.text.tolist()[:-1] == plain_cut(texts) and found.text.tolist()[-1] is None
 
 
+def test_repeated_passages_are_cut_to_their_last_word(spark):
+    def sentences(sizes, seed):
+        return " ".join(" ".join(words(n, seed + i, 10**6)).capitalize() + "." for i, n in enumerate(sizes))
+
+    tail, inside = sentences([20, 10, 10, 8], 100), " ".join(sentences([30, 15, 30], 200).split()[12:-12])
+    texts = [f"{tail} {inside} first", f"Before. {tail} After.", f"Own words {inside} go on here."]
+    found = {r.doc_id: r.text for r in repeated_runs.cut_repeated_runs(docs_of(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "Before. After.", 2: "Own words go on here."}
+
+
 # toxicity
 
 def test_toxicity_chain_on_held_out_documents(spark):
