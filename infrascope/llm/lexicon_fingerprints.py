@@ -4,7 +4,7 @@ The lexicon holds terms whose document frequency lies in a band. A document's
 distinct lexicon terms are sorted and hashed once for each of several random
 subsets of the lexicon. A small change alters only the subsets that hold a
 changed term, so the share of equal hashes tells how alike two documents are.
-The subsets keep from one in two down to one in 256 terms: long documents are
+The subsets keep from one in two down to one in 65,536 terms: long documents are
 compared by the small ones, short documents by the large ones.
 
 Document frequencies are counted over all documents, in a table of fixed size
@@ -26,7 +26,7 @@ from infrascope.llm.common import LOWER_ALNUM, mix, utf8
 
 SLOTS = 1 << 20  # of the table of document frequencies
 BAND = (0.0005, 0.1)  # share of documents that have a lexicon term
-LEVELS, EACH = 8, 16  # sizes of lexicon subsets, and subsets of each size
+LEVELS, EACH = 16, 8  # sizes of lexicon subsets, and subsets of each size
 SUBSETS = LEVELS * EACH
 
 _SALT = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]

@@ -119,6 +119,18 @@ def test_fingerprints_follow_the_share_of_common_terms(spark):
     assert found[180] == found[181] == "0" * len(found[181]) and found[184] == found[185]
 
 
+def test_fingerprints_of_long_texts_tell_edited_from_unrelated():
+    known, hashes = np.full(lexicon_fingerprints.SLOTS // 8, 255, np.uint8), lexicon_fingerprints.TermHashes()
+
+    def prints(start, changed):
+        texts = [" ".join(f"t{i}x{n if n >= changed else -n}" for n in range(start, start + 6000)) for i in range(40)]
+        return [lexicon_fingerprints.fingerprint(lexicon_fingerprints.terms(t.replace("-", "changed").encode(), hashes), known) for t in texts]
+
+    own, edited, other = prints(1, 0), prints(1, 2000), prints(10_000, 0)
+    near = lexicon_fingerprints.likeness(own, edited)
+    assert near.mean() > 0.3 and (near > 0).mean() > 0.9 and lexicon_fingerprints.likeness(own, other).mean() < 0.05
+
+
 # benchmark passages
 
 def plain_passages(text, items, window=10):
