@@ -24,8 +24,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group that shares most of its runs of five words."""
+    return near_duplicates.drop_near_duplicates(docs, shingle=5)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

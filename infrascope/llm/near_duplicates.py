@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by HyperMinHash registers.
 
-A document is its set of distinct shingles of two words. Shingle hashes are
+A document is its set of distinct shingles, of two words by default. Shingle hashes are
 dealt to buckets; a bucket's register keeps the leading zeros of its least
 hash and the bits after them. Documents that agree in a band of registers are
 candidates. Their registers, compressed to four bits, estimate how alike they
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from infrascope.llm.common import mix, read, stored, utf8
 from infrascope.llm.components import components
 
+SHINGLE = 2  # words in a shingle
 PERCENT = 80  # likeness from which documents are linked
 BANDS, ROWS = 42, 6  # a pair at 80 % agrees in no band with probability 3e-6
 BUCKETS = BANDS * ROWS
@@ -45,10 +46,17 @@ class WordHashes(dict):
         return h
 
 
-def shingles(words: list[bytes], hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of all pairs of neighbouring words, or of a lone word."""
+def shingles(words: list[bytes], hashes: WordHashes, size: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``size`` words, or of all words if there are fewer."""
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    return np.unique(mix(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + mix(h[1:])) if len(h) > 1 else mix(~h))
+    size = min(size, len(h))
+    if size < 2:
+        return np.unique(mix(~h))
+    n = len(h) - size + 1
+    found = h[:n]
+    for k in range(1, size):
+        found = mix(found * np.uint64(0x9E3779B97F4A7C15) + mix(h[k:k + n]))
+    return np.unique(found)
 
 
 def registers(found: np.ndarray) -> np.ndarray:
@@ -127,7 +135,7 @@ def links_within(rows: list[tuple[int, int, int, bytes]], percent: int,
     return out
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Per document the size and digest of its shingle set, its band hashes and compressed registers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -136,7 +144,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 part, size, key, band, small = b.slice(at, 2000), [], [], [], []
                 for text in utf8(part.column(1)):
                     words = text.lower().split()
-                    found = shingles(words, hashes) if words else np.empty(0, np.uint64)
+                    found = shingles(words, hashes, shingle) if words else np.empty(0, np.uint64)
                     size.append(len(found))
                     key.append(xxhash.xxh3_128_digest(found.tobytes()) if words else None)
                     register = registers(found) if words else None
@@ -164,7 +172,7 @@ def in_blocks(members: DataFrame, group: str) -> DataFrame:
                     F.greatest("block", "other").alias("j"), "block", "doc_id"))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int, shingle: int) -> Iterator[pa.RecordBatch]:
     """Links within each group of rows, which come sorted by group.
 
     Columns: group, i, j, block, doc_id, and either the set size and compressed
@@ -182,7 +190,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             if len(columns) == 6:
                 last = []
                 for doc_id, text in zip(values[4], utf8(columns[5])):
-                    sets_of = shingles(text.lower().split(), hashes)
+                    sets_of = shingles(text.lower().split(), hashes, shingle)
                     last.append((len(sets_of), compress(registers(sets_of)), sets_of))
             else:
                 last = [(n, r, None) for n, r in zip(columns[5].to_pylist(), columns[6].to_pylist())]
@@ -200,12 +208,12 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     yield links()
 
 
-def compared(rows: DataFrame, percent: int) -> DataFrame:
+def compared(rows: DataFrame, percent: int, shingle: int = SHINGLE) -> DataFrame:
     """Components of the links found within the groups of ``rows``."""
     order = ["group", "i", "j"]
     rows = rows.select(*order, "block", "doc_id", *[c for c in ("n_shingles", "registers", "text") if c in rows.columns])
     return components(rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _compare(batches, percent), "a long, b long"))
+        lambda batches: _compare(batches, percent, shingle), "a long, b long"))
 
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
@@ -240,24 +248,24 @@ def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     return texts.withColumn("slot", slot).mapInArrow(run, "doc_id long, text string")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """Each document's group of near duplicates.
 
-    Two documents are linked if their shingle sets share ``percent`` of their
+    Two documents are linked if their sets of shingles of ``shingle`` words share ``percent`` of their
     union. Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least
     ``doc_id`` reachable by links) and ``kept``, true for one document of each
     group. Texts that are null or have no words are linked with nothing, nor
     are rows without ``doc_id``; they are kept. Rows that repeat a ``doc_id``
     with equal text get equal answers. Other columns are ignored.
     """
-    found = stored(signatures(docs), "signatures")
+    found = stored(signatures(docs, shingle), "signatures")
     usable = found.where("set_key is not null and doc_id is not null")
     # One document stands for all with an equal set.
     lead = stored(usable.groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
         F.first("registers").alias("registers")), "distinct-sets")
     family = families(lead, percent).select("component", F.col("node").alias("doc_id"))
-    joined = compared(in_blocks(family, "component").join(texts_of(docs, family), "doc_id"), percent).withColumnRenamed("node", "doc_id")
+    joined = compared(in_blocks(family, "component").join(texts_of(docs, family), "doc_id"), percent, shingle).withColumnRenamed("node", "doc_id")
     group = lead.select("set_key", "doc_id").join(joined, "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (found.select("doc_id", "n_shingles", "set_key").join(group, "set_key", "left")
@@ -265,9 +273,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """The documents without all but one of each group of near duplicates, in their own columns."""
-    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("__dropped"))
+    dropped = near_duplicates(docs, percent, shingle).where("not kept").select(F.col("doc_id").alias("__dropped"))
     return docs.join(dropped, F.col("doc_id").cast("long") == F.col("__dropped"), "left_anti")
 
 

@@ -19,6 +19,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from infrascope.llm import (
     chat_format, components, decontaminate, lexicon_fingerprints, near_duplicates, packing, personal_data, repeated_runs,
     token_counts, toxicity, web_archives)
@@ -261,6 +262,14 @@ def test_near_duplicates_match_brute_force_across_blocks(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_corpus_keeps_documents_that_share_pairs_but_few_longer_runs(spark):
+    base = words(60, 1, 10**6)
+    changed = [f"new{i}" if i in (15, 30, 45) else w for i, w in enumerate(base)]
+    docs = docs_of(spark, [" ".join(base), " ".join(changed), " ".join(base)])
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 1]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id as a", "id - 1 as b").union(spark.sql("select 500L, 400L union all select 7L, 7L"))
     found = {r.node: r.component for r in components.components(links).collect()}
