@@ -15,13 +15,14 @@ def adoption_gap(points: DataFrame, targets: DataFrame, keys: list[str], flag: s
     flagged as adopting, per group of ``keys``.
 
     Points are counted, not the premises behind them. ``targets`` holds
-    ``keys`` and ``target_pct``. Rows: ``keys``, ``points``, ``adopting_pct``,
-    ``target_pct`` and ``gap``.
+    ``keys`` and ``target_pct``, and may hold several targets for a group, told
+    apart by further columns. Rows: ``keys``, ``points``, ``adopting_pct``, the
+    columns of ``targets`` and ``gap``.
     """
     share = (points.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("points"),
                   (100 * F.avg(F.col(flag).cast("int"))).alias("adopting_pct")))
-    j = share.join(targets.select(*keys, "target_pct"), keys, "left")
+    j = share.join(targets, keys, "left")
     return j.withColumn("gap", F.col("target_pct") - F.col("adopting_pct"))
 
 

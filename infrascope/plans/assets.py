@@ -8,7 +8,7 @@ of their result keep it here as ``<JOB>_SQL``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from infrascope.operators import assets as A
@@ -278,47 +278,23 @@ SELECT k.model_run, k.name, k.capital_cost, k.rank, k.cumulative FROM k LEFT JOI
 WHERE stop.s IS NULL OR k.rank < stop.s"""
 
 
-def expand_capacity(spark: SparkSession, root: str, base_year: int = 2015) -> DataFrame:
-    """Planned capacity increments added to existing gas terminals.
+def expand_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Planned capacity increments added to the gas terminals that they name.
 
-    Per strategy, a gas terminal planned before ``base_year`` is existing;
-    terminals planned at the same location from ``base_year`` on are capacity
-    increments. Their sum is added once per location, to the existing terminal
-    whose name comes first.
-    One row per strategy and existing terminal: ``base_mw``, ``added_mw``,
-    ``increments`` and ``capacity_mw``.
+    One row per terminal and year with increments, with all capacity added by
+    then: ``base_mw``, ``added_mw``, ``increments`` and ``capacity_mw``. A
+    terminal without increments has one row, without year. Increments of
+    unknown size count as none, and those of unknown terminals are left out.
     """
-    planned = A.planned_assets(inputs.table(spark, root, "plans"), _assets(spark, root))
-    terminals = (planned.where(F.col("asset_kind") == "gas_terminal")
-                 .groupBy("strategy", "name", "location")
-                 .agg(F.min("build_year").alias("build_year"),
-                      F.max(A.quantity_in("capacity", "MW")).alias("mw")))
-    existing = terminals.where(F.col("build_year") < base_year)
-    increments = (terminals.where(F.col("build_year") >= base_year)
-                  .groupBy("strategy", "location")
-                  .agg(F.coalesce(F.sum("mw"), F.lit(0.0)).alias("added_mw"),
-                       F.count(F.lit(1)).alias("increments")))
-    raised = (existing.groupBy("strategy", "location").agg(F.min("name").alias("name"))
-              .join(increments, ["strategy", "location"]))
-    j = existing.join(raised.drop("location"), ["strategy", "name"], "left")
-    added = F.coalesce(F.col("added_mw"), F.lit(0.0))
-    return j.select("strategy", "name", "location", F.col("mw").alias("base_mw"), added.alias("added_mw"),
-                    F.coalesce(F.col("increments"), F.lit(0)).cast("long").alias("increments"),
-                    (F.col("mw") + added).alias("capacity_mw"))
-
-
-EXPAND_CAPACITY_SQL = with_ctes(RECORDS_CTE) + f"""
-, t AS (SELECT p.strategy, l.name, l.location, min(p.build_year) AS build_year,
-               max({MW_SQL.format(c='l.capacity')}) AS mw
-        FROM (SELECT DISTINCT strategy, name, build_year FROM plans) p JOIN live l USING (name)
-        WHERE l.asset_kind = 'gas_terminal' GROUP BY ALL)
-, inc AS (SELECT strategy, location, coalesce(sum(mw), 0) AS added_mw, count(*) AS increments
-          FROM t WHERE build_year >= 2015 GROUP BY ALL)
-SELECT e.strategy, e.name, e.location, e.mw AS base_mw, coalesce(i.added_mw, 0) AS added_mw,
-       coalesce(i.increments, 0) AS increments, e.mw + coalesce(i.added_mw, 0) AS capacity_mw
-FROM (SELECT *, row_number() OVER (PARTITION BY strategy, location ORDER BY name) AS place
-      FROM t WHERE build_year < 2015) e
-LEFT JOIN inc i ON e.strategy = i.strategy AND e.location = i.location AND e.place = 1"""
+    terminals = (_assets(spark, root).where((F.col("asset_kind") == "gas_terminal") & ~F.col("name").endswith("_retire"))
+                 .groupBy("name").agg(F.min("location").alias("location"), F.max(A.quantity_in("capacity", "MW")).alias("base_mw")))
+    yearly = (inputs.table(spark, root, "register_sources").where("source = 'terminal_increment'")
+              .groupBy(F.col("label").alias("name"), "year").agg(F.sum("capacity").alias("mw"), F.count("capacity").alias("n")))
+    so_far = Window.partitionBy("name").orderBy("year")
+    j = terminals.join(yearly, "name", "left")
+    added = F.coalesce(F.sum("mw").over(so_far), F.lit(0.0))
+    return j.select("name", "location", "year", "base_mw", added.alias("added_mw"),
+                    F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("increments"), (F.col("base_mw") + added).alias("capacity_mw"))
 
 
 # Technologies and model years of the broadband coverage report.

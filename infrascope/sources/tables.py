@@ -54,6 +54,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("year", _I), ("nlc", _L), ("station_name", _S), ("mode", _S), ("year_usage", _L),
         ("day_usage", _D), ("run_days", _I), ("lad_code", _S), ("lad_name", _S), ("area", _S)),
     "report_files": _schema(("path", _S), ("body", _S), ("modified_at", _TS)),
+    "register_sources": _schema(
+        ("record_no", _L), ("source", _S), ("number", _L), ("label", _S), ("year", _I), ("retire_year", _I),
+        ("sys_layer", _I), ("bus", _S), ("hub", _S), ("location", _S), ("to_location", _S), ("capacity", _D),
+        ("onshore", _D), ("offshore", _D), ("solar", _D)),
+    "telecoms_areas": _schema(
+        ("area_code", _S), ("lad_code", _S), ("population", _L), ("area_km2", _D),
+        ("masts", T.ArrayType(_schema(("site_id", _L), ("frequencies", T.ArrayType(_I))))),
+        ("points", T.ArrayType(_schema(("premises", _I), ("adopting", T.BooleanType()))))),
+    "grid_cells": _schema(("scenario", _S), ("cell_id", _L), ("zone", _S), ("premises", _I)),
+    "lookup_values": _schema(
+        ("lookup", _S), ("name", _S), ("at", _D), ("value", _D), ("company", _S), ("deployable_output", _D)),
 }
 
 
