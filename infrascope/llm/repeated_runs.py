@@ -19,11 +19,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infrascope.llm.common import mix, read, stored, utf8
-from infrascope.llm.near_duplicates import WordHashes, texts_of
+from infrascope.llm.near_duplicates import SLOTS, WordHashes, texts_of
 
 RUN_WORDS = 40  # shortest repeated run that is deleted
 GRAM_WORDS = 20  # words in a gram, of which the fingerprints are chosen
@@ -146,19 +146,37 @@ def _merged(runs: list[dict]) -> list[list[int]]:
     return out
 
 
-def cut_repeated_runs(docs: DataFrame) -> DataFrame:
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Adds ``__listed``, true for all documents whose ``doc_id`` is in ``ids`` and for few others.
+
+    The ids are hashed into a table of SLOTS bits, so that its size is bounded
+    whatever the number of ids. It tells which texts needn't be shuffled.
+    """
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(SLOTS))
+
+    table = ids.select(slot("doc_id").alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("__page")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("__bits"))
+    listed = F.col("doc_id").isNotNull() & (F.getbit("__bits", (slot("doc_id") % 64).cast("int")) == 1)
+    return (docs.withColumn("__page", F.floor(slot("doc_id") / 64)).join(F.broadcast(table), "__page", "left")
+            .select(*docs.columns, F.coalesce(listed, F.lit(False)).alias("__listed")))
+
+
+def cut_repeated_runs(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """The documents without the passages that occurred before, in their own columns.
 
-    Every row stays; a text that is one repeated run becomes empty. ``n_chars``,
-    if there, follows the new text. Rows without text or ``doc_id`` and texts
-    without repeats are unchanged.
+    Every row stays; a text that is one repeated run becomes empty, and its row
+    goes if ``drop_emptied`` is set. ``n_chars``, if there, follows the new
+    text. Rows without text or ``doc_id`` and texts without repeats are
+    unchanged.
     """
     at, names = docs.columns.index("text"), docs.columns
-    schema = docs.withColumn("text", F.col("text").cast("string")).schema
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    schema = docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = b.column(at).to_pylist()
+            texts, keep = b.column(at).to_pylist(), []
             for i, runs in enumerate(b.column(len(names)).to_pylist()):
                 if runs and texts[i]:
                     text = texts[i].encode()
@@ -166,15 +184,17 @@ def cut_repeated_runs(docs: DataFrame) -> DataFrame:
                     for first, last in reversed(_merged(runs)):
                         text = text[:start[first]] + text[start[last]:]
                     texts[i] = text.decode()
+                keep.append(not (drop_emptied and runs and not texts[i].strip()))
             arrays = b.columns[:len(names)]
             arrays[at] = pa.array(texts, b.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    runs = repeated_runs(docs).select(F.col("doc_id").alias("__doc"), F.col("runs").alias("__runs"))
-    joined = docs.withColumn("text", F.col("text").cast("string")).join(
-        runs, F.col("doc_id").cast("long") == F.col("__doc"), "left").drop("__doc")
-    out = joined.mapInArrow(cut, schema)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+            yield pa.RecordBatch.from_arrays(arrays, names).filter(pa.array(keep, pa.bool_()))
+
+    runs = stored(repeated_runs(docs), "runs")
+    marked = _maybe_in(docs, runs)
+    joined = marked.where("__listed").select(*names, F.col("doc_id").cast("long").alias("__doc")).join(
+        runs.select(F.col("doc_id").alias("__doc"), F.col("runs").alias("__runs")), "__doc", "left").drop("__doc")
+    out = marked.where("not __listed").drop("__listed").union(joined.mapInArrow(cut, schema))
+    return out.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType)) \
         if "n_chars" in names else out
 
 

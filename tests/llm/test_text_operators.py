@@ -311,6 +311,14 @@ def test_repeated_passages_are_cut_to_their_last_word(spark):
     assert found == {0: texts[0], 1: "Before. After.", 2: "Own words go on here."}
 
 
+def test_documents_that_are_all_repeats_can_be_dropped(spark):
+    text = " ".join(words(90, 1))
+    docs = docs_of(spark, [text, text, None, "", " ", "short", "short", text + " and more"])
+    kept = repeated_runs.cut_repeated_runs(docs, drop_emptied=True)
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: text, 2: None, 3: "", 4: " ", 5: "short", 6: "short", 7: "and more"}
+    assert repeated_runs.cut_repeated_runs(docs).count() == 8
+
+
 # toxicity
 
 def test_toxicity_chain_on_held_out_documents(spark):
