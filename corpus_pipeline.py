@@ -19,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that have occurred before."""
-    return repeated_runs.cut_repeated_runs(docs)
+    """Cut passages that have occurred before, and leave out documents of which nothing is left."""
+    return repeated_runs.cut_repeated_runs(docs, drop_emptied=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
