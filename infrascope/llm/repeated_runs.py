@@ -13,12 +13,13 @@ passage both ways to the word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from infrascope.llm.near_duplicates import SLOTS, WordHashes, texts_of
 RUN_WORDS = 40  # shortest repeated run that is deleted
 GRAM_WORDS = 20  # words in a gram, of which the fingerprints are chosen
 
-WORD = re.compile(rb"\S+")
+SPACE = np.array([b in b" \t\n\r\f\v" for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,7 +52,7 @@ class Words:
         split = [t.split() for t in texts]
         self.first = np.r_[0, np.cumsum([len(x) for x in split])].astype(np.int64)
         n = int(self.first[-1])
-        hashes = np.fromiter((known[w] for words in split for w in words), np.uint64, n)
+        hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.uint64, n)
         size = 1 << max(10, n.bit_length())
         self.inverse = _powers(_INVERSE, size)
         self.prefix = np.r_[np.uint64(0), np.cumsum(hashes * _powers(_BASE, size)[:n], dtype=np.uint64)]
@@ -92,6 +93,13 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "first", "count", "gram", "block"])
 
 
+def _flat(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
+    """Row number and fields of every struct in the lists."""
+    row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    found = lists.flatten()
+    return [row, *[found.field(f).to_numpy(zero_copy_only=False).astype(np.int64) for f in fields]]
+
+
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The single windows of the blocks listed with each document."""
     known = WordHashes()
@@ -99,8 +107,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, b.num_rows, 500):
             part = b.slice(at, 500)
             words = Words(utf8(part.column(1)), known)
-            listed = [(i, x["first"], x["count"]) for i, found in enumerate(part.column(2).to_pylist()) for x in found]
-            row, first, count = np.array(listed, np.int64).reshape(-1, 3).T
+            row, first, count = _flat(part.column(2), "first", "count")
             row, first = np.repeat(row, count), np.repeat(first - np.r_[0, np.cumsum(count)[:-1]][:len(count)], count) + np.arange(count.sum())
             start = words.first[row] + first
             inside = start + RUN_WORDS <= words.first[row + 1]
@@ -136,14 +143,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return whole.union(single).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
-def _merged(runs: list[dict]) -> list[list[int]]:
-    out: list[list[int]] = []
-    for first, last in sorted((r["first"], r["last"]) for r in runs):
-        if out and first <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], last)
-        else:
-            out.append([first, last])
-    return out
+def _without(text: bytes, first: np.ndarray, last: np.ndarray) -> bytes:
+    """The text without the words of these runs, each with the space after it."""
+    blank = SPACE[np.frombuffer(text, np.uint8)]
+    start = np.flatnonzero(~blank & np.r_[True, blank[:-1]])
+    start[0] = 0
+    start = np.r_[start, len(text)]
+    change = np.bincount(first, minlength=len(start)) - np.bincount(last, minlength=len(start))
+    edge = start[np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))].tolist()
+    return b"".join(text[a:b] for a, b in zip([0, *edge[1::2]], [*edge[::2], len(text)]))
 
 
 def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -176,18 +184,15 @@ def cut_repeated_runs(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts, keep = b.column(at).to_pylist(), []
-            for i, runs in enumerate(b.column(len(names)).to_pylist()):
-                if runs and texts[i]:
-                    text = texts[i].encode()
-                    start = [0, *[m.start() for m in WORD.finditer(text)][1:], len(text)]
-                    for first, last in reversed(_merged(runs)):
-                        text = text[:start[first]] + text[start[last]:]
-                    texts[i] = text.decode()
-                keep.append(not (drop_emptied and runs and not texts[i].strip()))
+            texts, keep = b.column(at).to_pylist(), np.ones(b.num_rows, bool)
+            row, first, last = _flat(b.column(len(names)), "first", "last")
+            for i, low, high in zip(*np.unique(row, return_index=True), np.r_[np.flatnonzero(np.diff(row)) + 1, len(row)]):
+                if texts[i]:
+                    texts[i] = _without(texts[i].encode(), first[low:high], last[low:high]).decode()
+                    keep[i] = not drop_emptied or bool(texts[i].strip())
             arrays = b.columns[:len(names)]
             arrays[at] = pa.array(texts, b.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays(arrays, names).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(arrays, names).filter(pa.array(keep))
 
     runs = stored(repeated_runs(docs), "runs")
     marked = _maybe_in(docs, runs)
