@@ -244,28 +244,24 @@ SELECT ry.model_run, ry.timestep, coalesce(s.spend, 0) AS spend, ry.budget - coa
 FROM ry LEFT JOIN s ON ry.strategy = s.strategy AND ry.timestep = s.timestep WHERE ry.timestep IS NOT NULL"""
 
 
-# Budget of the cheapest-first generator purchase, per run.
-CHEAPEST_FIRST_BUDGET = 9999.0
-
-
-def choose_cheapest_first(spark: SparkSession, root: str, budget: float = CHEAPEST_FIRST_BUDGET) -> DataFrame:
+def choose_cheapest_first(spark: SparkSession, root: str) -> DataFrame:
     """Generators of each run's strategy plan bought in ascending capital cost
-    while the running cost stays within ``budget``; a missing cost counts as
-    infinite, so it ends the purchase."""
-    runs = inputs.runs(spark, root).where(F.col("strategy").isNotNull()).select("model_run", "strategy")
+    while the running cost stays within the run's budget; a missing cost counts
+    as infinite, so it ends the purchase. Runs without a budget buy nothing.
+
+    All runs of a strategy buy from one list, so it is ranked once."""
     planned = A.planned_assets(inputs.table(spark, root, "plans"), _assets(spark, root))
     gens = (planned.where(F.col("asset_kind") == "generator")
             .select("strategy", "name", F.col("capital_cost.value").alias("capital_cost")).distinct())
-    options = runs.join(gens, "strategy").select("model_run", "name", "capital_cost")
     ranked = ranked_running_sum(
-        options, ["model_run"], [F.col("capital_cost").asc_nulls_last(), F.col("name")],
-        value="capital_cost")
-    kept = prefix_within(ranked, ["model_run"], F.lit(budget))
+        gens, ["strategy"], [F.col("capital_cost").asc_nulls_last(), F.col("name")], value="capital_cost")
+    runs = inputs.runs(spark, root).select("model_run", "strategy", "budget")
+    kept = prefix_within(runs.join(ranked, "strategy"), ["model_run"], "budget")
     return kept.select("model_run", "name", "capital_cost", "rank", "cumulative")
 
 
 CHOOSE_CHEAPEST_FIRST_SQL = with_ctes(RECORDS_CTE, LATEST_RUNS_CTE) + """
-, o AS (SELECT DISTINCT r.model_run, l.name, l.capital_cost.value AS capital_cost
+, o AS (SELECT DISTINCT r.model_run, r.budget, l.name, l.capital_cost.value AS capital_cost
         FROM latest_runs r JOIN (SELECT DISTINCT strategy, name, build_year FROM plans) p ON p.strategy = r.strategy
         JOIN live l ON l.name = p.name WHERE l.asset_kind = 'generator')
 , k AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS rank,
@@ -273,9 +269,9 @@ CHOOSE_CHEAPEST_FIRST_SQL = with_ctes(RECORDS_CTE, LATEST_RUNS_CTE) + """
                count(capital_cost) OVER w = count(*) OVER w AS known
         FROM o WINDOW w AS (PARTITION BY model_run ORDER BY capital_cost ASC NULLS LAST, name
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-, stop AS (SELECT model_run, min(rank) AS s FROM k WHERE NOT known OR cumulative > 9999 GROUP BY ALL)
+, stop AS (SELECT model_run, min(rank) AS s FROM k WHERE NOT known OR cumulative > budget GROUP BY ALL)
 SELECT k.model_run, k.name, k.capital_cost, k.rank, k.cumulative FROM k LEFT JOIN stop USING (model_run)
-WHERE stop.s IS NULL OR k.rank < stop.s"""
+WHERE k.budget IS NOT NULL AND (stop.s IS NULL OR k.rank < stop.s)"""
 
 
 def expand_capacity(spark: SparkSession, root: str) -> DataFrame:

@@ -47,8 +47,8 @@ EMISSION_OUTPUTS = {"elec": "emissions_elec", "heat": "emissions_heat", "gas": "
 COOLING_ML_PER_MWH = 150e-6
 
 
-def _demand_cells(spark, root) -> DataFrame:
-    return inputs.cells(spark, root).where(F.col("model") == "energy_demand")
+def _demand_cells(spark, root, cells: DataFrame | None = None) -> DataFrame:
+    return inputs.cells(spark, root, cells=cells).where(F.col("model") == "energy_demand")
 
 
 def correction_factor(output_name, factors=UNCONSTRAINED_CORRECTION):
@@ -67,9 +67,9 @@ def apply_correction_factors(df: DataFrame, factors=UNCONSTRAINED_CORRECTION) ->
             .withColumn("value", F.col("value") / F.col("factor")))
 
 
-def correct_energy_demand(spark: SparkSession, root: str) -> DataFrame:
+def correct_energy_demand(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Energy demand outputs divided by their fuel's correction factor."""
-    return apply_correction_factors(_demand_cells(spark, root)).select(
+    return apply_correction_factors(_demand_cells(spark, root, cells=cells)).select(
         "model_run", "output_name", "timestep", "region", "interval", "factor", "value")
 
 
@@ -81,10 +81,10 @@ SELECT model_run, output_name, timestep, region, "interval", factor, value / fac
 FROM f WHERE factor IS NOT NULL"""
 
 
-def combine_energy_outputs(spark: SparkSession, root: str) -> DataFrame:
+def combine_energy_outputs(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Demand outputs summed cell by cell into combined fuel outputs."""
     return combine_variables(
-        _demand_cells(spark, root), COMBINED_OUTPUTS,
+        _demand_cells(spark, root, cells=cells), COMBINED_OUTPUTS,
         keys=["model_run", "timestep", "region", "interval"]).select(
         "model_run", "output_name", "timestep", "region", "interval", "value",
         "inputs_present", "complete")
@@ -108,9 +108,9 @@ def _hub_weights(spark, root) -> DataFrame:
     return link_weights(inputs.table(spark, root, "region_links"), "lad_uk_2016_to_energy_hub")
 
 
-def convert_regions_by_weights(spark: SparkSession, root: str) -> DataFrame:
+def convert_regions_by_weights(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """District cells moved to energy hubs by link weights."""
-    cells = inputs.cells(spark, root).where(F.col("region_dim") == "lad_uk_2016")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("region_dim") == "lad_uk_2016")
     return convert_regions(
         cells, _hub_weights(spark, root),
         keys=["model_run", "output_name", "timestep", "interval_dim", "interval"], target="hub",
@@ -124,9 +124,9 @@ WHERE c.region_dim = 'lad_uk_2016'
 GROUP BY ALL"""
 
 
-def hourly_to_seasonal_week(spark: SparkSession, root: str) -> DataFrame:
+def hourly_to_seasonal_week(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Hourly cells converted to seasonal-week means."""
-    cells = inputs.cells(spark, root).where(F.col("interval_dim") == "hourly")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("interval_dim") == "hourly")
     return hours_to_seasonal_week(cells, ["model_run", "output_name", "timestep", "region"]).select(
         "model_run", "output_name", "timestep", "region", "member", "value")
 
@@ -142,13 +142,13 @@ SELECT model_run, output_name, timestep, region, member,
 FROM m GROUP BY model_run, output_name, timestep, region, member"""
 
 
-def hub_seasonal_demand(spark: SparkSession, root: str) -> DataFrame:
+def hub_seasonal_demand(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Hourly district electricity demand as hub seasonal-week MW.
 
     Districts go to hubs by link weights, hours to seasonal-week means, and
     GWh per hour becomes MW (times 1000), in one weighted aggregate.
     """
-    cells = inputs.cells(spark, root).where(
+    cells = inputs.cells(spark, root, cells=cells).where(
         (F.col("output_name") == "residential_electricity") & (F.col("interval_dim") == "hourly"))
     return regions_and_hours_to_seasonal_week(
         cells, _hub_weights(spark, root), keys=["model_run", "timestep"], scale=1000.0,
@@ -165,9 +165,9 @@ SELECT model_run, timestep, hub, member,
 FROM m GROUP BY model_run, timestep, hub, member"""
 
 
-def ev_demand_to_hubs(spark: SparkSession, root: str) -> DataFrame:
+def ev_demand_to_hubs(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Electric-vehicle average-day demand moved to hubs, kWh to MWh."""
-    cells = inputs.cells(spark, root).where(
+    cells = inputs.cells(spark, root, cells=cells).where(
         (F.col("output_name") == "ev_electricity") & (F.col("interval_dim") == "annual_day_hours"))
     hubs = convert_regions(cells, _hub_weights(spark, root), keys=["model_run", "timestep", "interval"],
                            target="hub")
@@ -181,11 +181,11 @@ WHERE c.output_name = 'ev_electricity' AND c.interval_dim = 'annual_day_hours'
 GROUP BY ALL"""
 
 
-def ev_seasonal_demand(spark: SparkSession, root: str) -> DataFrame:
+def ev_seasonal_demand(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Electric-vehicle average-day demand at energy hubs laid out on the
     672-member seasonal-week calendar, in MWh per hour, as the supply model
     reads it: each member takes the hub's value for its hour of day."""
-    hubs = ev_demand_to_hubs(spark, root)
+    hubs = ev_demand_to_hubs(spark, root, cells=cells)
     return average_day_to_seasonal_week(hubs, ["model_run", "timestep", "hub"]).select(
         "model_run", "timestep", "hub", "member", "value")
 
@@ -218,9 +218,9 @@ def remap_to_gas_nodes(hub_cells: DataFrame, shares: DataFrame, nodes: DataFrame
                       F.when(F.col("_hit"), F.col("value")).otherwise(F.lit(0.0)).alias("value"))
 
 
-def remap_hubs_to_gas_nodes(spark: SparkSession, root: str) -> DataFrame:
+def remap_hubs_to_gas_nodes(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Hub gas emissions spread onto gas nodes by load shares."""
-    cells = inputs.cells(spark, root).where(
+    cells = inputs.cells(spark, root, cells=cells).where(
         (F.col("output_name") == "emissions_gas") & (F.col("region_dim") == "energy_hub"))
     nodes = (inputs.table(spark, root, "region_members").where(F.col("region_dim") == "gas_node")
              .select(F.col("region_code").alias("gas_node")))
@@ -243,14 +243,14 @@ SELECT g.model_run, g.timestep, g.gas_node, g."interval",
 FROM grid g LEFT JOIN spread s USING (model_run, timestep, "interval", gas_node)"""
 
 
-def reconcile_converted_totals(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_converted_totals(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Check that moving district results to hubs conserves each total.
 
     ``a_total`` sums the cells of districts that have weights, ``b_total`` the
     hub rows that :func:`convert_regions` makes of them.
     """
     keys = ["model_run", "output_name", "timestep"]
-    cells = inputs.cells(spark, root).where(F.col("region_dim") == "lad_uk_2016")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("region_dim") == "lad_uk_2016")
     weights = _hub_weights(spark, root)
     districts = cells.groupBy(*keys, "region").agg(F.sum("value").alias("value"))
     hubs = convert_regions(districts, weights, keys, target="hub")
@@ -274,10 +274,10 @@ SELECT a.model_run, a.output_name, a.timestep, a.a_total, b.b_total, b.b_total -
 FROM a LEFT JOIN b USING (model_run, output_name, timestep)"""
 
 
-def generation_mix(spark: SparkSession, root: str) -> DataFrame:
+def generation_mix(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Generation by fossil, nuclear and renewable category per hour."""
     cat = F.create_map(*[F.lit(x) for kv in GENERATION_CATEGORY.items() for x in kv])[F.col("output_name")]
-    c = inputs.cells(spark, root).where(F.col("model") == "energy_supply")
+    c = inputs.cells(spark, root, cells=cells).where(F.col("model") == "energy_supply")
     return (c.withColumn("category", cat).where(F.col("category").isNotNull())
             .groupBy("model_run", "timestep", "interval", "category")
             .agg(F.sum("value").alias("generation")))
@@ -293,12 +293,12 @@ SELECT model_run, timestep, "interval", category, sum(value) AS generation
 FROM g WHERE category IS NOT NULL GROUP BY ALL"""
 
 
-def total_emissions(spark: SparkSession, root: str) -> DataFrame:
+def total_emissions(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Total emissions per run and year from the separately totalled outputs.
 
     One conditional sum per component in a single aggregate pass.
     """
-    c = inputs.cells(spark, root).where(F.col("output_name").isin(list(EMISSION_OUTPUTS.values())))
+    c = inputs.cells(spark, root, cells=cells).where(F.col("output_name").isin(list(EMISSION_OUTPUTS.values())))
     parts = [F.coalesce(F.sum(F.when(F.col("output_name") == out, F.col("value"))), F.lit(0.0)).alias(k)
              for k, out in EMISSION_OUTPUTS.items()]
     return (c.groupBy("model_run", "timestep").agg(*parts)
@@ -315,17 +315,17 @@ FROM clean_cells WHERE output_name IN ('emissions_elec', 'emissions_heat', 'emis
 GROUP BY ALL"""
 
 
-def _national_hourly(spark, root) -> DataFrame:
-    return national_hourly(inputs.cells(spark, root))
+def _national_hourly(spark, root, cells: DataFrame | None = None) -> DataFrame:
+    return national_hourly(inputs.cells(spark, root, cells=cells))
 
 
-def coincident_peak(spark: SparkSession, root: str) -> DataFrame:
+def coincident_peak(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """National coincident peak hour per run and year, and the annual total.
 
     Regions and outputs are summed for each hour first, then the maximum is
     taken: the peak of the sum, not the sum of regional peaks.
     """
-    return peak_with_hour(_national_hourly(spark, root), ["model_run", "timestep"], "total",
+    return peak_with_hour(_national_hourly(spark, root, cells=cells), ["model_run", "timestep"], "total",
                           "interval", "peak", "peak_hour").withColumnRenamed("_sum", "annual") \
         .select("model_run", "timestep", "peak", "peak_hour", "annual")
 
@@ -337,9 +337,9 @@ SELECT model_run, timestep, max(total) AS peak,
 FROM national_hourly GROUP BY ALL"""
 
 
-def regional_peak_and_total(spark: SparkSession, root: str) -> DataFrame:
+def regional_peak_and_total(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Each district's own peak hour and annual total, and its load factor."""
-    c = inputs.cells(spark, root).where(
+    c = inputs.cells(spark, root, cells=cells).where(
         (F.col("model") == "energy_demand") & (F.col("interval_dim") == "hourly"))
     hourly = c.groupBy("model_run", "timestep", "region", "interval").agg(F.sum("value").alias("v"))
     out = hourly.groupBy("model_run", "timestep", "region").agg(
@@ -356,9 +356,9 @@ SELECT model_run, timestep, region, max(v) AS peak, sum(v) AS annual,
 FROM h GROUP BY ALL"""
 
 
-def daily_and_weekly_demand(spark: SparkSession, root: str) -> DataFrame:
+def daily_and_weekly_demand(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Daily national demand and Monday-to-Sunday weekly maxima of it."""
-    hourly = _national_hourly(spark, root)
+    hourly = _national_hourly(spark, root, cells=cells)
     daily = (hourly.withColumn("label", hour_date("timestep", "interval"))
              .groupBy("model_run", "timestep", "label").agg(F.sum("total").alias("value")))
     weekly = (daily.groupBy("model_run", "timestep", week_ending_sunday("label").alias("label"))
@@ -379,9 +379,9 @@ SELECT model_run, timestep, 'week' AS kind,
 FROM d GROUP BY model_run, timestep, CAST(label + CAST((7 - isodow(label)) % 7 AS INTEGER) AS DATE)"""
 
 
-def peak_period(spark: SparkSession, root: str) -> DataFrame:
+def peak_period(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Day of highest national demand and its hourly detail rows."""
-    hourly = _national_hourly(spark, root).withColumn(
+    hourly = _national_hourly(spark, root, cells=cells).withColumn(
         "day", F.floor((F.col("interval") - 1) / 24).cast("int") + 1)
     daily = hourly.groupBy("model_run", "timestep", "day").agg(exact_sum("total").alias("day_total"))
     peak = peak_with_hour(daily, ["model_run", "timestep"], "day_total", "day", "day_total", "peak_day")
@@ -401,12 +401,12 @@ SELECT h.model_run, h.timestep, p.day AS peak_day, p.day_total, h."interval", h.
 FROM h JOIN p USING (model_run, timestep, day)"""
 
 
-def cooling_water(spark: SparkSession, root: str) -> DataFrame:
+def cooling_water(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Cooling water use of thermal generation in megalitres.
 
     Each seasonal-week value is GW held for one hour, so MWh = value * 1000.
     """
-    c = inputs.cells(spark, root).where(F.col("output_name").isin("elec_gen_ccgt", "elec_gen_nuclear"))
+    c = inputs.cells(spark, root, cells=cells).where(F.col("output_name").isin("elec_gen_ccgt", "elec_gen_nuclear"))
     return (c.groupBy("model_run", "timestep", "region")
             .agg(F.sum(F.col("value") * 1000 * COOLING_ML_PER_MWH).alias("megalitres")))
 
@@ -416,9 +416,9 @@ SELECT model_run, timestep, region, sum(value * 1000 * 150e-6) AS megalitres
 FROM clean_cells WHERE output_name IN ('elec_gen_ccgt', 'elec_gen_nuclear') GROUP BY ALL"""
 
 
-def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+def hour_of_day_profile(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Average-day EV demand by named hour, summed over districts, sorted."""
-    c = inputs.cells(spark, root).where(
+    c = inputs.cells(spark, root, cells=cells).where(
         (F.col("output_name") == "ev_electricity") & (F.col("interval_dim") == "annual_day_hours"))
     out = (c.groupBy("model_run", "timestep", (F.col("interval") - 1).alias("hour"))
            .agg(F.sum("value").alias("value")))
@@ -463,13 +463,13 @@ SELECT r.model_run, r.output_name, r.timestep, trim(r.region) AS region, r.inter
 FROM result_values r JOIN f ON r.unit = f.unit"""
 
 
-def ensemble_peak_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def ensemble_peak_quantiles(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Approximate quantiles of the national peak across each ensemble.
 
     Quantiles use Spark's mergeable percentile sketch, so no group of runs is
     gathered in one place; the rank error is bounded by the sketch accuracy.
     """
-    peaks = coincident_peak(spark, root)
+    peaks = coincident_peak(spark, root, cells=cells)
     runs = inputs.runs(spark, root).select("model_run", "sos_model")
     qs = [0.1, 0.5, 0.9]
     agg = (peaks.join(runs, "model_run").groupBy("sos_model", "timestep")
@@ -480,10 +480,10 @@ def ensemble_peak_quantiles(spark: SparkSession, root: str) -> DataFrame:
             .select("sos_model", "timestep", "q", "runs", "peak_q"))
 
 
-def fuel_cost_of_demand(spark: SparkSession, root: str) -> DataFrame:
+def fuel_cost_of_demand(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Annual cost of residential electricity demand at the run's price."""
     from infrascope.sources.scenarios import variable_series
-    demand = (inputs.cells(spark, root).where(F.col("output_name") == "residential_electricity")
+    demand = (inputs.cells(spark, root, cells=cells).where(F.col("output_name") == "residential_electricity")
               .groupBy("model_run", "timestep", "region").agg(F.sum("value").alias("demand_gwh")))
     prices = (variable_series(inputs.table(spark, root, "scenario_values"), "fuel_price_electricity")
               .where(F.col("region").isNull()).select("variant", "timestep", F.col("value").alias("price")))
@@ -505,7 +505,7 @@ FROM d LEFT JOIN latest_runs r USING (model_run)
 LEFT JOIN p ON p.variant = r.scenarios['fuel_price'] AND p.timestep = d.timestep"""
 
 
-def energy_coupling_chain(spark: SparkSession, root: str) -> DataFrame:
+def energy_coupling_chain(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """The demand-to-supply coupling over every run and year in one plan.
 
     Hourly district demand is corrected by fuel, combined into electricity
@@ -518,7 +518,7 @@ def energy_coupling_chain(spark: SparkSession, root: str) -> DataFrame:
     checkpointed once: three branches read it, and without it each would
     recompute the chain from the result cells.
     """
-    cells = _demand_cells(spark, root).where(F.col("interval_dim") == "hourly")
+    cells = _demand_cells(spark, root, cells=cells).where(F.col("interval_dim") == "hourly")
     corrected = apply_correction_factors(cells)
     combined = combine_variables(corrected, COMBINED_OUTPUTS,
                                  keys=["model_run", "timestep", "region", "interval"])
@@ -558,12 +558,12 @@ SELECT output_name, p[1] AS sector, p[2] AS fuel,
        CASE WHEN len(p) > 2 THEN array_to_string(p[3:], '_') END AS end_use FROM n"""
 
 
-def demand_by_sector_fuel(spark: SparkSession, root: str) -> DataFrame:
+def demand_by_sector_fuel(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Annual energy demand per run and year by sector and fuel, the output
     names split as in :func:`parse_output_names` (a fixed handful of names,
     counted and broadcast)."""
     names = small(parse_output_names(spark, root))
-    cells = inputs.cells(spark, root).where(F.col("model") == "energy_demand")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("model") == "energy_demand")
     totals = cells.groupBy("model_run", "timestep", "output_name").agg(F.sum("value").alias("value"))
     return (totals.join(names, "output_name")
             .groupBy("model_run", "timestep", "sector", "fuel")

@@ -18,9 +18,14 @@ def raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return normalise_rows(read_table(spark, root, "result_values"))
 
 
-def cells(spark: SparkSession, root: str) -> DataFrame:
-    """The clean cell table derived from the raw result rows."""
-    return clean_cells(read_table(spark, root, "result_values"))
+def cells(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
+    """The clean cells: those given, or else derived from the raw result rows.
+
+    Jobs that use result cells take them as an argument too. Given the stored
+    table, they needn't clean the raw rows again, and their filters on runs,
+    outputs and years skip whole folders.
+    """
+    return clean_cells(read_table(spark, root, "result_values")) if cells is None else cells
 
 
 def runs(spark: SparkSession, root: str) -> DataFrame:

@@ -109,7 +109,7 @@ def sample_peak_weeks(cells: DataFrame, weeks: DataFrame) -> DataFrame:
                     F.col("interval").cast("int").alias("source_hour"), value.alias("value"))
 
 
-def peak_week_sampling(spark: SparkSession, root: str) -> DataFrame:
+def peak_week_sampling(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Four representative peak weeks of every run-year's hourly results,
     renumbered as 672 seasonal-week hours.
 
@@ -118,7 +118,7 @@ def peak_week_sampling(spark: SparkSession, root: str) -> DataFrame:
     selection, and without it each branch would recompute the hourly totals
     from the result cells.
     """
-    cells = inputs.cells(spark, root).where(F.col("interval_dim") == "hourly")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("interval_dim") == "hourly")
     hourly = cells.groupBy(*GROUP, "interval").agg(exact_sum("value").alias("total"))
     shared_dir(spark)
     peaks = week_peaks(hourly).checkpoint(eager=True)

@@ -17,7 +17,8 @@ from infrascope.operators.reshape import densify_members, pivot_wide, subset_dim
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import CLEAN_CELLS_CTE, LATEST_RUNS_CTE, with_ctes
 from infrascope.session import job_dir, shared_dir
-from infrascope.sources.results import clean_cells, read_clean_cells, replace_slices, write_clean_cells
+from infrascope.sources.results import clean_cells
+from infrascope.sources.slices import read_slices, write_slices
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
@@ -27,17 +28,17 @@ def ingest_results(spark: SparkSession, root: str) -> DataFrame:
     folder, partitioned by run, model, output and year, and is returned as
     read back from there.
     """
-    path = job_dir(spark, "clean_cells")
-    write_clean_cells(inputs.cells(spark, root), path)
-    return read_clean_cells(spark, path)
+    path = job_dir(spark, "clean_table")
+    write_slices(inputs.cells(spark, root), path)
+    return read_slices(spark, path)
 
 
 INGEST_RESULTS_SQL = with_ctes(CLEAN_CELLS_CTE) + "SELECT * FROM clean_cells"
 
 
-def annual_national_totals(spark: SparkSession, root: str) -> DataFrame:
+def annual_national_totals(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Total of each output over all regions and intervals per run and year."""
-    return (inputs.cells(spark, root)
+    return (inputs.cells(spark, root, cells=cells)
             .groupBy("model_run", "model", "output_name", "timestep")
             .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("cells"),
                  F.min("unit").alias("unit")))
@@ -48,9 +49,9 @@ SELECT model_run, model, output_name, timestep, sum(value) AS total, count(*) AS
 FROM clean_cells GROUP BY ALL"""
 
 
-def result_inventory(spark: SparkSession, root: str) -> DataFrame:
+def result_inventory(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Which runs, models, outputs and years have results, with cell counts."""
-    return (inputs.cells(spark, root)
+    return (inputs.cells(spark, root, cells=cells)
             .groupBy("model_run", "model", "output_name", "timestep")
             .agg(F.count(F.lit(1)).alias("cells"),
                  F.count_if(F.col("value").isNull()).alias("null_cells"),
@@ -65,14 +66,14 @@ SELECT model_run, model, output_name, timestep, count(*) AS cells,
 FROM clean_cells GROUP BY ALL"""
 
 
-def filter_run_years(spark: SparkSession, root: str) -> DataFrame:
+def filter_run_years(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Clean cells whose year is one of their run's listed years.
 
     The run-year list has one row per run and year, a tiny fraction of the
     cells; the semi join lets the adaptive planner broadcast it.
     """
     years = inputs.runs(spark, root).select("model_run", F.explode("years").alias("timestep"))
-    c = inputs.cells(spark, root)
+    c = inputs.cells(spark, root, cells=cells)
     return (c.join(years, ["model_run", "timestep"], "left_semi")
             .select(*[x for x in c.columns if x not in ("decision", "written_at")]))
 
@@ -92,7 +93,7 @@ def _members(spark: SparkSession, root: str) -> DataFrame:
     return inputs.members(spark, root)
 
 
-def attach_region_names(spark: SparkSession, root: str) -> DataFrame:
+def attach_region_names(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Clean cells with the region's display name and a membership flag.
 
     Region members are a fixed dimension (hundreds of rows), so the lookup is
@@ -100,7 +101,7 @@ def attach_region_names(spark: SparkSession, root: str) -> DataFrame:
     """
     members = (_members(spark, root).groupBy("region_dim", "region_code")
                .agg(F.min("region_name").alias("region_name")))
-    cells = inputs.cells(spark, root)
+    cells = inputs.cells(spark, root, cells=cells)
     joined = cells.join(
         small(members),
         (cells.region_dim == members.region_dim) & (cells.region == members.region_code), "left")
@@ -132,14 +133,14 @@ WITH r AS (SELECT region_dim, upper(trim(region)) AS region, count(*) AS rows FR
 SELECT region_dim, region, rows, count(*) OVER (PARTITION BY region_dim) AS members FROM r"""
 
 
-def missing_members(spark: SparkSession, root: str) -> DataFrame:
+def missing_members(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Members of a region dimension that a run's output never reports.
 
     The expected rows are each output slice times the members of its region
     dimension (a fixed dimension, broadcast); cells present are removed with an
     anti join on the slice and region.
     """
-    cells = inputs.cells(spark, root)
+    cells = inputs.cells(spark, root, cells=cells)
     slice_keys = ["model_run", "output_name", "timestep", "region_dim"]
     slices = cells.select(*slice_keys).distinct()
     members = _members(spark, root).select("region_dim", F.col("region_code").alias("region")).distinct()
@@ -157,11 +158,11 @@ WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.model_run = s.model_run AND p.
   AND p.timestep = s.timestep AND p.region_dim = s.region_dim AND p.region = m.region_code)"""
 
 
-def slice_outputs(spark: SparkSession, root: str) -> DataFrame:
+def slice_outputs(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Electricity generation outputs, liquid fuels excluded, for seasonal-week
     intervals 1..168. The filters are on grouping keys of the clean table, so
     Catalyst pushes them below the per-cell reduction into the scan."""
-    c = inputs.cells(spark, root)
+    c = inputs.cells(spark, root, cells=cells)
     return (c.where(F.col("output_name").startswith("elec_gen_")
                     & (F.col("output_name") != "elec_gen_liquid_fuels")
                     & (F.col("interval_dim") == "seasonal_week")
@@ -175,7 +176,7 @@ WHERE starts_with(output_name, 'elec_gen_') AND output_name <> 'elec_gen_liquid_
   AND interval_dim = 'seasonal_week' AND "interval" BETWEEN 1 AND 168"""
 
 
-def extract_region_subset(spark: SparkSession, root: str) -> DataFrame:
+def extract_region_subset(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """District cells restricted to districts named A to M, relabelled.
 
     The subset is derived from the district names; a subset member that is not
@@ -184,7 +185,7 @@ def extract_region_subset(spark: SparkSession, root: str) -> DataFrame:
     members = _members(spark, root).where(F.col("region_dim") == "lad_uk_2016")
     subset = members.where(F.upper(F.substring("region_name", 1, 1)).between("A", "M")) \
         .select(F.col("region_code").alias("region")).distinct()
-    cells = inputs.cells(spark, root).where(F.col("region_dim") == "lad_uk_2016")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("region_dim") == "lad_uk_2016")
     return subset_dimension(
         cells, subset, members.select(F.col("region_code").alias("region")).distinct(),
         "region", "lad_subset",
@@ -199,7 +200,7 @@ SELECT model_run, output_name, timestep, 'lad_subset' AS region_dim, region, int
 FROM clean_cells WHERE region_dim = 'lad_uk_2016' AND region IN (SELECT region_code FROM subset)"""
 
 
-def densify_cells(spark: SparkSession, root: str) -> DataFrame:
+def densify_cells(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Every energy hub and seasonal-week interval for each output slice.
 
     Absent cells become 0; present null values stay null. A region outside the
@@ -207,7 +208,7 @@ def densify_cells(spark: SparkSession, root: str) -> DataFrame:
     """
     hubs = _members(spark, root).where(F.col("region_dim") == "energy_hub") \
         .select(F.col("region_code").alias("region")).distinct()
-    cells = inputs.cells(spark, root).where(F.col("interval_dim") == "seasonal_week")
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("interval_dim") == "seasonal_week")
     return densify_members(
         cells.select("model_run", "output_name", "timestep", "region", "interval", "value"),
         slice_keys=["model_run", "output_name", "timestep"],
@@ -278,10 +279,10 @@ SELECT model_run, timestep, lag(timestep) OVER (PARTITION BY model_run ORDER BY
 FROM run_years WHERE timestep IS NOT NULL"""
 
 
-def mean_across_strategies(spark: SparkSession, root: str) -> DataFrame:
+def mean_across_strategies(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Broadband coverage outputs averaged over the runs of each sos model."""
     rc = inputs.runs(spark, root).select("model_run", "sos_model")
-    c = inputs.cells(spark, root).where(
+    c = inputs.cells(spark, root, cells=cells).where(
         (F.col("model") == "digital_comms") & F.col("output_name").endswith("_coverage"))
     return (c.join(rc, "model_run")
             .groupBy("sos_model", "output_name", "timestep", "region")
@@ -297,15 +298,15 @@ WHERE c.model = 'digital_comms' AND ends_with(c.output_name, '_coverage')
 GROUP BY ALL"""
 
 
-def _run_totals(spark: SparkSession, root: str) -> DataFrame:
-    return (inputs.cells(spark, root).groupBy("model_run", "output_name", "timestep")
+def _run_totals(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
+    return (inputs.cells(spark, root, cells=cells).groupBy("model_run", "output_name", "timestep")
             .agg(F.sum("value").alias("total")))
 
 
-def stack_run_totals(spark: SparkSession, root: str) -> DataFrame:
+def stack_run_totals(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """National totals of every run tagged with its scenario variants."""
     tags = inputs.runs(spark, root).select("model_run", "population_variant", "fuel_price_variant")
-    return _run_totals(spark, root).join(tags, "model_run", "left")
+    return _run_totals(spark, root, cells=cells).join(tags, "model_run", "left")
 
 
 STACK_RUN_TOTALS_SQL = with_ctes(CLEAN_CELLS_CTE, LATEST_RUNS_CTE) + """
@@ -314,13 +315,13 @@ SELECT t.*, r.scenarios['population'] AS population_variant, r.scenarios['fuel_p
 FROM t LEFT JOIN latest_runs r USING (model_run)"""
 
 
-def compare_to_baseline(spark: SparkSession, root: str) -> DataFrame:
+def compare_to_baseline(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Each run's output totals against those of its baseline run.
 
     ``diff`` is the difference, ``log_diff`` the difference of natural logs
     (both totals positive) and ``rel`` the relative change as a fraction.
     """
-    totals = _run_totals(spark, root)
+    totals = _run_totals(spark, root, cells=cells)
     pairs = inputs.runs(spark, root).where(F.col("baseline_run").isNotNull()) \
         .select("model_run", "baseline_run")
     runs_ = totals.join(pairs, "model_run")
@@ -415,29 +416,18 @@ SELECT "check", model_run, model, output_name, timestep, region_dim, region, int
 UPSERT_SPLIT = "2026-04-05 00:00:00"
 
 
-def upsert_slices(spark: SparkSession, batch: DataFrame, path: str, target: str) -> None:
-    """Merge a batch of clean cells into the clean table at ``path``, as a new
-    version at ``target``.
-
-    The batch replaces each ``(model_run, output_name, timestep)`` slice it
-    holds wholly, whichever model wrote the stored one, and leaves the others
-    as they are. The stored version stays readable, so a merge that was
-    interrupted can be repeated.
-    """
-    write_clean_cells(replace_slices(read_clean_cells(spark, path), batch), target)
-
-
 def upsert_result_slices(spark: SparkSession, root: str) -> DataFrame:
     """Clean table of the rows written before the split time, with the slices
-    of the later rows merged in; returned as read back."""
+    of the later rows merged in; returned as read back.
+
+    A batch slice replaces the stored one whole, whichever model wrote it. Only
+    the slices of the batch are written."""
     raw = inputs.table(spark, root, "result_values")
-    split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
-    stored = clean_cells(raw.where(F.col("written_at") < split))
-    batch = clean_cells(raw.where(~(F.col("written_at") < split)))
-    path, merged = job_dir(spark, "clean_cells"), job_dir(spark, "clean_cells")
-    write_clean_cells(stored, path)
-    upsert_slices(spark, batch, path, merged)
-    return read_clean_cells(spark, merged)
+    early = F.col("written_at") < F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
+    path = job_dir(spark, "clean_table")
+    write_slices(clean_cells(raw.where(early)), path)
+    write_slices(clean_cells(raw.where(~early)), path, replace_by=["model_run", "output_name", "timestep"])
+    return read_slices(spark, path)
 
 
 UPSERT_RESULT_SLICES_SQL = """
@@ -509,10 +499,10 @@ def _read_export(spark: SparkSession, path: str, fmt: str, like: DataFrame) -> D
         return None
 
 
-def export_results(spark: SparkSession, root: str) -> DataFrame:
+def export_results(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Store every clean output as Parquet and as CSV in a new folder, and
     report the rows written per output slice and format."""
-    return export_outputs(inputs.cells(spark, root), job_dir(spark, "export"))
+    return export_outputs(inputs.cells(spark, root, cells=cells), job_dir(spark, "export"))
 
 
 EXPORT_RESULTS_SQL = with_ctes(CLEAN_CELLS_CTE) + """
@@ -539,40 +529,46 @@ def wide_layout(cells: DataFrame, members: DataFrame, index: list[str], dim: str
     return grid.join(cells.select(*index, dim, "value"), index + [dim], "left")
 
 
-def write_wide_csv(long: DataFrame, path: str, index: list[str], row_key: str = "interval",
-                   dim: str = "region") -> None:
-    """Write one comma-separated wide file per ``index`` group (folders by
-    index value): a header ``row_key,<members...>``, then one line per
-    ``row_key``, members in ``position`` order, values with 15 decimals and
-    ``NaN`` for missing ones.
+def write_wide_files(long: DataFrame, path: str, index: list[str], lead: list[str], dim: str = "region",
+                     separator: str = ",", number: str = "%.15f") -> None:
+    """Write one wide text file per ``index`` group (folders by index value).
+
+    A header names the ``lead`` columns and the members. Then comes one line
+    for each combination of ``lead`` values, in their order, with the members in
+    ``position`` order. Missing values are ``NaN``.
 
     Lines are built with built-in string functions from per-row arrays
     (bounded by the number of members), and each group's header sorts first
     within its task, so the files come out whole without a driver pass.
     """
     cell = F.when(F.col("value").isNull() | F.isnan("value"), F.lit("NaN")) \
-        .otherwise(F.format_string("%.15f", F.col("value")))
-    rows = (long.groupBy(*index, row_key)
+        .otherwise(F.format_string(number, F.col("value")))
+    rows = (long.groupBy(*index, *lead)
             .agg(F.array_sort(F.collect_list(F.struct("position", cell.alias("v"), F.col(dim).alias("m"))))
                  .alias("_cells")))
-    data = rows.select(*index, F.col(row_key).cast("long").alias("_k"),
-                       F.concat_ws(",", F.col(row_key).cast("string"),
-                                   F.array_join(F.transform("_cells", lambda c: c["v"]), ",")).alias("value"))
-    header = (rows.groupBy(*index).agg(F.min(F.struct(row_key, "_cells")).alias("_f"))
-              .select(*index, F.lit(-1).cast("long").alias("_k"),
-                      F.concat_ws(",", F.lit(row_key),
-                                  F.array_join(F.transform("_f._cells", lambda c: c["m"]), ",")).alias("value")))
-    (data.unionByName(header).repartition(*index).sortWithinPartitions(*index, "_k")
+    order = F.struct(*[F.col(c).cast("long") for c in lead]).alias("_k")
+    data = rows.select(*index, order, F.concat_ws(
+        separator, *[F.col(c).cast("string") for c in lead], F.transform("_cells", lambda c: c["v"])).alias("value"))
+    header = (rows.groupBy(*index).agg(F.min_by("_cells", F.struct(*lead)).alias("_f"))
+              .select(*index, F.lit(None).cast(data.schema["_k"].dataType).alias("_k"),
+                      F.concat_ws(separator, *map(F.lit, lead), F.transform("_f", lambda c: c["m"])).alias("value")))
+    (data.unionByName(header).repartition(*index).sortWithinPartitions(*index, F.col("_k").asc_nulls_first())
      .drop("_k").write.mode("overwrite").partitionBy(*index).text(path))
 
 
-def export_wide_table(spark: SparkSession, root: str) -> DataFrame:
+def write_wide_csv(long: DataFrame, path: str, index: list[str], row_key: str = "interval",
+                   dim: str = "region") -> None:
+    """Comma-separated wide files with one line per ``row_key`` and 15 decimals."""
+    write_wide_files(long, path, index, [row_key], dim)
+
+
+def export_wide_table(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Electric-vehicle results laid out one column per district (ascending
     code order), written as one wide file per run and year for the simulator and
     returned in long form with each district's column position."""
     districts = (inputs.members(spark, root).where(F.col("region_dim") == "lad_uk_2016")
                  .select(F.col("region_code").alias("region")))
-    cells = inputs.cells(spark, root).where(F.col("output_name") == WIDE_OUTPUT)
+    cells = inputs.cells(spark, root, cells=cells).where(F.col("output_name") == WIDE_OUTPUT)
     long = wide_layout(cells, districts, ["model_run", "timestep", "interval"])
     write_wide_csv(long, job_dir(spark, "wide_tables"), ["model_run", "timestep"])
     return long.select("model_run", "timestep", "interval", "region", "position", "value")
@@ -588,10 +584,10 @@ FROM k CROSS JOIN d LEFT JOIN c ON c.model_run = k.model_run AND c.timestep = k.
   AND c."interval" = k."interval" AND c.region = d.region"""
 
 
-def largest_baseline_difference(spark: SparkSession, root: str) -> DataFrame:
+def largest_baseline_difference(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Per output and year, the largest absolute difference of any run's
     total from its baseline run's total, and the run where it occurs."""
-    return largest_difference(compare_to_baseline(spark, root), ["output_name", "timestep"])
+    return largest_difference(compare_to_baseline(spark, root, cells=cells), ["output_name", "timestep"])
 
 
 LARGEST_BASELINE_DIFFERENCE_SQL = """

@@ -1,4 +1,4 @@
-"""Raw result rows to the clean cell table, and writes of that table.
+"""Raw result rows to the clean cell table.
 
 A result cell is one value of one output of one model run, year, region and
 interval. Simulators write whole files per run, output and year; files may be
@@ -69,41 +69,8 @@ def clean_cells(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_cells(cells: DataFrame, path: str) -> None:
-    """Write the clean table partitioned by run, model, output and year.
-
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``cells``; Spark stages the files and moves them in at commit, so a rerun
-    after a failed attempt yields the same table.
-    """
-    (cells.select(*CLEAN_COLUMNS)
-     .repartition(*SLICE_KEYS)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*SLICE_KEYS)
-     .parquet(path))
-
-
 def clean_schema() -> T.StructType:
     """Schema of the clean cell table (partition columns included, so their
     types are declared rather than inferred from folder names)."""
     fields = {f.name: f for f in SCHEMAS["result_values"].fields}
     return T.StructType([fields[c] for c in CLEAN_COLUMNS])
-
-
-def read_clean_cells(spark, path: str) -> DataFrame:
-    """Read a clean table written by :func:`write_clean_cells`."""
-    return spark.read.schema(clean_schema()).parquet(path).select(*CLEAN_COLUMNS)
-
-
-def replace_slices(stored: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Stored cells of slices absent from ``batch``, plus every batch cell.
-
-    A slice in the batch replaces the stored slice wholly. The slice list is a
-    distinct projection of the batch; the anti join shuffles on the slice keys
-    (or broadcasts the list when the adaptive planner measures it small).
-    """
-    keys = keys or ["model_run", "output_name", "timestep"]
-    touched = batch.select(*keys).distinct()
-    kept = stored.join(touched, keys, "left_anti")
-    return kept.unionByName(batch.select(*stored.columns))

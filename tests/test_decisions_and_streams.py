@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from table_folders import data_root
 from infrascope.plans.decisions import decide_year_by_year
 from infrascope.sources.results import CLEAN_COLUMNS, clean_cells
+from infrascope.sources.slices import read_slices
 from infrascope.sources.tables import read_table
 from infrascope.streaming.results import run_clean_table_stream
 
@@ -81,11 +82,11 @@ def test_stream_in_any_batching_and_order_then_restart(spark):
         piece.coalesce(1).write.parquet(os.path.join(landing, f"part_{i}"))
     src = os.path.join(landing, "part_*")
     run_clean_table_stream(spark, src, out, with_totals=True, files_per_batch=1)
-    first = spark.read.parquet(os.path.join(out, "cells"))
+    first = read_slices(spark, os.path.join(out, "cells"))
     assert _same_rows(first, clean_cells(pieces[0].union(pieces[1]).union(pieces[2])))
     pieces[3].coalesce(1).write.parquet(os.path.join(landing, "part_3"))
     run_clean_table_stream(spark, src, out, with_totals=True, files_per_batch=1)
-    final = spark.read.parquet(os.path.join(out, "cells"))
+    final = read_slices(spark, os.path.join(out, "cells"))
     assert _same_rows(final, clean_cells(sample))
     totals = spark.read.parquet(os.path.join(out, "totals"))
     hourly = (clean_cells(sample).where((F.col("model") == "energy_demand") & (F.col("interval_dim") == "hourly"))

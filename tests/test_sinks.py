@@ -8,12 +8,18 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
 from infrascope.operators.checks import cell_violations, quarantine
-from infrascope.plans.results import export_outputs, upsert_slices, wide_layout, write_wide_csv
-from infrascope.sources.results import CLEAN_COLUMNS, clean_cells, read_clean_cells, write_clean_cells
-from infrascope.sources.tables import SCHEMAS
+from infrascope.plans import inputs, stored
+from infrascope.plans.results import annual_national_totals, export_outputs, wide_layout, write_wide_csv
+from infrascope.sources import slices
+from infrascope.sources.results import CLEAN_COLUMNS, clean_cells
+from infrascope.sources.slices import current_slices, read_slices, write_slices
+from infrascope.sources.tables import SCHEMAS, read_table
+from table_folders import data_root
 
 T0 = datetime.datetime(2026, 1, 1)
 T1 = datetime.datetime(2026, 5, 1)
@@ -61,22 +67,70 @@ def test_wide_csv_layout(spark):
     assert lines[2] == "2,NaN,2.000000000000000,NaN"
 
 
+def _cells(df):
+    return sorted(tuple(r) for r in df.select(*CLEAN_COLUMNS).collect())
+
+
 def test_upsert_replaces_only_touched_slices_and_is_idempotent(spark):
-    stored = clean_cells(raw_rows(spark, [("r1", "x", 2020, "A", 1, 1.0, "GWh", T0, 0),
-                                          ("r1", "x", 2020, "B", 1, 1.5, "GWh", T0, 0),
-                                          ("r1", "y", 2020, "A", 1, 2.0, "GWh", T0, 0)]))
+    first = clean_cells(raw_rows(spark, [("r1", "x", 2020, "A", 1, 1.0, "GWh", T0, 0),
+                                         ("r1", "x", 2020, "B", 1, 1.5, "GWh", T0, 0),
+                                         ("r1", "y", 2020, "A", 1, 2.0, "GWh", T0, 0)]))
     batch = clean_cells(raw_rows(spark, [("r1", "x", 2020, "A", 1, 5.0, "MWh", T1, 0)]))
-    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "cells")
+    path, by = tempfile.mkdtemp(prefix="upsert-"), ["model_run", "output_name", "timestep"]
     # Another model's cells of a slice go with the slice.
-    write_clean_cells(stored.unionByName(stored.where("output_name = 'x'").withColumn("model", F.lit("other"))), path)
-    upsert_slices(spark, batch, path, path + "-1")
-    once = sorted(tuple(r) for r in read_clean_cells(spark, path + "-1").select(*CLEAN_COLUMNS).collect())
-    upsert_slices(spark, batch, path + "-1", path + "-2")
-    twice = sorted(tuple(r) for r in read_clean_cells(spark, path + "-2").select(*CLEAN_COLUMNS).collect())
-    assert len(once) == 2
-    assert once == twice
-    got = {(r[2], r[5]): (r[9], r[10]) for r in once}
-    assert got == {("x", "A"): (0.005, "GWh"), ("y", "A"): (2.0, "GWh")}
+    write_slices(first.unionByName(first.where("output_name = 'x'").withColumn("model", F.lit("other"))), path)
+    before = {r.output_name: r.version for r in current_slices(spark, path).collect()}
+    assert write_slices(batch, path, replace_by=by).count() == 1
+    once = _cells(read_slices(spark, path))
+    after = {r.output_name: r.version for r in current_slices(spark, path).collect()}
+    assert after["y"] == before["y"] and after["x"] != before["x"]
+    write_slices(batch, path, replace_by=by)
+    assert once == _cells(read_slices(spark, path))
+    assert {(r[2], r[5]): (r[9], r[10]) for r in once} == {("x", "A"): (0.005, "GWh"), ("y", "A"): (2.0, "GWh")}
+
+
+def test_a_write_that_stops_halfway_leaves_the_stored_table(spark, monkeypatch):
+    old = clean_cells(raw_rows(spark, [("r1", "x", 2020, "A", 1, 1.0, "GWh", T0, 0), ("r1", "y", 2020, "A", 1, 2.0, "GWh", T0, 0)]))
+    new = clean_cells(raw_rows(spark, [("r1", "x", 2020, "A", 1, 9.0, "GWh", T1, 0), ("r1", "z", 2020, "A", 1, 3.0, "GWh", T1, 0)]))
+    path = tempfile.mkdtemp(prefix="stopped-")
+    write_slices(old, path)
+    whole = _cells(read_slices(spark, path))
+    # Some cells fail while they are written, after others have been.
+    failing = new.withColumn("value", F.when(F.col("output_name") == "z", F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="stopped"):
+        write_slices(failing, path)
+    assert _cells(read_slices(spark, path)) == whole
+    # All cells are written, but the process ends before the new list is.
+    monkeypatch.setattr(slices, "current_slices", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        write_slices(new, path)
+    monkeypatch.undo()
+    assert _cells(read_slices(spark, path)) == whole
+    # Nor does a list that was left unfinished.
+    spark.createDataFrame([], slices.LIST_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/lists/2")
+    assert _cells(read_slices(spark, path)) == whole
+    write_slices(new, path)
+    assert {(r[2], r[9]) for r in _cells(read_slices(spark, path))} == {("x", 9.0), ("y", 2.0), ("z", 3.0)}
+
+
+def test_reports_read_only_chosen_folders_of_the_stored_table(spark, capsys):
+    root = data_root("sf0.001")
+    path = stored.store_results(spark, root)
+    report = stored.report_stored_results(spark, root, path)
+    report.explain("formatted")
+    filters = " ".join(x for x in capsys.readouterr().out.splitlines() if "PartitionFilters" in x)
+    assert all(x in filters for x in ("output_name", "timestep", "(model", "dynamicpruning"))
+    fresh = clean_cells(read_table(spark, root, "result_values"))
+    runs = inputs.runs(spark, root).select("model_run", "population_variant")
+    one = report.first().model_run if report.count() else runs.first().model_run
+    names = ["residential_electricity", "service_electricity"]
+    got = stored.report_stored_results(spark, root, path, [one], outputs=names, years=(2015, 2030))
+    want = stored.annual_demand(fresh, runs.where(F.col("model_run") == one), "energy_demand", names, [2015, 2030])
+    assert_same_rows(got.toPandas(), want.toPandas())
+    assert stored.report_stored_results(spark, root, path, ["no such run"]).count() == 0
+    # Other jobs take the stored cells too.
+    assert_same_rows(annual_national_totals(spark, root, cells=read_slices(spark, path)).toPandas(),
+                     annual_national_totals(spark, root).toPandas())
 
 
 def test_violations_and_quarantine(spark):
