@@ -2,8 +2,8 @@
 
 Four kinds have an exact definition (e-mail and IP addresses, card and phone
 numbers) and are always reported. Other candidates (numbers of people or
-telephones without a country code, names with a title) are reported if a
-classifier accepts them. It has no labelled data: a pattern, a gazetteer and
+telephones without a country code, names with a title, keys and other secrets)
+are reported if a classifier accepts them. It has no labelled data: a pattern, a gazetteer and
 the words before a candidate vote on it, expectation-maximisation estimates how
 reliable each voter is, and the classifier is fitted on the resulting odds.
 
@@ -14,6 +14,7 @@ the estimation runs on counts over all documents.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,29 +35,44 @@ BASE = {
 }
 VALID_IP = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-# Candidates of the further kinds. They can't overlap one of the kinds above.
+# Candidates of the further kinds. But for secrets, which may have a number inside, they can't overlap one of the kinds above.
 _ALONE, _ENDS = r"(?<![0-9+][ ().-]{0,3})(?<![A-Za-z0-9@._%+-])", r"(?![ .-]?[0-9])(?![A-Za-z0-9._%+-]*@)"
 FURTHER = {
     "person_number": _ALONE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _ENDS,
     "local_phone": _ALONE + r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _ENDS,
     "name": r"(?<![A-Za-z0-9@._%+-])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? [A-Z][a-z]{1,30}(?: [A-Z][a-z]{1,30})?"
             r"(?![A-Za-z0-9._%+-]*@)",
+    "secret": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[A-Za-z0-9_/+=-]{20,200}+(?![A-Za-z0-9_/+=.%-]*@)",
 }
 KINDS = [*BASE, *FURTHER]
 
-# First names; a candidate for a name that has one is more likely one.
+# The gazetteer: first names, for a person's data, and services and files that secrets belong to.
 FIRST_NAMES = ["Anna", "Carlos", "David", "Elena", "Emma", "Hans", "Jean", "John", "Jose", "Juan", "Laura", "Luis",
                "Maria", "Marie", "Mary", "Michael", "Paul", "Peter", "Pierre", "Robert", "Sarah", "Thomas"]
+SERVICES = ["access", "api", "auth", "authorization", "bearer", "client", "config", "database", "env", "export", "login", "session", "token"]
 # Words before a candidate that speak for and against it.
 FOR = r"(?i)\b(call|phone|tel|mobile|fax|contact|ssn|social security|born|name|dear|signed|regards|patient|client)\b"
 AGAINST = r"(?i)\b(order|invoice|part|item|version|isbn|page|figure|serial|model|total)\b"
+SECRET_FOR = r"(?i)(token|secret|key|password|passwd|credentials?)['\"]?\s*(is|[:=])\s*['\"]?$"
+SECRET_AGAINST = r"(?i)\b(commit|checksum|digest|etag|hash|md5|sha-?[0-9]*|uuid|version|https?:\S*)\W*$"
 VOTERS = ("pattern", "gazetteer", "context")
+BLOCK = 200  # matches whose places are added up at once
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
-    """Every match with its place in code points and up to 40 characters before it."""
+    """Every match with its place in code points and up to 40 characters before it.
+
+    Places add up the lengths of what lies before. As SQL functions copy an
+    array to extend it, that is done in blocks, and then for the blocks.
+    """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,found:string,before:string>>")
+
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["before"])
         end = start + F.length(F.coalesce(x["found"], F.lit("")))
@@ -64,8 +80,18 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
                         F.right(x["before"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.when(x["found"].isNull(), state["out"]).otherwise(
             F.concat(state["out"], F.array(span))).alias("out"))
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda s: s["out"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+
+    def blocks(all_pieces: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(all_pieces), F.lit(BLOCK))
+        return F.transform(first, lambda i: F.aggregate(
+            F.slice(all_pieces, i, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), empty.alias("out")), step))
+
+    def joined(found: Column) -> Column:
+        starts = F.aggregate(found, F.array(F.lit(0)), lambda at, b: F.concat(at, F.array(F.element_at(at, -1) + b["at"])))
+        return _with(starts, lambda at: F.flatten(F.transform(found, lambda b, i: F.transform(b["out"], lambda x: x.withField(
+            "start", x["start"] + at[i]).withField("end", x["end"] + at[i])))))
+
+    return F.when(text.rlike(pattern), _with(_with(pieces, blocks), joined)).otherwise(empty)
 
 
 def _luhn(found: Column) -> Column:
@@ -79,9 +105,14 @@ def _votes(x: Column) -> Column:
     """A candidate's kind and place, its votes (1 for, -1 against, 0 none) and its shape."""
     found, kind = x["found"], x["kind"]
     pattern = F.when(kind == "person_number", F.when(found.rlike("^(000|666|9..)|-00-|-0000$"), -1).otherwise(1)) \
-        .when(kind == "local_phone", F.when(found.rlike(r"^\(?[01]"), -1).otherwise(1)).otherwise(0)
-    gazetteer = F.when(kind == "name", F.when(found.rlike(r"\b(" + "|".join(FIRST_NAMES) + r")\b"), 1).otherwise(0)).otherwise(0)
-    context = F.when(x["before"].rlike(FOR), 1).when(x["before"].rlike(AGAINST), -1).otherwise(0)
+        .when(kind == "local_phone", F.when(found.rlike(r"^\(?[01]"), -1).otherwise(1)) \
+        .when(kind == "secret", F.when(found.rlike(r"^[^/]*([0-9]+[A-Za-z]+){3}[^/]*$"), 1).otherwise(-1)) \
+        .otherwise(F.when(found.rlike(r"\. |[a-z] [A-Z]"), 1).otherwise(-1))
+    secret, near = kind == "secret", F.concat(x["before"], found)
+    gazetteer = F.when(F.when(secret, x["before"].rlike(r"(?i)\b(" + "|".join(SERVICES) + r")(\b|_)")).otherwise(
+        near.rlike(r"\b(" + "|".join(FIRST_NAMES) + r")\b")), 1).otherwise(0)
+    context = F.when(F.when(secret, x["before"].rlike(SECRET_FOR)).otherwise(x["before"].rlike(FOR)), 1).when(
+        F.when(secret, x["before"].rlike(SECRET_AGAINST)).otherwise(x["before"].rlike(AGAINST)), -1).otherwise(0)
     shape = F.concat_ws(" ", kind, F.when(found.rlike(r"[(.]"), "marked").otherwise("plain"),
                         F.when(F.length(found) > 12, "long").otherwise("short"), context.cast("string"))
     return F.struct(kind.alias("kind"), x["start"].alias("start"), x["end"].alias("end"), pattern.alias("pattern"),

@@ -217,4 +217,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages in the shared folder and read every record back."""
     written = stored(write_archives(read(spark, root, "pages"), job_dir(spark, "archives")), "archive-list")
-    return read_archives(written.repartition("uri"))
+    # The list is short, but each archive is a task's work.
+    return read_archives(written.repartition(max(1, written.count())))

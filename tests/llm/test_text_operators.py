@@ -107,6 +107,33 @@ def test_further_spans_need_support(spark):
     assert (found.n == 1).all()
 
 
+def test_places_in_texts_with_very_many_matches(spark):
+    text = "é a1@b.cd, " * 40_000  # made up for the test
+    found = personal_data.find_personal_data(docs_of(spark, [text])).select("base.start", "base.end").first()
+    assert found.start == list(range(2, len(text), 11)) and found.end == list(range(9, len(text), 11))
+
+
+def test_voters_find_planted_data_and_leave_look_alikes(spark):
+    """All names, numbers and keys here are invented."""
+    r = random.Random(11)
+
+    def key(n, letters="0123456789abcdef"):
+        return "".join(r.choice(letters) for _ in range(n - 6)) + "1a2b3c"
+
+    planted = {"secret": lambda: r.choice(['token = "{}"', "api_key: {}", "password={}"]).format(key(40)),
+               "local_phone": lambda: f"please call Anna at {r.randrange(200, 999)}-555-{r.randrange(1000, 9999)}",
+               "person_number": lambda: f"patient John, born here, {r.randrange(100, 600)}-{r.randrange(10, 99)}-{r.randrange(1000, 9999)}",
+               "name": lambda: f"signed, Dr. {r.choice(personal_data.FIRST_NAMES)} Bergh"}
+    alike = [lambda: "commit " + key(40), lambda: "see https://x.example/some/long/path/of/page-12-of-a-manual",
+             lambda: f"order {r.randrange(0, 200):03}-555-{r.randrange(1000, 9999)}", lambda: f"part 000-{r.randrange(10, 99)}-{r.randrange(1000, 9999)}"]
+    rows = [(k, f()) for _ in range(60) for k, f in planted.items()] + [(None, f()) for _ in range(60) for f in alike]
+    docs = docs_of(spark, [" ".join(words(5, i)) + " " + t + " " + " ".join(words(5, -i)) for i, (_, t) in enumerate(rows)])
+    found = {x.doc_id: {s.kind for s in x.further} for x in personal_data.find_personal_data(docs).collect()}
+    right = sum(k in found[i] for i, (k, _) in enumerate(rows) if k)
+    wrong = sum(bool(found[i]) for i, (k, _) in enumerate(rows) if not k)
+    assert right >= 0.95 * 240 and wrong <= 0.05 * (right + wrong), (right, wrong)
+
+
 # fingerprints
 
 def test_fingerprints_follow_the_share_of_common_terms(spark):
