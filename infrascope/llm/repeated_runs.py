@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infrascope.llm.common import mix, read, stored, utf8
-from infrascope.llm.near_duplicates import SLOTS, WordHashes, texts_of
+from infrascope.llm.near_duplicates import SLOTS, texts_of
 
 RUN_WORDS = 40  # shortest repeated run that is deleted
 GRAM_WORDS = 20  # words in a gram, of which the fingerprints are chosen
 
 SPACE = np.array([b in b" \t\n\r\f\v" for b in range(256)])
 
+BYTES = 1 << 18  # bytes of text that are hashed at once
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -42,17 +43,38 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, one text after the other, and each text's first word and the end.
+
+    A word's hash comes from running sums over the bytes, some at a time, so no
+    word becomes an object of its own.
+    """
+    raw = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    blank = np.r_[True, SPACE[raw]]
+    edge = np.flatnonzero(blank[1:] != blank[:-1])
+    start, end = edge[::2], edge[1::2]
+    first = np.searchsorted(start, np.cumsum([0, *[len(t) + 1 for t in texts]]))
+    hashes, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        upto = max(at + 1, int(np.searchsorted(end, start[at] + BYTES, side="right")))
+        low, high = start[at], end[upto - 1]
+        size = 1 << max(18, int(high - low).bit_length())
+        prefix = np.r_[np.uint64(0), np.cumsum(raw[low:high] * _powers(_BASE, size)[:high - low], dtype=np.uint64)]
+        s, e = start[at:upto] - low, end[at:upto] - low
+        hashes[at:upto] = mix((prefix[e] - prefix[s]) * _powers(_INVERSE, size)[s] + (e - s).astype(np.uint64))
+        at = upto
+    return hashes, first
+
+
 class Words:
     """The words of several documents, one after the other.
 
     ``first`` has each document's first word, and the number of words at the end.
     """
 
-    def __init__(self, texts: list[bytes], known: WordHashes):
-        split = [t.split() for t in texts]
-        self.first = np.r_[0, np.cumsum([len(x) for x in split])].astype(np.int64)
-        n = int(self.first[-1])
-        hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.uint64, n)
+    def __init__(self, texts: list[bytes]):
+        hashes, self.first = word_hashes(texts)
+        n = len(hashes)
         size = 1 << max(10, n.bit_length())
         self.inverse = _powers(_INVERSE, size)
         self.prefix = np.r_[np.uint64(0), np.cumsum(hashes * _powers(_BASE, size)[:n], dtype=np.uint64)]
@@ -80,11 +102,10 @@ class Words:
 
 
 def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = WordHashes()
     for b in batches:
         for at in range(0, b.num_rows, 500):
             part = b.slice(at, 500)
-            words = Words(utf8(part.column(1)), known)
+            words = Words(utf8(part.column(1)))
             start, count, gram, block = words.blocks()
             row = np.searchsorted(words.first, start, side="right") - 1
             yield pa.RecordBatch.from_arrays(
@@ -102,11 +123,10 @@ def _flat(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The single windows of the blocks listed with each document."""
-    known = WordHashes()
     for b in batches:
         for at in range(0, b.num_rows, 500):
             part = b.slice(at, 500)
-            words = Words(utf8(part.column(1)), known)
+            words = Words(utf8(part.column(1)))
             row, first, count = _flat(part.column(2), "first", "count")
             row, first = np.repeat(row, count), np.repeat(first - np.r_[0, np.cumsum(count)[:-1]][:len(count)], count) + np.arange(count.sum())
             start = words.first[row] + first
