@@ -66,25 +66,22 @@ def generators(df: DataFrame) -> DataFrame:
 
 
 def renewables(df: DataFrame) -> DataFrame:
-    """Each wind-and-solar row ``(location, sys_layer, year, onshore_mw,
-    offshore_mw, pv_mw)`` to register rows, named by type, location and layer tag.
+    """Each wind-and-solar row ``(number, location, sys_layer, year, onshore_mw,
+    offshore_mw, pv_mw)`` to three register rows, named by type, row number,
+    location and layer tag.
 
-    Each location and layer gives three assets. Capacity added there in several
-    years is summed, and ``build_years`` lists the years."""
+    What is added at a location in another year is an asset of its own, so it
+    serves from that year on. A part without capacity is never built."""
     tags = F.create_map(*[F.lit(x) for kv in LAYER_TAGS.items() for x in kv])
-    parts = F.array(*[F.struct(F.lit(p).alias("prefix"), F.lit(t).alias("type"), F.col(c).alias("mw"),
+    parts = F.array(*[F.struct(F.lit(p).alias("prefix"), F.lit(t).alias("type"), F.col(c).cast("double").alias("mw"),
                                F.lit(k).alias("kind")) for p, t, c, k in RENEWABLE_PARTS])
-    rows = (df.select("location", F.col("sys_layer").cast("int").alias("sys_layer"), F.col("year").cast("int"),
-                      F.explode(parts).alias("_p"))
-            .groupBy("location", "sys_layer", "_p.prefix", "_p.type", "_p.kind")
-            .agg(F.sum(F.col("_p.mw").cast("double")).alias("capacity_mw"),
-                 F.sort_array(F.collect_set(F.when(F.col("_p.mw").isNotNull(), F.col("year")))).alias("build_years")))
-    return rows.select(
-        F.concat_ws("_", "prefix", "location", tags[F.col("sys_layer")]).alias("name"),
-        F.col("kind").alias("asset_kind"), "type", "sys_layer", "location",
-        F.lit(None).cast("string").alias("to_location"), "capacity_mw",
+    layer = F.col("sys_layer").cast("int")
+    return df.select("*", F.explode(parts).alias("_p")).select(
+        F.concat_ws("_", "_p.prefix", "number", "location", tags[layer]).alias("name"),
+        F.col("_p.kind").alias("asset_kind"), "_p.type", layer.alias("sys_layer"), "location",
+        F.lit(None).cast("string").alias("to_location"), F.col("_p.mw").alias("capacity_mw"),
         F.lit(None).cast("double").alias("capital_cost"), F.lit(float(RENEWABLE_LIFETIME)).alias("lifetime"),
-        "build_years")
+        F.array_compact(F.array(F.when(F.col("_p.mw").isNotNull(), F.col("year").cast("int")))).alias("build_years"))
 
 
 def build_register(simple: dict[str, DataFrame], gens: DataFrame, wind_solar: DataFrame) -> DataFrame:

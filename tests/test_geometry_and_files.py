@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from infrascope.operators.geometry import area_and_centroid, overlap_area_of, overlay
@@ -47,6 +49,34 @@ def test_overlap_of_rectangles_holes_and_concave_shapes():
     assert math.isclose(overlap_area_of(ell, [[rect(4, 4, 6, 6)]]), 3.0)
 
 
+def ragged(n, x, y, seed):
+    """A star-shaped boundary of ``n`` points around (x, y)."""
+    r = random.Random(seed)
+    at = [(2 * math.pi * k / n, r.uniform(0.8, 1.2)) for k in range(n)]
+    return [{"x": x + d * math.cos(t), "y": y + d * math.sin(t)} for t, d in at]
+
+
+def test_overlap_of_detailed_boundaries():
+    a, b = ragged(2000, 0, 0, 1), ragged(2000, 0.7, 0.3, 2)
+
+    def inside(ring, x, y):
+        px, py = (np.array([p[c] for p in ring]) for c in "xy")
+        qx, qy = np.roll(px, -1), np.roll(py, -1)
+        between = (py[:, None] > y) != (qy[:, None] > y)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return (between & (x < px[:, None] + (y - py[:, None]) / (qy - py)[:, None] * (qx - px)[:, None])).sum(axis=0) % 2 == 1
+
+    r = np.random.default_rng(3)
+    x, y = r.uniform(-1.2, 1.9, 20_000), r.uniform(-1.2, 1.5, 20_000)
+    share = (inside(a, x, y) & inside(b, x, y)).mean() * 3.1 * 2.7
+    found = overlap_area_of([[a]], [[b]])
+    assert abs(found - share) < 0.15
+    # Parts of a shape that a line cuts in two add up to its own area.
+    halves = [overlap_area_of([[a]], [[rect(x0, -9, x1, 9)]]) for x0, x1 in ((-9, 0.1), (0.1, 9), (-9, 9))]
+    assert math.isclose(halves[0] + halves[1], halves[2]) and math.isclose(overlap_area_of([[a]], [[a]]), halves[2])
+    assert overlap_area_of([[a]], [[rect(5, 5, 6, 6)]]) == 0 and overlap_area_of([[rect(0, 0, 1, 1)]], [[rect(1, 0, 2, 1)]]) == 0
+
+
 def test_overlay_finds_every_overlapping_pair(spark):
     schema = "code string, geometry array<array<array<struct<x: double, y: double>>>>"
     left = spark.createDataFrame([("d1", [[rect(0, 0, 10, 10)]]), ("d2", [[rect(10, 0, 20, 10)]]),
