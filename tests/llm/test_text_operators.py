@@ -405,3 +405,20 @@ def test_empty_tables(spark):
     assert lexicon_fingerprints.with_fingerprints(docs, known, {"text": "print"}).count() == 0
     assert toxicity.predict(docs, toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
     assert chat_format.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+# the pipeline
+
+def test_pipeline_packs_each_group_of_copies_once(spark, tmp_path):
+    """All texts are made up. No sequence may hold a document that a stage has emptied."""
+    base = [" ".join(words(120, i, 10**6)) for i in range(12)]
+    changed = [" ".join([*t.split()[:60], "other", *t.split()[61:]]) for t in base[:4]]
+    passage = " ".join(words(30, "asked", 10**6))
+    texts = [*base, *base[:6], *changed, "short clean text", base[11] + " " + passage]
+    docs_of(spark, texts).select("doc_id", "text", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(7, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    size = pieces.groupby("doc_id").length.sum()
+    assert set(range(12)) <= set(size.index) and not set(range(12, 18)) & set(size.index) and 22 in size.index
+    assert (size > 1).all()
