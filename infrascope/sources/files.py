@@ -6,7 +6,7 @@
   after its region dimension, its interval dimension and its output;
 * yearly JSON arrays of small-area population records;
 * GeoJSON region files;
-* asset record lists (CSV, or YAML lists of mappings).
+* asset record lists (CSV).
 
 Paths come from the caller. Everything is one Spark scan per group of files
 with the same layout; the file path is read from the scan's metadata column
@@ -152,36 +152,9 @@ def read_regions(spark: SparkSession, paths: str | list[str], region_dim: str, n
                         F.col("f.properties").alias("properties"), geometry.alias("geometry"))
 
 
-def read_asset_records(spark: SparkSession, path: str, fmt: str = "csv", columns: list[str] | None = None) -> DataFrame:
-    """Asset record lists as a table of string columns.
-
-    CSV files are read with their header. YAML files (a list of mappings per
-    file) are parsed on the executors, one file per task. The columns are
-    ``columns`` if given, else the keys of the first record; other keys are
-    dropped.
-    """
-    if fmt == "csv":
-        df = spark.read.option("header", True).csv(path)
-        keep = columns or df.columns
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in keep])
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    first = files.orderBy("path").limit(1).collect()
-    if not first:
-        raise FileNotFoundError(path)
-    keys = columns or list(_yaml_records(first[0].content)[0].keys())
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-
-    def parse(batches):
-        import pandas as pd
-        for pdf in batches:
-            rows = [{k: (None if r.get(k) is None else str(r.get(k))) for k in keys}
-                    for content in pdf["content"] for r in _yaml_records(content)]
-            yield pd.DataFrame(rows, columns=keys)
-
-    return files.mapInPandas(parse, schema)
-
-
-def _yaml_records(content: bytes) -> list[dict]:
-    import yaml
-    data = yaml.safe_load(content.decode("utf-8")) or []
-    return [r for r in data if isinstance(r, dict)]
+def read_asset_records(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Asset record lists (CSV with a header) as a table of string columns:
+    ``columns`` if given, null where a file lacks one, else all."""
+    df = spark.read.option("header", True).csv(path)
+    keep = columns or df.columns
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in keep])

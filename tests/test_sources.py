@@ -92,18 +92,9 @@ def test_geojson_regions(spark):
     assert math.isclose(got["A"], 96.0) and math.isclose(got["B"], 101.0)
 
 
-def test_asset_records_csv_and_yaml(spark):
+def test_asset_records(spark):
     folder = tempfile.mkdtemp(prefix="records-")
     with open(os.path.join(folder, "lines.csv"), "w") as f:
         f.write("name,capacity_value,location\nl1,10,bus_1\nl2,,bus_2\n")
     got = read_asset_records(spark, os.path.join(folder, "lines.csv"), columns=["name", "location", "missing"])
     assert sorted(tuple(r) for r in got.collect()) == [("l1", "bus_1", None), ("l2", "bus_2", None)]
-    ydir = os.path.join(folder, "yaml")
-    os.makedirs(ydir)
-    with open(os.path.join(ydir, "a.yml"), "w") as f:
-        f.write("- name: g1\n  capacity: 5\n- name: g2\n  capacity: 7\n  extra: dropped\n")
-    with open(os.path.join(ydir, "b.yml"), "w") as f:
-        f.write("- name: g3\n")
-    y = read_asset_records(spark, ydir, fmt="yaml")
-    assert y.columns == ["name", "capacity"]
-    assert sorted(tuple(r) for r in y.collect()) == [("g1", "5"), ("g2", "7"), ("g3", None)]
