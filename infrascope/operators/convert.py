@@ -27,18 +27,24 @@ def link_weights(region_links: DataFrame, kind: str, src: str = "src", dst: str
             .agg(F.max_by("weight", "line_no").alias("weight")))
 
 
+def _all_complete(flag: str | None) -> list[Column]:
+    """Whether all rows of a group are complete, if they say so."""
+    return [F.bool_and(flag).alias(flag)] if flag else []
+
+
 def convert_regions(df: DataFrame, weights: DataFrame, keys: list[str], region: str = "region",
-                    target: str = "dst", value: str = "value") -> DataFrame:
+                    target: str = "dst", value: str = "value", complete: str | None = None) -> DataFrame:
     """``out[target] = sum(in[region] * weight)`` over the rows of each target.
 
     ``weights`` has columns ``src``, ``dst`` and ``weight`` and is broadcast
     (it is bounded by the number of source members times their targets).
-    Regions without weights drop; null values are skipped by the sum.
+    Regions without weights drop; null values are skipped by the sum. Given the
+    name of a flag in ``complete``, a target has it if all its rows have.
     """
     w = small(weights.withColumnRenamed("dst", target))
     joined = df.join(w, df[region] == w["src"])
     return (joined.groupBy(*keys, target)
-            .agg(F.sum(F.col(value) * F.col("weight")).alias(value)))
+            .agg(F.sum(F.col(value) * F.col("weight")).alias(value), *_all_complete(complete)))
 
 
 def hours_to_seasonal_week(df: DataFrame, keys: list[str], hour: str = "interval",
@@ -58,18 +64,19 @@ def hours_to_seasonal_week(df: DataFrame, keys: list[str], hour: str = "interval
 def regions_and_hours_to_seasonal_week(df: DataFrame, weights: DataFrame, keys: list[str],
                                        region: str = "region", hour: str = "interval",
                                        value: str = "value", target: str = "hub",
-                                       scale: float = 1.0) -> DataFrame:
+                                       scale: float = 1.0, complete: str | None = None) -> DataFrame:
     """Regions by weights, then hours to seasonal-week means, in one pass.
 
     Both steps are linear, so the weighted sum over source regions and member
     hours is taken in a single grouped aggregate (one shuffle instead of two)
-    and then divided by the member length. Absent hours count as zero.
+    and then divided by the member length. Absent hours count as zero. Given
+    the name of a flag in ``complete``, a member has it if all its rows have.
     """
     w = small(weights.withColumnRenamed("dst", target))
     joined = df.join(w, df[region] == w["src"])
     member = seasonal_week_of_hour(F.col(hour) - 1)
     summed = (joined.groupBy(*keys, target, member.alias("member"))
-              .agg(F.coalesce(F.sum(F.col(value) * F.col("weight")), F.lit(0.0)).alias(value)))
+              .agg(F.coalesce(F.sum(F.col(value) * F.col("weight")), F.lit(0.0)).alias(value), *_all_complete(complete)))
     return summed.withColumn(value, F.col(value) * scale / seasonal_week_length("member"))
 
 

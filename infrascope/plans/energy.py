@@ -203,19 +203,22 @@ def _gas_shares(spark, root) -> DataFrame:
 
 
 def remap_to_gas_nodes(hub_cells: DataFrame, shares: DataFrame, nodes: DataFrame,
-                       keys: list[str]) -> DataFrame:
+                       keys: list[str], complete: str | None = None) -> DataFrame:
     """Hub values spread onto gas nodes by unnormalised shares.
 
     Every node of ``nodes`` (a fixed dimension, broadcast) appears for every
     slice of ``keys`` present in the input; a node without a share gets 0.
+    Given the name of a flag in ``complete``, a node has it unless a hub that
+    it draws on lacks it.
     """
-    spread = convert_regions(hub_cells, shares, keys=keys, target="gas_node")
+    spread = convert_regions(hub_cells, shares, keys=keys, target="gas_node", complete=complete)
     node_list = nodes.agg(F.array_sort(F.collect_set("gas_node")).alias("_nodes"))
     grid = (hub_cells.select(*keys).distinct().crossJoin(small(node_list))
             .select(*keys, F.explode("_nodes").alias("gas_node")))
     out = grid.join(spread.withColumn("_hit", F.lit(True)), keys + ["gas_node"], "left")
+    flag = [F.coalesce(complete, F.lit(True)).alias(complete)] if complete else []
     return out.select(*keys, "gas_node",
-                      F.when(F.col("_hit"), F.col("value")).otherwise(F.lit(0.0)).alias("value"))
+                      F.when(F.col("_hit"), F.col("value")).otherwise(F.lit(0.0)).alias("value"), *flag)
 
 
 def remap_hubs_to_gas_nodes(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
@@ -512,7 +515,9 @@ def energy_coupling_chain(spark: SparkSession, root: str, cells: DataFrame | Non
     and gas totals, moved to energy hubs by link weights and to seasonal-week
     means, converted from GWh per hour to MW, and gas is then spread from hubs
     onto gas nodes. Rows: ``(model_run, timestep, output_name, region_dim,
-    region, member, value)`` with electricity at hubs and gas at gas nodes.
+    region, member, value, complete)`` with electricity at hubs and gas at gas
+    nodes. ``complete`` is false where an hour of a district that went into the
+    value lacked one of the demand outputs to combine.
 
     The hub table (hubs x 672 members per run, year and output) is
     checkpointed once: three branches read it, and without it each would
@@ -524,19 +529,19 @@ def energy_coupling_chain(spark: SparkSession, root: str, cells: DataFrame | Non
                                  keys=["model_run", "timestep", "region", "interval"])
     hubs = regions_and_hours_to_seasonal_week(
         combined, _hub_weights(spark, root), keys=["model_run", "timestep", "output_name"],
-        scale=1000.0)
+        scale=1000.0, complete="complete")
     shared_dir(spark)
     hubs = hubs.checkpoint(eager=True)
     elec = hubs.where(F.col("output_name") == "elec_total").select(
         "model_run", "timestep", "output_name", F.lit("energy_hub").alias("region_dim"),
-        F.col("hub").alias("region"), "member", "value")
+        F.col("hub").alias("region"), "member", "value", "complete")
     gas_hubs = hubs.where(F.col("output_name") == "gas_total").withColumn("region", F.upper("hub"))
     nodes = (inputs.table(spark, root, "region_members").where(F.col("region_dim") == "gas_node")
              .select(F.col("region_code").alias("gas_node")))
     gas = remap_to_gas_nodes(gas_hubs, _gas_shares(spark, root), nodes,
-                             ["model_run", "timestep", "output_name", "member"]).select(
+                             ["model_run", "timestep", "output_name", "member"], complete="complete").select(
         "model_run", "timestep", "output_name", F.lit("gas_node").alias("region_dim"),
-        F.col("gas_node").alias("region"), "member", "value")
+        F.col("gas_node").alias("region"), "member", "value", "complete")
     return elec.unionByName(gas)
 
 
@@ -589,25 +594,31 @@ ENERGY_COUPLING_CHAIN_SQL = with_ctes(CLEAN_CELLS_CTE, HUB_WEIGHTS_CTE) + f"""
   ('service_electricity', 'elec_total'), ('industry_electricity', 'elec_total'),
   ('transport_electricity', 'elec_total'), ('residential_gas_boiler', 'gas_total'),
   ('service_gas_non_heating', 'gas_total'), ('industry_gas_district_chp', 'gas_total'))
-, comb AS (SELECT k.model_run, k.timestep, k.region, k."interval", m.output AS output_name, sum(k.value) AS value
-           FROM k JOIN m ON k.output_name = m.input GROUP BY ALL)
-, hw AS (SELECT comb.model_run, comb.timestep, comb.output_name, w.hub, comb."interval", comb.value * w.weight AS v
+, wanted AS (SELECT output, count(*) AS inputs FROM m GROUP BY output)
+, comb AS (SELECT k.model_run, k.timestep, k.region, k."interval", m.output AS output_name, sum(k.value) AS value,
+                  count(DISTINCT k.output_name) = any_value(wanted.inputs) AS complete
+           FROM k JOIN m ON k.output_name = m.input JOIN wanted USING (output)
+           GROUP BY k.model_run, k.timestep, k.region, k."interval", m.output)
+, hw AS (SELECT comb.model_run, comb.timestep, comb.output_name, w.hub, comb."interval", comb.value * w.weight AS v,
+                comb.complete
          FROM comb JOIN hub_weights w ON comb.region = w.region)
 , hm AS (SELECT *, {_SEASONAL_MEMBER_SQL} AS member FROM hw)
 , hubs AS (SELECT model_run, timestep, output_name, hub, member,
-                  coalesce(sum(v), 0) * 1000 / CASE WHEN member <= 24 THEN 14 ELSE 13 END AS value
+                  coalesce(sum(v), 0) * 1000 / CASE WHEN member <= 24 THEN 14 ELSE 13 END AS value,
+                  bool_and(complete) AS complete
            FROM hm GROUP BY model_run, timestep, output_name, hub, member)
 , shares AS (SELECT upper(trim(src_code)) AS hub, dst_code AS gas_node, arg_max(weight, line_no) AS weight
              FROM region_links WHERE link_kind = 'energy_hub_to_gas_node' AND weight IS NOT NULL GROUP BY ALL)
 , gas AS (SELECT * FROM hubs WHERE output_name = 'gas_total')
-, spread AS (SELECT g.model_run, g.timestep, g.output_name, g.member, s.gas_node, sum(g.value * s.weight) AS value
+, spread AS (SELECT g.model_run, g.timestep, g.output_name, g.member, s.gas_node, sum(g.value * s.weight) AS value,
+                    bool_and(g.complete) AS complete
              FROM gas g JOIN shares s ON upper(g.hub) = s.hub GROUP BY ALL)
 , grid AS (SELECT DISTINCT g.model_run, g.timestep, g.output_name, g.member, n.region_code AS gas_node
            FROM gas g, (SELECT DISTINCT region_code FROM region_members WHERE region_dim = 'gas_node') n)
 SELECT model_run, timestep, output_name, 'energy_hub' AS region_dim, hub AS region, CAST(member AS INTEGER) AS member,
-       value
+       value, complete
 FROM hubs WHERE output_name = 'elec_total'
 UNION ALL
 SELECT g.model_run, g.timestep, g.output_name, 'gas_node', g.gas_node, CAST(g.member AS INTEGER),
-       CASE WHEN s.gas_node IS NULL THEN 0.0 ELSE s.value END
+       CASE WHEN s.gas_node IS NULL THEN 0.0 ELSE s.value END, coalesce(s.complete, true)
 FROM grid g LEFT JOIN spread s USING (model_run, timestep, output_name, member, gas_node)"""

@@ -94,15 +94,18 @@ def sample_peak_weeks(cells: DataFrame, weeks: DataFrame) -> DataFrame:
     are 0.
 
     The window hours (672 per run-year) are a small table, counted and
-    broadcast to the output-region combinations of each run-year.
+    broadcast: to the output-region combinations of each run-year, and to the
+    cells, so that only hours in a window are shuffled.
     """
     hours = (weeks.select(*GROUP, "position", "start_hour",
                           F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1))).alias("offset"))
              .select(*GROUP, (F.col("offset") + 1 + (F.col("position") - 1) * WINDOW_HOURS).alias("seasonal_hour"),
                      (F.col("start_hour") + F.col("offset")).alias("interval")))
+    hours = small(hours)
     combos = cells.select(*GROUP, "output_name", "region").distinct()
-    grid = combos.join(small(hours), GROUP)
-    present = cells.select(*GROUP, "output_name", "region", "interval", "value").withColumn("_hit", F.lit(True))
+    grid = combos.join(hours, GROUP)
+    present = (cells.select(*GROUP, "output_name", "region", "interval", "value")
+               .join(hours, GROUP + ["interval"], "left_semi").withColumn("_hit", F.lit(True)))
     j = grid.join(present, GROUP + ["output_name", "region", "interval"], "left")
     value = F.when(F.col("_hit"), F.col("value")).otherwise(F.lit(0.0))
     return j.select(*GROUP, "output_name", "region", F.col("seasonal_hour").cast("int"),

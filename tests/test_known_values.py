@@ -231,3 +231,19 @@ def test_one_to_one_replacement(spark):
     twice = values.union(spark.createDataFrame([("n1", 6.0)], "node string, demand double"))
     with pytest.raises(Exception):
         replace_values(template, twice, ["node"], "demand").collect()
+
+
+def test_missing_outputs_mark_hubs_and_nodes_as_incomplete(spark):
+    from infrascope.operators.convert import regions_and_hours_to_seasonal_week
+    from infrascope.operators.summarise import combine_variables
+    from infrascope.plans.energy import remap_to_gas_nodes
+    cells = spark.createDataFrame([("A", 1, "x", 14.0), ("A", 1, "y", 14.0), ("B", 1, "x", 28.0)],
+                                  "region string, interval int, output_name string, value double")
+    both = combine_variables(cells, {"total": ["x", "y"]}, keys=["region", "interval"])
+    weights = spark.createDataFrame([("A", "H1", 1.0), ("A", "H2", 0.5), ("B", "H2", 1.0)], "src string, dst string, weight double")
+    hubs = regions_and_hours_to_seasonal_week(both, weights, ["output_name"], complete="complete")
+    assert {(r.hub, r.member, r.value, r.complete) for r in hubs.collect()} == {("H1", 1, 2.0, True), ("H2", 1, 3.0, False)}
+    shares = spark.createDataFrame([("H1", "N1", 1.0), ("H2", "N2", 1.0)], "src string, dst string, weight double")
+    nodes = spark.createDataFrame([("N1",), ("N2",), ("N3",)], "gas_node string")
+    got = remap_to_gas_nodes(hubs.withColumnRenamed("hub", "region"), shares, nodes, ["member"], complete="complete")
+    assert {(r.gas_node, r.value, r.complete) for r in got.collect()} == {("N1", 2.0, True), ("N2", 3.0, False), ("N3", 0.0, True)}
