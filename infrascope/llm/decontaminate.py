@@ -4,22 +4,31 @@ The words of all items form one generalised suffix automaton. A document's
 words are streamed through it; at each word the automaton knows the longest
 run of words ending there that also occurs in an item. Runs as long as the
 window are hits.
+
+Items too many for one automaton are dealt to groups with one each. Then a
+single scan finds the passages worth looking up, and each goes to the groups
+that share a run of words with it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infrascope.llm.common import LOWER_ALNUM, digest_of, read, utf8
+from infrascope.llm.common import LOWER_ALNUM, digest_of, mix, read, stored, utf8
+from infrascope.llm.near_duplicates import PAGE, WordHashes
+from infrascope.llm.repeated_runs import maybe_in
 
 WINDOW = 10  # consecutive words
-MAX_ITEM_WORDS = 200_000  # of the items looked up at once; every task holds their automaton
+MAX_ITEM_WORDS = 200_000  # in one automaton, which a task holds whole
+TABLE_BITS = 1 << 27  # of the table that tells which runs of words may be in an item
+PARTS = 8  # tasks that share the passages to look up in one group of items
 MAX_COVERAGE = 0.8  # a document with a larger share of hit words is dropped
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -162,23 +171,6 @@ def _pieces(items: DataFrame, window: int, most: int) -> DataFrame:
             .mapInArrow(run, "item_id long, words binary, n_words long").where("n_words > 0").distinct())
 
 
-def _scanners(items: DataFrame, window: int) -> list[Callable[[], ItemAutomaton]]:
-    """Ships the items to the tasks, which build the automaton of a group when they need it.
-
-    Items of more than MAX_ITEM_WORDS words together are dealt to several groups.
-    """
-    pieces = _pieces(items, window, MAX_ITEM_WORDS // 10)
-    groups = max(1, -(-(pieces.agg(F.sum("n_words")).first()[0] or 0) // MAX_ITEM_WORDS))
-    group = F.pmod(F.xxhash64("item_id", "words"), F.lit(groups))
-
-    def scanner(number: int) -> Callable[[], ItemAutomaton]:
-        rows = pieces.where(group == number).select("item_id", "words").collect()
-        sent = items.sparkSession.sparkContext.broadcast(tuple(sorted((i, bytes(w)) for i, w in rows)))
-        return lambda: _automaton(sent.value, window)
-
-    return [scanner(number) for number in range(groups)]
-
-
 Hits = tuple[list[list[int]], set[int]]
 
 
@@ -190,40 +182,154 @@ def _words(texts: Iterable[bytes], n: list[int]) -> Iterator[list[bytes]]:
         yield words
 
 
+def _runs_of(words: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the lengths, the hashes of all runs of as many words, by their first word."""
+    found = np.zeros(len(words), np.uint64)
+    for n in range(1, min(max(lengths), len(words)) + 1):
+        found = found[:len(words) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + words[n - 1:]
+        if n in lengths:
+            yield n, mix(found + np.uint64(n))
+
+
+def _hashed(words: list[bytes], hashes: WordHashes) -> np.ndarray:
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+
+def _item_runs(pieces: DataFrame, window: int) -> DataFrame:
+    """Hashes of the items' windows, and the groups of items that have them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for b in batches:
+            for group, text in zip(b.column(0).to_pylist(), utf8(b.column(1))):
+                words = text.split()
+                for _, found in _runs_of(_hashed(words, hashes), [min(window, len(words))]):
+                    found = np.unique(found).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), group, np.int64)), pa.array(found)], ["group", "run"])
+
+    return pieces.select("group", "words").mapInArrow(run, "group long, run long").distinct()
+
+
+def _run_table(runs: DataFrame) -> np.ndarray:
+    """A table of TABLE_BITS bits in which every run sets two. Its size is the same for any number of runs."""
+    half = F.array(F.col("run"), F.shiftrightunsigned("run", 32))
+    slots = runs.select(F.explode(half).alias("half")).select(F.col("half").bitwiseAND(TABLE_BITS - 1).alias("slot"))
+    rows = (slots.select(F.floor(F.col("slot") / PAGE).alias("page"), (F.col("slot") % PAGE).alias("bit"))
+            .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    table = np.zeros((TABLE_BITS // PAGE, PAGE // 8), np.uint8)
+    for r in rows:
+        table[r.page] = np.frombuffer(r.bits, np.uint8)
+    return table.reshape(-1)
+
+
+def _candidates(texts: DataFrame, runs: DataFrame, lengths: list[int]) -> DataFrame:
+    """The passages of each text that may be in an item, with the hashes of their runs.
+
+    Every occurrence of a window is inside one of the passages.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(_run_table(runs))
+
+    def listed(run: np.ndarray) -> np.ndarray:
+        low, high = ((x & np.uint64(TABLE_BITS - 1)).astype(np.int64) for x in (run, run >> np.uint64(32)))
+        return (sent.value[low >> 3] >> (low & 7) & sent.value[high >> 3] >> (high & 7) & 1).astype(bool)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for b in batches:
+            out = []
+            for key, text in zip(b.column(0).to_pylist(), utf8(b.column(1))):
+                words = text.translate(LOWER_ALNUM).split()
+                change, runs = np.zeros(len(words) + 1, np.int64), []
+                for n, found in _runs_of(_hashed(words, hashes), lengths):
+                    at = np.flatnonzero(listed(found))
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + n, -1)
+                    runs.append(found[at])
+                edge = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False)).tolist()
+                if edge:
+                    out.append((key, edge[::2], [b" ".join(words[s:e]) for s, e in zip(edge[::2], edge[1::2])],
+                                np.unique(np.concatenate(runs)).astype(np.int64)))
+            kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)],
+                                             ["__key", "starts", "passages", "runs"])
+
+    return texts.mapInArrow(run, "__key string, starts array<long>, passages array<binary>, runs array<long>")
+
+
+def _looked_up(texts: DataFrame, pieces: DataFrame, groups: int, window: int) -> DataFrame:
+    """The hits of texts (``__key``, ``text``) in any number of items, as ``__key`` and ``__hits``.
+
+    The texts are read once. A table of fixed size leaves the passages that may
+    be in an item. Each goes to the groups of items that share a run with it,
+    where the group's automaton decides. No more than one group is in a task,
+    and PARTS tasks share the passages of each.
+    """
+    group = F.pmod(F.xxhash64("item_id", "words"), F.lit(groups))
+    pieces = stored(pieces.withColumn("group", group), "items")
+    runs = stored(_item_runs(pieces, window), "item-runs")
+    lengths = [r[0] for r in pieces.select(F.least("n_words", F.lit(window))).distinct().collect()]  # up to `window`
+    found = stored(_candidates(texts, runs, lengths).dropDuplicates(["__key"]), "candidates")
+    asked = found.select("__key", F.explode("runs").alias("run")).join(runs, "run").select("__key", "group").distinct()
+    rows = found.join(asked, "__key").select(
+        "group", F.pmod(F.xxhash64("__key"), F.lit(PARTS)).alias("part"), F.lit(None).cast("long").alias("item_id"),
+        "__key", "starts", "passages")
+    items = pieces.select(
+        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"), "item_id",
+        F.lit(None).cast("string").alias("__key"), F.lit(None).cast("array<long>").alias("starts"), F.array("words").alias("passages"))
+
+    def lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, listed, automaton = None, [], None
+        for b in batches:
+            out = []
+            for group, part, item, key, starts, passages in zip(*(c.to_pylist() for c in b.columns)):
+                if (group, part) != place:
+                    place, listed, automaton = (group, part), [], None
+                if key is None:  # the items come first
+                    listed.append((item, passages[0].split()))
+                    continue
+                automaton = automaton or ItemAutomaton(listed, window)
+                spans, ids = [], set()
+                for start, passage in zip(starts, passages):
+                    hit, of = automaton.scan(passage.split())
+                    spans += [[start + s, start + e] for s, e in hit]
+                    ids |= of
+                if spans:
+                    out.append((key, spans, sorted(ids)))
+            kinds = [pa.string(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], ["__key", "spans", "ids"])
+
+    hits = (items.unionByName(rows).repartition("group", "part").sortWithinPartitions("group", "part", F.col("__key").asc_nulls_first())
+            .mapInArrow(lookup, "__key string, spans array<array<long>>, ids array<long>"))
+    return stored(hits.groupBy("__key").agg(F.struct(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("ids")).alias("ids")).alias("__hits")), "hits")
+
+
 def _searched(docs: DataFrame, items: DataFrame,
               window: int) -> tuple[DataFrame, Callable[[pa.RecordBatch, Iterator[list[bytes]]], Iterator[Hits]]]:
     """The documents, and a function from a batch of them and its words to each row's ranges and items.
 
-    A single group of items is looked up on the way. Several groups are looked
-    up beforehand, each in all documents, and what they find comes together in
-    a last column. Equal texts have equal hits, so a text's digest is its key.
+    Items of up to MAX_ITEM_WORDS words go to every task and are looked up on
+    the way. More are looked up beforehand, and what they find comes in a last
+    column; only documents with hits are shuffled for it. Equal texts have
+    equal hits, so a text's digest is its key.
     """
-    scanners = _scanners(items, window)
-    if len(scanners) == 1:
-        return docs, lambda b, texts: map(scanners[0]().scan, texts)
-
-    def lookup(automaton: Callable[[], ItemAutomaton]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                found = [automaton().scan(t.translate(LOWER_ALNUM).split()) for t in utf8(b.column(1))]
-                hit = [i for i, (spans, _) in enumerate(found) if spans]
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(hit, pa.int64())), pa.array([found[i][0] for i in hit], pa.list_(pa.list_(pa.int64()))),
-                     pa.array([sorted(found[i][1]) for i in hit], pa.list_(pa.int64()))], ["__key", "spans", "ids"])
-        return run
+    pieces = _pieces(items, window, MAX_ITEM_WORDS // 10)
+    groups = -(-(pieces.agg(F.sum("n_words")).first()[0] or 0) // MAX_ITEM_WORDS)
+    if groups <= 1:
+        rows = pieces.select("item_id", "words").collect()
+        sent = items.sparkSession.sparkContext.broadcast(tuple(sorted((i, bytes(w)) for i, w in rows)))
+        return docs, lambda b, texts: map(_automaton(sent.value, window).scan, texts)
 
     key = F.sha2("text", 256)
-    texts = docs.select(key.alias("__key"), F.col("text").cast("string"))
-    found = reduce(DataFrame.union, [
-        texts.mapInArrow(lookup(s), "__key string, spans array<array<long>>, ids array<long>") for s in scanners])
-    hits = found.groupBy("__key").agg(F.struct(
-        F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("ids")).alias("ids")).alias("__hits"))
+    hits = _looked_up(docs.where("text is not null").select(key.alias("__key"), "text"), pieces, groups, window)
+    short = F.xxhash64("__key").alias("doc_id")
+    marked = maybe_in(docs.select(F.struct("*").alias("row"), key.alias("__key")).select("row", "__key", short), hits.select(short))
+    others = marked.where("not __listed").select("row.*", F.lit(None).cast(hits.schema["__hits"].dataType).alias("__hits"))
 
     def joined(b: pa.RecordBatch, texts: Iterator[list[bytes]]) -> Iterator[Hits]:
         for x, _ in zip(b.column(b.num_columns - 1).to_pylist(), texts):
             yield (_merged(x["spans"]), set(x["ids"])) if x else ([], set())
 
-    return docs.withColumn("__key", key).join(hits, "__key", "left").select(*docs.columns, "__hits"), joined
+    return others.union(marked.where("__listed").join(hits, "__key", "left").select("row.*", "__hits")), joined
 
 
 def _merged(spans: list[list[int]]) -> list[list[int]]:
@@ -243,8 +349,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     characters beyond ASCII. Null and empty texts have no words. Rows are
     answered one by one, so repeated rows and null ids are kept as they are;
     items without id or text, and repeated items, change nothing. Other columns
-    are ignored. Items of any number are looked up; the documents are read once
-    for every MAX_ITEM_WORDS words of them.
+    are ignored. Items of any number are looked up in all documents.
     """
     docs, hits = _searched(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), items, window)
 

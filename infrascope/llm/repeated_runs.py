@@ -174,7 +174,7 @@ def _without(text: bytes, first: np.ndarray, last: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *edge[1::2]], [*edge[::2], len(text)]))
 
 
-def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Adds ``__listed``, true for all documents whose ``doc_id`` is in ``ids`` and for few others.
 
     The ids are hashed into a table of SLOTS bits, so that its size is bounded
@@ -215,7 +215,7 @@ def cut_repeated_runs(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, names).filter(pa.array(keep))
 
     runs = stored(repeated_runs(docs), "runs")
-    marked = _maybe_in(docs, runs)
+    marked = maybe_in(docs, runs)
     joined = marked.where("__listed").select(*names, F.col("doc_id").cast("long").alias("__doc")).join(
         runs.select(F.col("doc_id").alias("__doc"), F.col("runs").alias("__runs")), "__doc", "left").drop("__doc")
     out = marked.where("not __listed").drop("__listed").union(joined.mapInArrow(cut, schema))
