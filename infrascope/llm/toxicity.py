@@ -1,9 +1,11 @@
 """Toxicity categories predicted by a chain of linear models.
 
-The categories are predicted one after the other. Each model sees which words
-and word beginnings a document has, so that forms of a known word count too,
-and the probabilities of the categories before its own. While
-training, those probabilities come from models that have not seen the document.
+The categories are kinds of toxic documents, learned from those labelled toxic,
+and at last being toxic at all. They are predicted one after the other. Each
+model sees which words and word beginnings a document has, so that forms of a
+known word count too, and the probabilities of the categories before its own.
+While training, those probabilities come from models that have not seen the
+document.
 """
 
 from __future__ import annotations
@@ -22,13 +24,7 @@ SAMPLE = 6000  # labelled documents that the models are fitted on
 FOLDS = 3
 CHI2 = 16
 REJECT = 0.5  # probability of being toxic from which a document is rejected
-
-# Words that tell the kinds of toxic documents apart. The kinds are predicted
-# before the overall label, which is the last link of the chain.
-KINDS = {
-    "insult": ["idiot", "moron", "clown", "loser", "fool"],
-    "contempt": ["stupid", "pathetic", "worthless", "disgusting", "scum", "trash"],
-}
+KINDS = 2  # of toxic documents, told apart before the last category
 
 
 def features(text: bytes) -> set[bytes]:
@@ -56,16 +52,56 @@ class Chain:
         return p
 
 
+def association(row: np.ndarray, col: np.ndarray, n_words: int, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chi-squared of each word with y, and whether the word is more frequent where y is true."""
+    n, n1, c = len(y), y.sum(), np.bincount(col, minlength=n_words)
+    c1 = np.bincount(col, y[row], n_words)
+    return n * (c1 * n - c * n1) ** 2 / np.maximum(1.0 * c * (n - c) * n1 * (n - n1), 1), c1 * n > c * n1
+
+
+def toxic_kinds(row: np.ndarray, col: np.ndarray, n_words: int, toxic: np.ndarray, rounds: int = 20) -> np.ndarray:
+    """Deal the toxic documents to KINDS kinds by the toxic words that they share.
+
+    A mixture of word probabilities, fitted by expectation and maximisation. The
+    kinds start from the most telling words, each of which is least often
+    together with those before it. Returns a column of 0 and 1 for each kind;
+    documents that aren't toxic have none.
+    """
+    chi2, more = association(row, col, n_words, toxic.astype(float))
+    telling = np.flatnonzero((chi2 >= CHI2) & more)
+    out, at = np.zeros((len(toxic), KINDS), bool), np.flatnonzero(toxic)
+    if len(telling) < KINDS:
+        return out
+    telling = telling[np.argsort(-chi2[telling], kind="stable")][:200]
+    place = np.full(n_words, -1)
+    place[telling] = np.arange(len(telling))
+    has = np.zeros((len(toxic), len(telling)))
+    use = place[col] >= 0
+    has[row[use], place[col[use]]] = 1
+    has = has[at]
+    together = has.T @ has / np.maximum(has.sum(axis=0), 1)
+    first = [0]
+    while len(first) < KINDS:
+        shared = together[first].max(axis=0)
+        shared[first] = np.inf
+        first.append(int(shared.argmin()))
+    share = has[:, first] + 0.1
+    for _ in range(rounds):
+        share /= share.sum(axis=1, keepdims=True)
+        p = (share.T @ has + 0.5) / (share.sum(axis=0)[:, None] + 1)
+        z = has @ np.log(p).T + (1 - has) @ np.log(1 - p).T + np.log(share.mean(axis=0) + 1e-9)
+        share = np.exp(z - z.max(axis=1, keepdims=True))
+    out[at, share.argmax(axis=1)] = has.any(axis=1)
+    return out
+
+
 def fit_linear(row: np.ndarray, col: np.ndarray, n_words: int, dense: np.ndarray, y: np.ndarray,
                steps: int = 60, decay: float = 2e-3) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression on word presence (row, col pairs) and dense columns, by Adam.
 
     Only words that go with y beyond doubt get a weight (chi-squared of at least CHI2).
     """
-    n, n1, c = len(y), y.sum(), np.bincount(col, minlength=n_words)
-    c1 = np.bincount(col, y[row], n_words)
-    chi2 = n * (c1 * n - c * n1) ** 2 / np.maximum(1.0 * c * (n - c) * n1 * (n - n1), 1)
-    use = chi2[col] >= CHI2
+    use = association(row, col, n_words, y)[0][col] >= CHI2
     row, col = row[use], col[use]
     size = n_words + dense.shape[1] + 1
     w, m, v = np.zeros(size), np.zeros(size), np.zeros(size)
@@ -80,8 +116,8 @@ def fit_linear(row: np.ndarray, col: np.ndarray, n_words: int, dense: np.ndarray
     return w[:n_words], w[n_words:-1], float(w[-1])
 
 
-def fit_chain(words: list[bytes], labels: np.ndarray, names: list[str]) -> Chain:
-    """Fit the categories in the order of ``names``; ``labels`` has a column for each.
+def fit_chain(words: list[bytes], toxic: np.ndarray, names: list[str]) -> Chain:
+    """Fit the categories in the order of ``names``: the kinds of toxic documents, then ``toxic`` itself.
 
     ``words`` has each document's features, joined by blanks.
     """
@@ -91,6 +127,7 @@ def fit_chain(words: list[bytes], labels: np.ndarray, names: list[str]) -> Chain
     often = np.bincount(col, minlength=len(seen)) >= 3
     known = {w: i for i, w in enumerate(w for w, use in zip(seen, often) if use)}
     row, col = row[often[col]], (np.cumsum(often) - 1)[col[often[col]]]
+    labels = np.column_stack([toxic_kinds(row, col, len(known), toxic), toxic])
     fold, k = np.arange(len(words)) % FOLDS, len(names)
     weights, bias, earlier, held_out = np.zeros((len(known), k)), np.zeros(k), np.zeros((k, k)), np.zeros((len(words), k))
     for c in range(k):
@@ -118,14 +155,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
     rows = (docs.where("text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(_word_sets, "doc_id long, toxic int, words binary")
             .collect())
-    names = [*KINDS, "toxic"]
+    names = [*(f"kind_{k + 1}" for k in range(KINDS)), "toxic"]
     if not rows:
         return Chain(names, {}, np.zeros((0, len(names))), np.full(len(names), -1.0), np.zeros((len(names),) * 2))
     rows = sorted(rows, key=lambda r: (r.doc_id, r.words))
     words = [bytes(r.words) for r in rows]
-    kinds = [{w.encode() for w in v} for v in KINDS.values()]
-    y = np.array([[r.toxic and not kind.isdisjoint(w.split()) for kind in kinds] + [r.toxic] for r, w in zip(rows, words)], bool)
-    return fit_chain(words, y, names)
+    return fit_chain(words, np.array([r.toxic for r in rows], bool), names)
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

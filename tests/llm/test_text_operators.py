@@ -366,6 +366,19 @@ def test_toxicity_chain_on_held_out_documents(spark):
     assert not toxicity.predict(docs, toxicity.train(docs, labels.limit(0))).where("rejected").count()
 
 
+def test_toxic_kinds_follow_the_words_that_occur_together():
+    r = random.Random(2)
+    families = [["scum", "trash", "clown"], ["grump", "snork", "blarg"]]  # made-up insults of two languages
+    toxic = np.arange(600) % 4 == 0
+    texts = [words(20, i) + (r.sample(families[i % 8 // 4], 2) if bad else []) for i, bad in enumerate(toxic)]
+    place = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
+    pairs = np.array([(i, place[w]) for i, t in enumerate(texts) for w in set(t)])
+    kinds = toxicity.toxic_kinds(pairs[:, 0], pairs[:, 1], len(place), toxic)
+    assert not kinds[~toxic].any() and (kinds[toxic].sum(axis=1) == 1).all()
+    assert (kinds[0::8] == kinds[0]).all() and (kinds[4::8] == kinds[4]).all() and (kinds[0] != kinds[4]).all()
+    assert not toxicity.toxic_kinds(pairs[:, 0], pairs[:, 1], len(place), np.zeros(600, bool)).any()
+
+
 # web archives
 
 def test_archives_are_valid_and_read_back(spark, tmp_path):
