@@ -2,10 +2,10 @@
 
 Dimension tables (region members, link weights, calendars) and per-run
 tables (run definitions, run years) are small, but they still grow with the
-model's configuration. Rather than hinting a broadcast blindly, the side is
-counted first (a cheap aggregate over a small table) and only hinted when it is
-within the limit; beyond it the join is left to the planner, which shuffles
-both sides and, with adaptive execution on, splits skewed partitions.
+model's configuration. Rather than hinting a broadcast blindly, the side's
+bytes are added up first, and it is only hinted when they are within the limit;
+beyond it the join is left to the planner, which shuffles both sides and, with
+adaptive execution on, splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count hinted for broadcast. A dimension row here is a few
-# short strings and numbers, so this stays in the tens of megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest table hinted for broadcast, as the bytes of its rows written as JSON.
+BROADCAST_BYTES = 64 << 20
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if its rows take at most ``max_bytes`` as JSON."""
+    size = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("n")).agg(F.sum("n")).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

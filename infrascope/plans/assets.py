@@ -17,6 +17,7 @@ from infrascope.operators.ordering import prefix_within, ranked_running_sum
 from infrascope.plans import inputs
 from infrascope.plans.sql_common import LATEST_RUNS_CTE, with_ctes
 from infrascope.session import job_dir
+from infrascope.sources.tables import written
 
 # Distinct asset records (one per name) as a SQL fragment.
 RECORDS_CTE = """
@@ -34,14 +35,7 @@ def _assets(spark, root) -> DataFrame:
 def route_assets(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct register record with its group, written as one table
     per group; unknown kinds are grouped as ``unknown``."""
-    routed = A.route_assets(_assets(spark, root))
-    write_routed_assets(routed, job_dir(spark, "routed_assets"))
-    return routed
-
-
-def write_routed_assets(routed: DataFrame, path: str) -> None:
-    """One table per register group (a folder per ``group`` value)."""
-    routed.write.mode("overwrite").partitionBy("group").parquet(path)
+    return written(A.route_assets(_assets(spark, root)), job_dir(spark, "routed_assets"), "group")
 
 
 def unknown_asset_kinds(routed: DataFrame) -> DataFrame:
@@ -65,7 +59,7 @@ FROM records"""
 def normalise_generators(spark: SparkSession, root: str) -> DataFrame:
     """Generator records typed, unwrapped and connected, with a validity flag.
     The invalid ones are also written to a quarantine table."""
-    generators = A.normalise_generators(_assets(spark, root))
+    generators = written(A.normalise_generators(_assets(spark, root)), job_dir(spark, "generators"), "valid")
     generators.where("NOT valid").write.parquet(job_dir(spark, "invalid_generators"))
     return generators
 

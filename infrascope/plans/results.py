@@ -19,6 +19,7 @@ from infrascope.plans.sql_common import CLEAN_CELLS_CTE, LATEST_RUNS_CTE, with_c
 from infrascope.session import job_dir, shared_dir
 from infrascope.sources.results import clean_cells
 from infrascope.sources.slices import read_slices, write_slices
+from infrascope.sources.tables import written
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
@@ -569,7 +570,7 @@ def export_wide_table(spark: SparkSession, root: str, cells: DataFrame | None =
     districts = (inputs.members(spark, root).where(F.col("region_dim") == "lad_uk_2016")
                  .select(F.col("region_code").alias("region")))
     cells = inputs.cells(spark, root, cells=cells).where(F.col("output_name") == WIDE_OUTPUT)
-    long = wide_layout(cells, districts, ["model_run", "timestep", "interval"])
+    long = written(wide_layout(cells, districts, ["model_run", "timestep", "interval"]), job_dir(spark, "wide_cells"))
     write_wide_csv(long, job_dir(spark, "wide_tables"), ["model_run", "timestep"])
     return long.select("model_run", "timestep", "interval", "region", "position", "value")
 

@@ -75,3 +75,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def written(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """``df``, written to ``path`` with a folder for each value of ``by``, and read from there.
+
+    What follows reads the files instead of computing the rows again.
+    """
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -69,3 +69,10 @@ def test_jobs_write_their_side_tables(spark, written):
     assert found.count() and spark.read.parquet(written("validation/quarantine")).count()
     results.export_wide_table(spark, root)
     assert any(name.startswith("model_run=") for name in os.listdir(written("wide_tables")))
+
+
+def test_jobs_return_what_they_have_written(spark, written):
+    root = data_root("odd")
+    for table, found in (("routed_assets", assets.route_assets(spark, root)), ("generators", assets.normalise_generators(spark, root)),
+                         ("decisions", decisions.digital_decision_step(spark, root)), ("wide_cells", results.export_wide_table(spark, root))):
+        assert found.count() and all(f"/{table}/" in path for path in found.inputFiles())

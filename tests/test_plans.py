@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from infrascope.operators.joins import small
 from infrascope.plans import energy, geo, results
 
 
@@ -45,3 +46,9 @@ def test_no_python_in_the_plan(spark, root, job):
 def test_python_only_for_polygon_clipping(spark, root):
     plan = plan_of(geo.region_overlap_weights(spark, root))
     assert "ArrowEvalPython" in plan
+
+
+def test_only_tables_of_few_bytes_are_broadcast(spark):
+    rows = spark.range(4).selectExpr("id", "repeat('x', 1000) as name", "array(id) as ids", "map('k', id) as props")
+    for table, most, hinted in ((rows, 3000, False), (rows, 6000, True), (rows.limit(0), 0, True)):
+        assert ("ResolvedHint" in small(table, most)._jdf.queryExecution().analyzed().toString()) == hinted
