@@ -39,21 +39,21 @@ def read_variable(spark: SparkSession, path: str, spec: T.StructType, fmt: str =
     return reader.format(fmt).load(path)
 
 
-def _list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(base, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath().toString()
-        if p.endswith(suffix):
-            out.append(p)
-    return sorted(out)
+def _any_of(names: list | None) -> str:
+    """File pattern for one of ``names``, or for any name if there is no choice."""
+    return "*" if not names else "{" + ",".join(re.sub(r"([][{}*?,\\])", r"\\\1", str(n)) for n in names) + "}"
+
+
+def _list_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Files under ``root`` that match; folders that don't are not listed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 def read_results(spark: SparkSession, root: str, fmt: str = "parquet", runs: list[str] | None = None,
-                 outputs: list[str] | None = None) -> DataFrame:
+                 outputs: list[str] | None = None, models: list[str] | None = None,
+                 years: list[int] | None = None) -> DataFrame:
     """Result files under ``root`` stacked into raw result rows
     ``(model_run, model, decision, output_name, timestep, region_dim, region,
     interval_dim, interval, value)``.
@@ -64,12 +64,16 @@ def read_results(spark: SparkSession, root: str, fmt: str = "parquet", runs: lis
     after the output). Files of one output may use different dimensions. They
     are read with one scan per output, then stacked. In Parquet files of such
     an output, a row without a region has no region dimension either.
+
+    Given ``runs``, ``models``, ``outputs`` or ``years``, only their folders are
+    listed and only their files are read.
     """
     pattern = re.compile(RESULT_PATH)
     groups: dict[str, list[str]] = {}
-    for f in _list_files(spark, root, "." + fmt):
+    for f in _list_files(spark, root, f"{_any_of(runs)}/{_any_of(models)}/decision_*/"
+                                      f"output_{_any_of(outputs)}_timestep_{_any_of(years)}.{fmt}"):
         m = pattern.search(f)
-        if m and (not runs or m[1] in runs) and (not outputs or m[4] in outputs):
+        if m:
             groups.setdefault(m[4], []).append(f)
     if not groups:
         raise FileNotFoundError(f"no result files under {root}")

@@ -17,6 +17,7 @@ from infrascope.plans import inputs, stored
 from infrascope.plans.results import annual_national_totals, export_outputs, wide_layout, write_wide_csv
 from infrascope.sources import slices
 from infrascope.sources.results import CLEAN_COLUMNS, clean_cells
+from infrascope.sources.scenarios import write_scenarios
 from infrascope.sources.slices import current_slices, read_slices, write_slices
 from infrascope.sources.tables import SCHEMAS, read_table
 from table_folders import data_root
@@ -163,3 +164,19 @@ def test_decision_plan_rows_replace_only_their_runs(spark):
     write_decision_plan(chosen.where("model_run = 'r1'").withColumn("timestep", F.lit(2025)), path)
     got = sorted((r.model_run, r.name, r.build_year) for r in spark.read.parquet(path).collect())
     assert got == [("r1", "S1_fttp", 2025), ("r2", "S2_fttc", 2020)]
+
+
+def test_a_large_scenario_variable_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr(
+        "'s' as scenario", "'v' as variant", "if(id < 10, 'small', 'large') as variable", "2020 as timestep", "'lad' as region_dim",
+        "cast(id as string) as region", "rand(1) as value", "'people' as unit").repartition(6)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        write_scenarios(rows, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(size, before)
+    files = {v: list((tmp_path / "out" / "scenario=s" / f"variable={v}").glob("*.parquet")) for v in ("small", "large")}
+    assert len(files["small"]) == 1 < len(files["large"])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 60_000

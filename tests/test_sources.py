@@ -38,6 +38,11 @@ def test_read_results_from_path_layout(spark):
         ("run_b", "water_supply", 0, "reservoir_storage", 2030, "water_zone", "Z", "daily", 365, 10.0)}
     only_b = read_results(spark, root, runs=["run_b"])
     assert only_b.count() == 1
+    for chosen, count in (({"years": [2020]}, 3), ({"models": ["water_supply"]}, 1), ({"outputs": ["gas"], "years": [2020, 2030]}, 3),
+                          ({"runs": ["run_a", "run_b"], "models": ["energy_demand", "a,{b}*"]}, 3)):
+        assert read_results(spark, root, **chosen).count() == count
+    with pytest.raises(FileNotFoundError):
+        read_results(spark, root, runs=["run_a"], years=[2030])
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
