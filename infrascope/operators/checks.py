@@ -60,8 +60,11 @@ def cell_violations(raw: DataFrame, members: DataFrame, run_years: DataFrame) ->
 
 def quarantine(raw: DataFrame, violations: DataFrame, checks: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(kept, quarantined)`` raw rows: rows of cells failing any of
-    ``checks`` (default: every check) go to quarantine."""
+    ``checks`` (default: every check) go to quarantine.
+
+    Stored violations are many times larger in memory than their files, so
+    they are sorted and merged with the rows and never sent to the driver."""
     v = violations if checks is None else violations.where(F.col("check").isin(checks))
-    bad = v.select(*CELL_KEYS).distinct()
+    bad = v.select(*CELL_KEYS).distinct().hint("merge")
     rows = normalise_rows(raw)
     return rows.join(bad, CELL_KEYS, "left_anti"), rows.join(bad, CELL_KEYS, "left_semi")
