@@ -12,6 +12,8 @@ from infrascope.plans.supply import strategy_assets
 from infrascope.sources.results import CELL_KEYS, SLICE_KEYS, clean_cells
 from infrascope.sources.slices import read_slices, write_slices
 from infrascope.sources.tables import SCHEMAS
+from infrascope.streaming.results import run_clean_table_stream
+from pyspark.sql import functions as F
 
 
 def plan(df) -> str:
@@ -42,6 +44,16 @@ def test_slices_are_shuffled_once_and_read_without_a_join(spark, raw, tmp_path):
     assert read_slices(spark, str(tmp_path)).count() == 2
 
 
+def test_stream_with_totals_writes_a_folder_per_run_year(spark, raw, tmp_path):
+    more = raw.where("timestep = 2020").withColumn("output_name", F.lit("light"))
+    raw.union(more).coalesce(1).write.parquet(str(tmp_path / "in"))
+    run_clean_table_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), with_totals=True)
+    assert len({f.parent for f in tmp_path.glob("out/cells/cells/**/*.parquet")}) == 2
+    assert len({f.parent for f in tmp_path.glob("out/totals/**/*.parquet")}) == 1
+    assert read_slices(spark, str(tmp_path / "out/cells")).count() == 3
+    assert {(r.timestep, r.total) for r in spark.read.parquet(str(tmp_path / "out/totals")).collect()} == {(2020, 4.0), (2030, 3.0)}
+
+
 def test_export_reads_stored_cells(raw, tmp_path):
     counts = export_outputs(clean_cells(raw), str(tmp_path))
     assert "ExistingRDD" not in plan(counts)
