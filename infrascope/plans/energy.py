@@ -33,6 +33,9 @@ COMBINED_OUTPUTS = {
     "gas_total": ["residential_gas_boiler", "service_gas_non_heating", "industry_gas_district_chp"],
 }
 
+# What the demand outputs to combine have in common.
+CELL_OF_DEMAND = ["model_run", "timestep", "region", "interval"]
+
 # Generation outputs of the supply model by category.
 GENERATION_CATEGORY = {
     "elec_gen_ccgt": "fossil", "elec_gen_liquid_fuels": "fossil",
@@ -48,7 +51,7 @@ COOLING_ML_PER_MWH = 150e-6
 
 
 def _demand_cells(spark, root, cells: DataFrame | None = None) -> DataFrame:
-    return inputs.cells(spark, root, cells=cells).where(F.col("model") == "energy_demand")
+    return inputs.cells(spark, root, cells=cells, by=CELL_OF_DEMAND).where(F.col("model") == "energy_demand")
 
 
 def correction_factor(output_name, factors=UNCONSTRAINED_CORRECTION):
@@ -110,10 +113,10 @@ def _hub_weights(spark, root) -> DataFrame:
 
 def convert_regions_by_weights(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """District cells moved to energy hubs by link weights."""
-    cells = inputs.cells(spark, root, cells=cells).where(F.col("region_dim") == "lad_uk_2016")
+    keys = ["model_run", "output_name", "timestep", "interval_dim", "interval"]
+    cells = inputs.cells(spark, root, cells=cells, by=keys).where(F.col("region_dim") == "lad_uk_2016")
     return convert_regions(
-        cells, _hub_weights(spark, root),
-        keys=["model_run", "output_name", "timestep", "interval_dim", "interval"], target="hub",
+        cells, _hub_weights(spark, root), keys=keys, target="hub",
     ).select("model_run", "output_name", "timestep", "hub", "interval_dim", "interval", "value")
 
 
@@ -126,8 +129,9 @@ GROUP BY ALL"""
 
 def hourly_to_seasonal_week(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Hourly cells converted to seasonal-week means."""
-    cells = inputs.cells(spark, root, cells=cells).where(F.col("interval_dim") == "hourly")
-    return hours_to_seasonal_week(cells, ["model_run", "output_name", "timestep", "region"]).select(
+    keys = ["model_run", "output_name", "timestep", "region"]
+    cells = inputs.cells(spark, root, cells=cells, by=keys).where(F.col("interval_dim") == "hourly")
+    return hours_to_seasonal_week(cells, keys).select(
         "model_run", "output_name", "timestep", "region", "member", "value")
 
 
@@ -319,7 +323,7 @@ GROUP BY ALL"""
 
 
 def _national_hourly(spark, root, cells: DataFrame | None = None) -> DataFrame:
-    return national_hourly(inputs.cells(spark, root, cells=cells))
+    return national_hourly(inputs.cells(spark, root, cells=cells, by=["model_run", "timestep", "interval"]))
 
 
 def coincident_peak(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
@@ -342,8 +346,7 @@ FROM national_hourly GROUP BY ALL"""
 
 def regional_peak_and_total(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Each district's own peak hour and annual total, and its load factor."""
-    c = inputs.cells(spark, root, cells=cells).where(
-        (F.col("model") == "energy_demand") & (F.col("interval_dim") == "hourly"))
+    c = _demand_cells(spark, root, cells=cells).where(F.col("interval_dim") == "hourly")
     hourly = c.groupBy("model_run", "timestep", "region", "interval").agg(F.sum("value").alias("v"))
     out = hourly.groupBy("model_run", "timestep", "region").agg(
         F.max("v").alias("peak"), F.sum("v").alias("annual"))

@@ -6,9 +6,11 @@ from datetime import datetime
 
 import pytest
 from infrascope.operators.checks import quarantine
-from infrascope.plans.results import export_outputs
+from infrascope.plans.energy import combine_energy_outputs, hourly_to_seasonal_week
+from infrascope.plans.results import export_outputs, filter_run_years
 from infrascope.plans.scenarios import project_rail_demand
 from infrascope.plans.supply import strategy_assets
+from infrascope.sources import results
 from infrascope.sources.results import CELL_KEYS, SLICE_KEYS, clean_cells
 from infrascope.sources.slices import read_slices, write_slices
 from infrascope.sources.tables import SCHEMAS
@@ -34,6 +36,17 @@ def test_cells_are_dealt_out_before_they_are_sorted(raw):
     assert {(r.timestep, r.value) for r in clean_cells(raw, by=SLICE_KEYS).collect()} == {(2020, 2.0), (2030, 3.0)}
 
 
+def test_tasks_that_clean_grow_in_number_not_in_size(spark, root, monkeypatch):
+    monkeypatch.setattr(results, "ROWS_PER_TASK", 100)
+    rows = spark.read.parquet(f"{root}/result_values.parquet").count()
+    assert f", {-(-rows // 100)}), REPARTITION_BY_NUM" in plan(filter_run_years(spark, root))
+
+
+@pytest.mark.parametrize("job", [combine_energy_outputs, hourly_to_seasonal_week])
+def test_cells_are_grouped_where_they_are_cleaned(spark, root, job):
+    assert plan(job(spark, root)).count("Exchange") == 1
+
+
 def test_slices_are_shuffled_once_and_read_without_a_join(spark, raw, tmp_path):
     cells = clean_cells(raw, by=SLICE_KEYS)
     assert plan(cells).count("Exchange") == 1
