@@ -9,6 +9,7 @@ from infrascope.operators.checks import quarantine
 from infrascope.plans.energy import combine_energy_outputs, hourly_to_seasonal_week
 from infrascope.plans.results import export_outputs, filter_run_years
 from infrascope.plans.scenarios import project_rail_demand
+from infrascope.plans.stored import result_changes
 from infrascope.plans.supply import strategy_assets
 from infrascope.sources import results
 from infrascope.sources.results import CELL_KEYS, SLICE_KEYS, clean_cells
@@ -47,6 +48,11 @@ def test_cells_are_grouped_where_they_are_cleaned(spark, root, job):
     assert plan(job(spark, root)).count("Exchange") == 1
 
 
+def test_old_and_new_cells_are_chosen_in_one_pass(spark, root):
+    changes = plan(result_changes(spark, root))
+    assert "Join" not in changes and changes.count("Scan parquet") == 1
+
+
 def test_slices_are_shuffled_once_and_read_without_a_join(spark, raw, tmp_path):
     cells = clean_cells(raw, by=SLICE_KEYS)
     assert plan(cells).count("Exchange") == 1
