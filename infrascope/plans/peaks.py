@@ -49,12 +49,15 @@ def week_peaks(hourly: DataFrame) -> DataFrame:
                                                                  .cast("int"))))
     seen = h.groupBy(*GROUP, "label").agg(F.max(F.coalesce("total", F.lit(0.0))).alias("_max"),
                                           F.count(F.lit(1)).alias("present"))
+    # A run-year has at most 53 weeks with data, so they fit a row, beside which all its weeks are listed.
+    known = F.when(F.col("label").isNotNull(), F.struct("label", F.struct("_max", "present")))
+    years = seen.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(known)).alias("_seen"))
     last_day = F.date_add(_jan1(), DAYS_PER_YEAR - 1)
-    weeks = (hourly.select(*GROUP).distinct()
-             .select(*GROUP, F.explode(F.sequence(week_ending_sunday(_jan1()), week_ending_sunday(last_day),
-                                                  F.expr("INTERVAL 7 DAYS"))).alias("label")))
+    weeks = years.select(*GROUP, "_seen", F.explode(F.sequence(week_ending_sunday(_jan1()), week_ending_sunday(last_day),
+                                                               F.expr("INTERVAL 7 DAYS"))).alias("label"))
     in_year = (F.datediff(F.least(F.col("label"), last_day), F.greatest(F.date_sub("label", 6), _jan1())) + 1) * 24
-    j = weeks.withColumn("hours", in_year.cast("int")).join(seen, GROUP + ["label"], "left")
+    week = F.try_element_at("_seen", F.col("label"))
+    j = weeks.select(*GROUP, "label", in_year.cast("int").alias("hours"), week["_max"].alias("_max"), week["present"].alias("present"))
     present = F.coalesce("present", F.lit(0))
     peak = F.when(present < F.col("hours"), F.greatest(F.coalesce("_max", F.lit(0.0)), F.lit(0.0))) \
         .otherwise(F.col("_max"))
@@ -121,7 +124,7 @@ def peak_week_sampling(spark: SparkSession, root: str, cells: DataFrame | None =
     selection, and without it each branch would recompute the hourly totals
     from the result cells.
     """
-    cells = inputs.cells(spark, root, cells=cells).where(F.col("interval_dim") == "hourly")
+    cells = inputs.cells(spark, root, cells=cells, by=[*GROUP, "interval"]).where(F.col("interval_dim") == "hourly")
     hourly = cells.groupBy(*GROUP, "interval").agg(exact_sum("value").alias("total"))
     shared_dir(spark)
     peaks = week_peaks(hourly).checkpoint(eager=True)

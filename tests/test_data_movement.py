@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from infrascope.operators.checks import quarantine
 from infrascope.plans.energy import combine_energy_outputs, hourly_to_seasonal_week
+from infrascope.plans.peaks import week_peaks
 from infrascope.plans.results import export_outputs, filter_run_years
 from infrascope.plans.scenarios import project_rail_demand
 from infrascope.plans.stored import result_changes
@@ -53,6 +54,13 @@ def test_old_and_new_cells_are_chosen_in_one_pass(spark, root):
     assert "Join" not in changes and changes.count("Scan parquet") == 1
 
 
+def test_week_peaks_read_the_hours_once(spark):
+    hours = spark.createDataFrame([("run", 2020, 1, 5.0)], "model_run string, timestep int, interval int, total double")
+    peaks = week_peaks(hours)
+    assert plan(peaks).count("ExistingRDD") == 1
+    assert sorted(r.peak for r in peaks.collect()) == [0.0] * (peaks.count() - 1) + [5.0]
+
+
 def test_slices_are_shuffled_once_and_read_without_a_join(spark, raw, tmp_path):
     cells = clean_cells(raw, by=SLICE_KEYS)
     assert plan(cells).count("Exchange") == 1
