@@ -109,4 +109,5 @@ def test_runs_with_one_strategy_share_their_assets(spark):
     plans = spark.createDataFrame([("s", "line_1", 2015)], SCHEMAS["plans"])
     assets = spark.createDataFrame([("line_1", "elec_line", 1, "x", "y", None, None, None, {})], SCHEMAS["assets"])
     found, _ = strategy_assets(years, plans, assets)
+    assert "Join" not in plan(found)  # numbering reads the stored assets
     assert [(r.strategy, r.timestep, r.name, r.asset_id) for r in found.collect()] == [("s", 2020, "line_1", 1)]
