@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from infrascope.operators.checks import quarantine
 from infrascope.plans.energy import combine_energy_outputs, hourly_to_seasonal_week
+from infrascope.plans.inputs import cells_by_slice
 from infrascope.plans.peaks import week_peaks
 from infrascope.plans.results import export_outputs, filter_run_years
 from infrascope.plans.scenarios import project_rail_demand
@@ -44,6 +45,12 @@ def test_tasks_that_clean_grow_in_number_not_in_size(spark, root, monkeypatch):
     assert f", {-(-rows // 100)}), REPARTITION_BY_NUM" in plan(filter_run_years(spark, root))
 
 
+def test_tasks_that_clean_whole_slices_grow_in_number_too(spark, root, monkeypatch):
+    monkeypatch.setattr(results, "ROWS_PER_TASK", 100)
+    rows = spark.read.parquet(f"{root}/result_values.parquet").count()
+    assert f", {-(-rows // 100)}), REPARTITION_BY_NUM" in plan(cells_by_slice(spark, root))
+
+
 @pytest.mark.parametrize("job", [combine_energy_outputs, hourly_to_seasonal_week])
 def test_cells_are_grouped_where_they_are_cleaned(spark, root, job):
     assert plan(job(spark, root)).count("Exchange") == 1
