@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from infrascope.operators.checks import quarantine
+from infrascope.plans import supply
 from infrascope.plans.energy import combine_energy_outputs, hourly_to_seasonal_week
 from infrascope.plans.inputs import cells_by_slice
 from infrascope.plans.peaks import week_peaks
@@ -118,3 +119,16 @@ def test_runs_with_one_strategy_share_their_assets(spark):
     found, _ = strategy_assets(years, plans, assets)
     assert "Join" not in plan(found)  # numbering reads the stored assets
     assert [(r.strategy, r.timestep, r.name, r.asset_id) for r in found.collect()] == [("s", 2020, "line_1", 1)]
+
+
+def test_assets_are_not_shuffled_or_sorted_for_each_run(spark, monkeypatch):
+    monkeypatch.setattr(supply, "RUNS_PER_SHARE", 2)
+    found = spark.createDataFrame([("plan", 2020, "line", "a", 1), ("plan", 2020, "line", "b", 2), ("plan", 2030, "heat", "c", 1)],
+                                  "strategy string, timestep int, asset_group string, name string, asset_id long")
+    years = spark.createDataFrame([(f"run{i}", "plan", y) for i in range(5) for y in (2020, 2030)] + [("unplanned", None, 2020)],
+                                  "model_run string, strategy string, timestep int")
+    tables = supply.run_tables(found, years)
+    after_join = plan(tables).partition("ShuffledHashJoin")[0]
+    assert "Exchange" not in after_join and "Sort" not in after_join and "ShuffledHashJoin" in plan(tables)
+    assert sorted((r.model_run, r.timestep, r.asset_group, r.name, r.asset_id) for r in tables.collect()) == [
+        (f"run{i}", *row) for i in range(5) for row in ((2020, "line", "a", 1), (2020, "line", "b", 2), (2030, "heat", "c", 1))]
